@@ -20,9 +20,11 @@ from wordloom.operators.stopwords import (
     normalize_stop_lists,
     remove_stop_words_by_list,
 )
+from wordloom.operators.sampling import hash_sample
+from wordloom.operators.sketches import approx_distinct, approx_quantiles, count_min_estimates
 from wordloom.operators.snapshot import latest_per_key
 from wordloom.functions.text import transliterate, word_tokens
-from wordloom.plans.duckdb_text import hashtag_tokens_sql, stop_list_sql, translit_sql, word_tokens_sql
+from wordloom.plans.duckdb_text import hashtag_tokens_sql, stop_list_sql, translit_sql, uniform_sql, word_tokens_sql
 from wordloom.sources.tables import read_table
 
 TOP_K = 10
@@ -306,3 +308,51 @@ SELECT DISTINCT list_name, 'words' AS profile, unnest({word_tokens_sql('word')})
 UNION
 SELECT DISTINCT list_name, 'hashtags' AS profile, unnest({hashtag_tokens_sql('word')}) AS word FROM stop_words
 """
+
+
+# ---------------------------------------------------------------- samples and estimates
+
+
+def sampled_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 words of a repeatable 10% sample of files, with their share.
+
+    ``share`` divides by the kept tokens of the sampled rows, computed as a
+    scalar subquery over the same counts.
+    """
+    files = hash_sample(text_files(spark, data_dir).select("file_id", "body"), "file_id", 0.1, 654, "sample")
+    counts = count_words(kept_words(files, "body", "words", spanish_stop_words(spark, data_dir)))
+    total = counts.agg(F.sum("n")).scalar()
+    best = top_k(counts, TOP_K, by_count())
+    return best.select(
+        F.col("rank").cast("int"), "word", "n", F.try_divide(F.col("n").cast("double"), total.cast("double")).alias("share")
+    )
+
+
+def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct kept words (HyperLogLog++, 1% standard error)."""
+    files = text_files(spark, data_dir).select("body")
+    words = kept_words(files, "body", "words", spanish_stop_words(spark, data_dir))
+    return approx_distinct(words, "word", 0.01).select(F.col("n_estimate").cast("bigint").alias("n_words_estimate"))
+
+
+def approx_document_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of words per file."""
+    lengths = document_token_counts(spark, data_dir).where(F.col("n_words").isNotNull())
+    q = approx_quantiles(lengths, "n_words", [0.5, 0.9, 0.99], accuracy=10_000)
+    return q.select(*[F.col(c).cast("int").alias(c) for c in ("p50", "p90", "p99")])
+
+
+def approx_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count-min estimates of every kept word's count; never below the truth."""
+    files = text_files(spark, data_dir).select("body")
+    words = kept_words(files, "body", "words", spanish_stop_words(spark, data_dir))
+    return count_min_estimates(words, "word", eps=0.001, confidence=0.999)
+
+
+SAMPLED_TOP_WORDS_SQL = f"""
+WITH w AS (SELECT unnest({word_tokens_sql('body')}) AS word FROM text_files
+           WHERE {uniform_sql('file_id', 654, 'sample')} < 0.1),
+     c AS (SELECT word, count(*)::BIGINT AS n FROM w WHERE word NOT IN (SELECT word FROM {_ES_WORDS}) GROUP BY word)
+SELECT rank::INTEGER AS rank, word, n, n::DOUBLE / (SELECT sum(n) FROM c) AS share FROM (
+  SELECT word, n, row_number() OVER (ORDER BY n DESC, word) AS rank FROM c) WHERE rank <= 10
+"""
