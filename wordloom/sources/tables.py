@@ -103,6 +103,11 @@ def from_texts(spark: SparkSession, texts: Iterable[str | None], start_id: int =
     return spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
 
 
+# Null marker of CSV exports: an empty quoted field stays an empty string.
+CSV_NULL = "\\N"
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -115,7 +120,8 @@ def read_csv(
     With a ``schema``, fields are parsed permissively: a row that does not fit
     keeps its raw text in ``corrupt_column`` (and nulls elsewhere) instead of
     failing the job, so callers can quarantine it.  Without one, types are
-    inferred.  Quoted fields may span lines and keep their white space.
+    inferred.  Quoted fields may span lines and keep their white space; nulls
+    are written as ``\\N`` so that empty strings survive.
     """
     reader = (
         spark.read.option("header", "true")
@@ -123,6 +129,8 @@ def read_csv(
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        .option("nullValue", CSV_NULL)
+        .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .options(**options)
     )
     if schema is None:
@@ -144,6 +152,41 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        .option("nullValue", CSV_NULL)
+        .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .csv(path)
     )
+
+
+def split_quarantine(parsed: DataFrame, corrupt_column: str = "_corrupt_record") -> tuple[DataFrame, DataFrame]:
+    """``(good, quarantined)`` rows of a permissive parse.
+
+    ``quarantined`` keeps the raw text and the file it came from.  Spark refuses
+    queries on a raw CSV that reference only the corrupt-record column, so it
+    also carries the file path.
+    """
+    bad = F.col(corrupt_column).isNotNull()
+    if "source_file" not in parsed.columns:
+        parsed = parsed.withColumn("source_file", F.col("_metadata.file_path"))
+    good = parsed.where(~bad).drop(corrupt_column, "source_file")
+    quarantined = parsed.where(bad).select(F.col(corrupt_column).alias("raw_record"), "source_file")
+    return good, quarantined
+
+
+def load_csv_table(
+    spark: SparkSession, csv_path: str, schema: T.StructType, out_path: str, quarantine_path: str
+) -> DataFrame:
+    """Parse a CSV export with ``schema``, write the typed rows to ``out_path``
+    and the rows that failed to parse to ``quarantine_path`` (both Parquet).
+
+    The parse is cached once so the two writes do not read the export twice.
+    Returns the typed table as written.
+    """
+    parsed = read_csv(spark, csv_path, schema).withColumn("source_file", F.col("_metadata.file_path")).persist()
+    try:
+        good, bad = split_quarantine(parsed)
+        good.write.mode("overwrite").parquet(out_path)
+        bad.write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        parsed.unpersist()
+    return spark.read.parquet(out_path)
