@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.text import descript_tokens
 from wordloom.operators.joins import bounded_broadcast
-from wordloom.session import checkpoint_dir
+from wordloom.session import materialize
 
 # The classifier's one stop word: removed from description tokens regardless of case.
 CLASSIFIER_STOP_WORDS = ("from",)
@@ -182,9 +182,9 @@ def fit_naive_bayes(
 
     ``labels`` must be the label index of the same training rows, so its counts
     are the class document counts.  The sparse ``(term, label, n_cw)`` table is
-    checkpointed once: the per-class totals and the weight arrays both read it.
+    written once to the shared folder: the per-class totals and the weight
+    arrays both read it.
     """
-    checkpoint_dir(train.sparkSession)
     label_rows = labels.orderBy("label").limit(MAX_CLASSES + 1).collect()
     if len(label_rows) > MAX_CLASSES:
         raise ValueError(f"more than {MAX_CLASSES} classes")
@@ -194,7 +194,7 @@ def fit_naive_bayes(
     lab = bounded_broadcast(labels.select(F.col("category").alias(category_col), "label"))
     toks = train.join(lab, category_col).select("label", F.explode(F.col(tokens_col)).alias("term"))
     known = toks.join(bounded_broadcast(vocab.select("term")), "term")
-    n_cw = known.groupBy("term", "label").agg(F.count(F.lit(1)).alias("n_cw")).checkpoint(eager=True)
+    n_cw = materialize(known.groupBy("term", "label").agg(F.count(F.lit(1)).alias("n_cw")), "class-term-counts")
 
     n_c = {r["label"]: r["n_c"] for r in n_cw.groupBy("label").agg(F.sum("n_cw").alias("n_c")).collect()}
     log_prior = [math.log(r["n"] + 1) for r in label_rows]

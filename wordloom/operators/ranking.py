@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordloom.session import checkpoint_dir
+from wordloom.session import materialize
 
 
 def by_count(count_col: str = "n", key_col: str = "word") -> list[Column]:
@@ -46,25 +46,32 @@ def top_k_per_group(
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """Number every row 1..N in ``order``, without moving rows to one task.
 
-    A window without ``partitionBy`` would sort the whole table in a single
-    task.  Instead the rows are range-partitioned on the order (a distributed
-    sort), the sorted layout is checkpointed to the shared folder so that it
-    cannot change between jobs or on recomputation, and each row's rank is the
-    count of rows in earlier partitions plus its position in its own partition
-    (``monotonically_increasing_id`` holds that position in its low 33 bits).
-    Only one count per partition comes back to the driver.
+    ``order`` must be a total order (it ends with a unique key).  A window
+    without ``partitionBy`` would sort the whole table in a single task.
+    Instead the rows are range-partitioned on the order (a distributed sort)
+    and written once to the shared folder, each with its range partition and
+    its position inside it (``monotonically_increasing_id`` keeps the position
+    in its low 33 bits).  A row's rank is the number of rows in earlier range
+    partitions plus its position; only one count per partition comes back to
+    the driver.  The stored positions make the result independent of how the
+    written table is read back.
     """
-    checkpoint_dir(df.sparkSession)
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
     pid = F.spark_partition_id()
-    sizes = ordered.groupBy(pid.alias("pid")).count().collect()
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    tagged = ordered.select(
+        "*",
+        pid.alias("_range"),
+        (F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)).alias("_pos"),
+    )
+    stored = materialize(tagged, "ranked")
+    sizes = stored.groupBy("_range").count().collect()
     offsets: list[Column] = []
     running = 0
-    for row in sorted(sizes, key=lambda r: r["pid"]):
-        offsets += [F.lit(row["pid"]), F.lit(running)]
+    for row in sorted(sizes, key=lambda r: r["_range"]):
+        offsets += [F.lit(row["_range"]), F.lit(running)]
         running += row["count"]
     if not offsets:
-        return ordered.withColumn(rank_col, F.lit(None).cast("bigint"))
-    position = F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)
-    offset = F.create_map(*offsets)[pid]
-    return ordered.withColumn(rank_col, (offset + position + 1).cast("bigint"))
+        return stored.drop("_range", "_pos").withColumn(rank_col, F.lit(None).cast("bigint"))
+    offset = F.create_map(*offsets)[F.col("_range")]
+    ranked = stored.withColumn(rank_col, (offset + F.col("_pos") + 1).cast("bigint"))
+    return ranked.drop("_range", "_pos")

@@ -32,27 +32,44 @@ def _split(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.with_tokens(crime_reports(spark, data_dir).select("incident_id", "category", "descript"), "descript")
+    reports = crime_reports(spark, data_dir, spread_out=True).select("incident_id", "category", "descript")
+    return C.with_tokens(reports, "descript")
 
 
 @dataclass
 class Features:
-    """Training and held-out rows with tokens, and what was fitted on training."""
+    """Training and held-out rows with tokens, and what was fitted on training.
+
+    The tokenised rows stay cached while models are fitted on them; call
+    :meth:`release` once fitting is done.
+    """
 
     train: DataFrame
     test: DataFrame
     vocab: DataFrame
     labels: DataFrame
+    cached: DataFrame | None = None
+
+    def release(self) -> None:
+        if self.cached is not None:
+            self.cached.unpersist()
+            self.cached = None
 
 
 def fit_features(
     spark: SparkSession, rows: DataFrame, key: str, category_col: str = "category", doc_key: str | None = None
 ) -> Features:
-    """Split ``rows`` on ``key`` and fit vocabulary and labels on the training side."""
-    train, test = _split(rows, key)
-    vocab = C.vocabulary_frame(spark, C.vocabulary_terms(C.fit_vocabulary(train, min_df=MIN_DF, size=VOCAB_SIZE, doc_key=doc_key)))
+    """Split ``rows`` on ``key`` and fit vocabulary and labels on the training side.
+
+    The tokenised rows are cached once: fitting reads them several times (the
+    vocabulary, the label counts, the class statistics or the model).
+    """
+    cached = rows.persist()
+    train, test = _split(cached, key)
+    fitted = C.fit_vocabulary(train, min_df=MIN_DF, size=VOCAB_SIZE, doc_key=doc_key)
+    vocab = C.vocabulary_frame(spark, C.vocabulary_terms(fitted))
     labels = C.label_frame(spark, C.label_index(train, category_col))
-    return Features(train, test, vocab, labels)
+    return Features(train, test, vocab, labels, cached)
 
 
 def crime_features(spark: SparkSession, data_dir: str) -> Features:
@@ -94,7 +111,9 @@ def category_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _naive_bayes(spark: SparkSession, data_dir: str) -> tuple[Features, C.NaiveBayesModel]:
     f = crime_features(spark, data_dir)
-    return f, C.fit_naive_bayes(f.train, f.vocab, f.labels)
+    model = C.fit_naive_bayes(f.train, f.vocab, f.labels)
+    f.release()
+    return f, model
 
 
 def crime_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,12 +126,15 @@ def crime_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out reports with the logistic-regression prediction."""
     f = crime_features(spark, data_dir)
     model = C.fit_logistic_regression(f.train, f.vocab, f.labels)
+    f.release()
     return model.predict(f.test, ["incident_id", "category"])
 
 
 def fit_category_forest(spark: SparkSession, data_dir: str) -> tuple[Features, C.FittedClassifier]:
     f = crime_features(spark, data_dir)
-    return f, C.fit_random_forest(f.train, f.vocab, f.labels, seed=SEED)
+    model = C.fit_random_forest(f.train, f.vocab, f.labels, seed=SEED)
+    f.release()
+    return f, model
 
 
 def crime_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,14 +146,14 @@ def crime_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_unscored_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """New reports scored by the random forest fitted on the labelled ones."""
     _, model = fit_category_forest(spark, data_dir)
-    new = C.with_tokens(read_table(spark, data_dir, "crime_reports_unscored").select("report_id", "descript"), "descript")
+    new = C.with_tokens(read_table(spark, data_dir, "crime_reports_unscored", spread_out=True).select("report_id", "descript"), "descript")
     return model.predict(new, ["report_id"]).drop("probability")
 
 
 def score_unscored_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """New reports scored by the naive Bayes model fitted on the labelled ones."""
     _, model = _naive_bayes(spark, data_dir)
-    new = C.with_tokens(read_table(spark, data_dir, "crime_reports_unscored").select("report_id", "descript"), "descript")
+    new = C.with_tokens(read_table(spark, data_dir, "crime_reports_unscored", spread_out=True).select("report_id", "descript"), "descript")
     return C.predict_naive_bayes(model, new, ["report_id"])
 
 
@@ -157,10 +179,11 @@ def classifier_weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_file_language_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out corpus files with the naive Bayes language prediction."""
-    files = read_table(spark, data_dir, "text_files").select("file_id", "lang", "body")
+    files = read_table(spark, data_dir, "text_files", spread_out=True).select("file_id", "lang", "body")
     docs = C.with_tokens(files.where(F.col("lang").isNotNull()).distinct(), "body")
     f = fit_features(spark, docs, "file_id", category_col="lang", doc_key="file_id")
     model = C.fit_naive_bayes(f.train.withColumnRenamed("lang", "category"), f.vocab, f.labels)
+    f.release()
     test = f.test.withColumnRenamed("lang", "category")
     preds = C.predict_naive_bayes(model, test, ["file_id", "category"], prediction_col="predicted_lang")
     return preds.select("file_id", F.col("category").alias("lang"), "predicted_lang")

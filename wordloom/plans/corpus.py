@@ -31,7 +31,7 @@ TOP_K = 10
 
 
 def text_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "text_files")
+    return read_table(spark, data_dir, "text_files", spread_out=True)
 
 
 def spanish_stop_words(spark: SparkSession, data_dir: str, profile: str = "words") -> DataFrame:

@@ -30,8 +30,8 @@ REPORT_COLUMNS = [
 ]
 
 
-def crime_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "crime_reports").select(*REPORT_COLUMNS)
+def crime_reports(spark: SparkSession, data_dir: str, spread_out: bool = False) -> DataFrame:
+    return read_table(spark, data_dir, "crime_reports", spread_out=spread_out).select(*REPORT_COLUMNS)
 
 
 def crime_reports_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,7 +109,7 @@ def stream_window_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most used hashtags over the whole stream table."""
-    lines = read_table(spark, data_dir, "stream_lines").select("value")
+    lines = read_table(spark, data_dir, "stream_lines", spread_out=True).select("value")
     words = kept_words(lines, "value", "hashtags", stream_stop_words(spark, data_dir))
     counts = count_words(words.where(F.col("word").startswith("#"))).withColumnRenamed("word", "hashtag")
     best = top_k(counts, 20, by_count("n", "hashtag"))
@@ -118,7 +118,7 @@ def top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accent_stripped_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stream line with its diacritics removed, one row per line id."""
-    lines = read_table(spark, data_dir, "stream_lines").select("line_id", "value").distinct()
+    lines = read_table(spark, data_dir, "stream_lines", spread_out=True).select("line_id", "value").distinct()
     return lines.select("line_id", strip_accents(F.col("value")).alias("text"))
 
 

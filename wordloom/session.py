@@ -66,3 +66,15 @@ def require_utc(spark: SparkSession) -> None:
     tz = spark.conf.get("spark.sql.session.timeZone")
     if tz not in ("UTC", "Etc/UTC", "GMT", "Z", "+00:00"):
         raise RuntimeError(f"spark.sql.session.timeZone must be UTC, not {tz}")
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the plan a single
+    time (a reliable checkpoint of an uncached plan computes it twice), and the
+    written table survives the loss of any executor.
+    """
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -53,31 +53,35 @@ def read_table(
     data_dir: str,
     name: str,
     columns: Sequence[str] | None = None,
-    partitions: int | None = None,
+    spread_out: bool = False,
 ) -> DataFrame:
     """Read the Parquet table ``name`` from ``data_dir``.
 
     ``columns`` narrows the scan (Catalyst would prune anyway; naming them keeps
-    the plan readable).  ``partitions`` spreads a table whose files hold few row
-    groups over more tasks before CPU-heavy text work; see :func:`spread`.
+    the plan readable).  ``spread_out`` applies :func:`spread` for tables whose
+    rows feed CPU-heavy text work.
     """
     df = spark.read.parquet(table_path(data_dir, name))
     if columns is not None:
         df = df.select(*columns)
-    if partitions:
-        df = spread(df, partitions)
-    return df
+    return spread(df) if spread_out else df
 
 
-def spread(df: DataFrame, partitions: int) -> DataFrame:
-    """Round-robin ``df`` over ``partitions`` tasks.
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread an under-partitioned scan over the cluster's cores.
 
-    A Parquet file is split by row group, so a large table written as one row
-    group is scanned by a single task however many cores exist.  Spreading the
-    rows costs one shuffle of the selected columns, which pays off only when the
-    per-row work (tokenising whole documents) dominates; callers opt in.
+    A Parquet file is split by row group, so a table stored in a few large row
+    groups is scanned by a few tasks however many cores exist, and every
+    narrow step after the scan (tokenising, hashing) runs in those tasks too.
+    When the scan has fewer partitions than the session's default parallelism,
+    the rows are round-robined over that many tasks (one shuffle of the
+    selected columns).  A large table already scans as thousands of splits, so
+    for it this is a no-op and adds no shuffle.
     """
-    return df.repartition(partitions)
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
 
 
 def read_text_folder(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
