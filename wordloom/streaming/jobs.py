@@ -22,6 +22,7 @@ from pyspark.errors import AnalysisException
 
 from wordloom.operators.joins import bounded_broadcast
 from wordloom.operators.ranking import by_count, top_k_per_group
+from wordloom.sources.tables import spread
 from wordloom.streaming.lines import batch_start, flagged_tokens, kept_tokens
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -162,7 +163,7 @@ def start_batch_word_stats(
     stamped = lines.select(batch_start("received_at", seconds).alias("batch_start"), "value")
 
     def process(mb: DataFrame, batch_id: int) -> None:
-        toks = flagged_tokens(mb, stop, ["batch_start"], keep_empty=True).persist()
+        toks = flagged_tokens(spread(mb), stop, ["batch_start"], keep_empty=True).persist()
         try:
             words = toks.where(F.col("word").isNotNull() & ~F.col("is_stop"))
             write_batch(words.groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("n")),
@@ -221,6 +222,9 @@ def running_total(df: DataFrame, time_col: str, value_col: str, out_col: str) ->
 
 # ---------------------------------------------------------------- hourly hashtags
 
+_HOUR_PARTIALS = "hour_start TIMESTAMP, hashtag STRING, n BIGINT"
+_HOUR_ROWS = "hour_start TIMESTAMP, rank INT, hashtag STRING, n BIGINT"
+
 
 def start_hourly_hashtags(
     lines: DataFrame,
@@ -236,54 +240,87 @@ def start_hourly_hashtags(
 
     Each micro-batch writes partial ``(hour_start, hashtag, n)`` sums and the
     latest arrival time it saw.  An hour is complete once a line has arrived
-    ``allowance_seconds`` after its end; complete hours touched by the
-    micro-batch, or completed by it, are (re)emitted into ``out/hours`` by
-    overwriting their own partition, so a copy that arrives late corrects its
-    hour instead of being dropped.  :func:`emit_hours` flushes the open hours
-    when the input ends.
+    ``allowance_seconds`` after its end.  The micro-batch then emits the top-k
+    rows of every complete hour it touched or completed into
+    ``out/hours/batch_id=N``; a copy that arrives after its hour was emitted
+    re-emits that hour with the corrected counts, and readers take each hour's
+    newest emission.  :func:`emit_hours` flushes the open hours at the end of
+    the input.
     """
     spark = lines.sparkSession
-    hourly = lines.select(F.col("received_at"), F.window("received_at", "1 hour")["start"].alias("hour_start"), "value")
+    hourly = lines.select("received_at", F.window("received_at", "1 hour")["start"].alias("hour_start"), "value")
 
     def process(mb: DataFrame, batch_id: int) -> None:
-        toks = kept_tokens(mb, stop, ["hour_start"]).where(F.col("word").startswith("#"))
-        write_batch(toks.groupBy("hour_start", F.col("word").alias("hashtag")).agg(F.count(F.lit(1)).alias("n")),
-                    os.path.join(out, "partials"), batch_id)
-        seen = mb.agg(F.max("received_at").alias("latest"))
-        write_batch(seen, os.path.join(out, "progress"), batch_id)
-        latest = read_batches(spark, os.path.join(out, "progress"), "latest TIMESTAMP").agg(F.max("latest")).first()[0]
+        mb = spread(mb).persist()
+        try:
+            toks = kept_tokens(mb, stop, ["hour_start"]).where(F.col("word").startswith("#"))
+            parts = toks.groupBy("hour_start", F.col("word").alias("hashtag")).agg(F.count(F.lit(1)).alias("n"))
+            write_batch(parts, os.path.join(out, "partials"), batch_id)
+            touched = mb.agg(F.max("received_at").alias("latest"), F.collect_set("hour_start").alias("hours"))
+            write_batch(touched.select("latest"), os.path.join(out, "progress"), batch_id)
+            (touched_hours,) = [r["hours"] for r in touched.collect()]
+        finally:
+            mb.unpersist()
+        progress = read_batches(spark, os.path.join(out, "progress"), "latest TIMESTAMP")
+        latest, before = progress.agg(
+            F.max("latest"), F.max(F.when(F.col("batch_id") < batch_id, F.col("latest")))
+        ).first()
         if latest is None:
             return
-        horizon = F.lit(latest) - F.make_interval(secs=F.lit(allowance_seconds))
-        end = F.col("hour_start") + F.expr("INTERVAL 1 HOUR")
-        touched = read_batches(spark, os.path.join(out, "partials"), "hour_start TIMESTAMP, hashtag STRING, n BIGINT")
-        due = touched.where(end <= horizon).select("hour_start").distinct()
-        emit_hours(spark, out, due, k)
+        horizon = latest.timestamp() - allowance_seconds
+        prior = before.timestamp() - allowance_seconds if before is not None else float("-inf")
+        due = sorted(
+            {h for h in touched_hours if h.timestamp() + 3600 <= horizon}
+            | _hours_closing_between(prior, horizon, touched_hours)
+        )
+        if due:
+            emit_hours(spark, out, due, k, batch_id)
 
     return _writer(hourly, checkpoint, trigger, name).foreachBatch(process).start()
 
 
-def emit_hours(spark: SparkSession, out: str, hours: DataFrame | None = None, k: int = 10) -> None:
-    """(Re)write the top-k hashtags of ``hours`` (all hours if None) into ``out/hours``."""
-    parts = read_batches(spark, os.path.join(out, "partials"), "hour_start TIMESTAMP, hashtag STRING, n BIGINT")
+def _hours_closing_between(prior: float, horizon: float, touched) -> set:
+    """Hours whose end passed the horizon in this micro-batch (they may have
+    received all their lines in earlier micro-batches)."""
+    import datetime
+
+    if prior == float("-inf"):
+        return set()
+    first = int(prior // 3600) * 3600 - 3600
+    out = set()
+    t = first
+    while t + 3600 <= horizon:
+        if t + 3600 > prior:
+            out.add(datetime.datetime.fromtimestamp(t, tz=datetime.timezone.utc).replace(tzinfo=None))
+        t += 3600
+    return out
+
+
+def emit_hours(
+    spark: SparkSession, out: str, hours: list | None = None, k: int = 10, batch_id: int | None = None
+) -> None:
+    """Emit the top-k hashtags of ``hours`` (every hour if None) as emission ``batch_id``.
+
+    Without a ``batch_id`` (the end-of-input flush) the emission gets the next
+    id after every emission written so far, so it supersedes them.
+    """
+    parts = read_batches(spark, os.path.join(out, "partials"), _HOUR_PARTIALS)
     if hours is not None:
-        parts = parts.join(hours, "hour_start", "left_semi")
+        parts = parts.where(F.col("hour_start").isin(list(hours)))
     counts = parts.groupBy("hour_start", "hashtag").agg(F.sum("n").cast("bigint").alias("n"))
     best = top_k_per_group(counts, k, ["hour_start"], by_count("n", "hashtag"))
-    rows = best.select("hour_start", F.col("rank").cast("int"), "hashtag", "n")
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("hour_start")
-        .parquet(os.path.join(out, "hours"))
-    )
+    if batch_id is None:
+        emitted = read_batches(spark, os.path.join(out, "hours"), _HOUR_ROWS).agg(F.max("batch_id")).first()[0]
+        done = read_batches(spark, os.path.join(out, "partials"), _HOUR_PARTIALS).agg(F.max("batch_id")).first()[0]
+        batch_id = max(x for x in (emitted, done, -1) if x is not None) + 1
+    write_batch(best.select("hour_start", F.col("rank").cast("int"), "hashtag", "n"), os.path.join(out, "hours"), batch_id)
 
 
 def read_hourly_hashtags(spark: SparkSession, out: str) -> DataFrame:
-    rows = read_parquet_or_empty(
-        spark, os.path.join(out, "hours"), "rank INT, hashtag STRING, n BIGINT, hour_start TIMESTAMP"
-    )
-    return rows.select("hour_start", "rank", "hashtag", "n")
+    """Each hour's rows from its newest emission."""
+    rows = read_batches(spark, os.path.join(out, "hours"), _HOUR_ROWS)
+    newest = rows.groupBy("hour_start").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(newest, ["hour_start", "batch_id"]).select("hour_start", "rank", "hashtag", "n")
 
 
 # ---------------------------------------------------------------- event-time windows
