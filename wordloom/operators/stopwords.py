@@ -87,3 +87,16 @@ def remove_stop_words_by_list(
         stop_lists.select(F.col("list_name").alias(list_col), F.col("word").alias(word_col))
     )
     return tokens.join(stop_side, on=[list_col, word_col], how="left_anti")
+
+
+def default_stop_words(spark, language: str = "spanish", profile: Profile = "words") -> DataFrame:
+    """Spark ML's built-in stop list for ``language``, normalised with ``profile``.
+
+    The list is a fixed resource of a few hundred words, so it is distributed
+    from the driver.
+    """
+    from pyspark.ml.feature import StopWordsRemover
+
+    words = StopWordsRemover.loadDefaultStopWords(language)
+    raw = spark.createDataFrame([(w,) for w in words], "word STRING")
+    return normalize_stop_list(raw, profile)
