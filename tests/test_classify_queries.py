@@ -22,6 +22,7 @@ EXACT = [
     "classifier_weighted_f1",
     "score_unscored_naive_bayes",
     "text_file_language_classifier",
+    "category_top_terms",
 ]
 
 

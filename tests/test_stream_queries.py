@@ -20,6 +20,7 @@ QUERIES = [
     "stream_lines_ingest",
     "stream_dedup_lines",
     "stream_hourly_top_hashtags",
+    "stream_source_top_words",
 ]
 
 
@@ -30,7 +31,7 @@ def test_matches_reference_sql(spark, name):
     assert_same_rows(got, duck(data_dir).execute(getattr(stream, name.upper() + "_SQL")).fetchall())
 
 
-@pytest.mark.parametrize("name", ["top_hashtags", "accent_stripped_text", "stream_removed_counts"])
+@pytest.mark.parametrize("name", ["top_hashtags", "accent_stripped_text", "stream_removed_counts", "stream_source_top_words"])
 def test_matches_reference_sql_on_odd_rows(spark, name):
     data_dir = sf_dir("odd")
     got = getattr(stream, name)(spark, data_dir).collect()

@@ -26,12 +26,13 @@ _MODULES = {
         "crime_naive_bayes", "crime_logistic_regression", "crime_category_classifier",
         "score_unscored_reports", "score_unscored_naive_bayes", "misclassified_reports",
         "confusion_counts", "per_category_f1", "classifier_weighted_f1", "text_file_language_classifier",
+        "category_top_terms",
     ],
     stream: [
         "top_hashtags", "accent_stripped_text", "stream_top_words", "stream_last_words",
         "stream_word_counts_per_batch", "stream_removed_counts", "stream_running_word_totals",
         "stream_event_minute_word_counts", "stream_clean_tokens", "stream_lines_ingest",
-        "stream_dedup_lines", "stream_hourly_top_hashtags", "stream_window_top_words",
+        "stream_dedup_lines", "stream_hourly_top_hashtags", "stream_window_top_words", "stream_source_top_words",
     ],
 }
 

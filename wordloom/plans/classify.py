@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wordloom.functions.hashing import uniform
 from wordloom.functions.text import descript_tokens as descript_profile
 from wordloom.operators import classify as C
+from wordloom.operators.ranking import by_count, top_k_per_group
 from wordloom.plans.crime import crime_reports
 from wordloom.plans.duckdb_text import descript_tokens_sql, uniform_sql
 from wordloom.sources.tables import read_table
@@ -326,3 +327,25 @@ TEXT_FILE_LANGUAGE_CLASSIFIER_SQL = (
     )
     + "SELECT incident_id AS file_id, category AS lang, predicted_category AS predicted_lang FROM preds"
 )
+
+
+def category_top_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent description terms of every incident category.
+
+    Terms are the classifier tokens (``from`` removed) over every report,
+    repeats included; ties by term ascending.  A category with one huge share
+    of the reports is cut to ``k`` rows per task before its final shuffle.
+    """
+    rows = _reports(spark, data_dir).select("category", F.explode("tokens_kept").alias("term"))
+    counts = rows.groupBy("category", "term").agg(F.count(F.lit(1)).alias("n"))
+    best = top_k_per_group(counts, k, ["category"], by_count("n", "term"))
+    return best.select("category", F.col("rank").cast("int"), "term", "n")
+
+
+CATEGORY_TOP_TERMS_SQL = f"""
+SELECT category, rank::INTEGER AS rank, term, n FROM (
+  SELECT category, term, count(*)::BIGINT AS n,
+         row_number() OVER (PARTITION BY category ORDER BY count(*) DESC, term) AS rank
+  FROM (SELECT category, unnest({_kept_sql('descript')}) AS term FROM crime_reports)
+  GROUP BY category, term) WHERE rank <= 10
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.operators.frequency import count_words, kept_words
-from wordloom.operators.ranking import by_count, top_k
+from wordloom.operators.ranking import by_count, top_k, top_k_per_group
 from wordloom.operators.stopwords import normalize_stop_list
 from wordloom.plans.duckdb_text import hashtag_tokens_sql, stop_list_sql, strip_accents_sql
 from wordloom.functions.text import strip_accents
@@ -192,3 +192,25 @@ SELECT rank::INTEGER AS rank, hashtag, n FROM (
 """
 
 ACCENT_STRIPPED_TEXT_SQL = f"SELECT DISTINCT line_id, {strip_accents_sql('value')} AS text FROM stream_lines"
+
+
+def stream_source_top_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent kept words sent by each collector host.
+
+    One host sends a large share of all lines; counting per ``(source, word)``
+    is combined inside each task, and the per-host ranking keeps only ``k``
+    rows per host and task before the final shuffle.
+    """
+    lines = read_table(spark, data_dir, "stream_lines", spread_out=True).select("source", "value")
+    words = kept_words(lines, "value", "hashtags", stream_stop_words(spark, data_dir), keep=["source"])
+    best = top_k_per_group(count_words(words, ["source"]), k, ["source"], by_count())
+    return best.select("source", F.col("rank").cast("int"), "word", "n")
+
+
+STREAM_SOURCE_TOP_WORDS_SQL = f"""
+SELECT source, rank::INTEGER AS rank, word, n FROM (
+  SELECT source, word, count(*)::BIGINT AS n,
+         row_number() OVER (PARTITION BY source ORDER BY count(*) DESC, word) AS rank
+  FROM (SELECT s.source, t.word FROM {_KEPT} t JOIN (SELECT DISTINCT line_id, source FROM stream_lines) s USING (line_id))
+  GROUP BY source, word) WHERE rank <= 10
+"""
