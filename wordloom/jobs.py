@@ -28,7 +28,7 @@ from wordloom.functions.hashing import uniform
 from wordloom.operators import classify as C
 from wordloom.operators.frequency import count_words, kept_words
 from wordloom.operators.ranking import by_count, global_rank
-from wordloom.operators.snapshot import upsert_latest
+from wordloom.operators.snapshot import latest_per_key, upsert_latest
 from wordloom.operators.stopwords import normalize_stop_list
 from wordloom.sources.tables import CRIME_REPORT_SCHEMA, load_csv_table, read_text_folder, spread
 from wordloom.streaming import jobs as stream_jobs
@@ -73,7 +73,7 @@ def snapshot(spark: SparkSession, folder: str, output: str, corpus: str | None =
         current = spark.read.parquet(corpus).select("file_id", "path", "lang", "modified_at", "body")
         table = upsert_latest(current, reads, ["path"], newest_first)
     else:
-        table = upsert_latest(reads.limit(0), reads, ["path"], newest_first)
+        table = latest_per_key(reads, ["path"], newest_first)
     table.write.mode("overwrite").parquet(output)
     return spark.read.parquet(output)
 
@@ -103,11 +103,12 @@ def train_category(
     cached = rows.persist()
     u = uniform(F.col("incident_id"), seed, "split")
     train, test = cached.where(u < train_fraction), cached.where(u >= train_fraction)
-    vocab = C.vocabulary_frame(spark, C.vocabulary_terms(C.fit_vocabulary(train)))
+    terms = C.vocabulary_terms(C.fit_vocabulary(train))
+    vocab = C.vocabulary_frame(spark, terms)
     labels = C.label_frame(spark, C.label_index(train))
     keep = ["incident_id", "descript", "category"]
     if kind == "naive-bayes":
-        nb = C.fit_naive_bayes(train, vocab, labels)
+        nb = C.fit_naive_bayes(train, vocab, labels, n_terms=len(terms))
         nb.save(model_path)
         preds = C.predict_naive_bayes(nb, test, keep)
     else:

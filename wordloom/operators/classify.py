@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import descript_tokens
-from wordloom.operators.joins import bounded_broadcast
+from wordloom.operators.joins import bounded_broadcast, broadcast_if_within
 from wordloom.session import materialize
 
 # The classifier's one stop word: removed from description tokens regardless of case.
@@ -155,10 +155,16 @@ class NaiveBayesModel:
     log_prior: list[float]
     log_denominator: list[float]
     weights: DataFrame
+    n_terms: int
 
     def save(self, path: str) -> None:
         self.weights.write.mode("overwrite").parquet(os.path.join(path, "weights"))
-        meta = {"labels": self.labels, "log_prior": self.log_prior, "log_denominator": self.log_denominator}
+        meta = {
+            "labels": self.labels,
+            "log_prior": self.log_prior,
+            "log_denominator": self.log_denominator,
+            "n_terms": self.n_terms,
+        }
         spark = self.weights.sparkSession
         spark.createDataFrame([(json.dumps(meta),)], "meta STRING").write.mode("overwrite").text(
             os.path.join(path, "meta")
@@ -168,7 +174,7 @@ class NaiveBayesModel:
     def load(cls, spark: SparkSession, path: str) -> "NaiveBayesModel":
         meta = json.loads(spark.read.text(os.path.join(path, "meta")).first()[0])
         weights = spark.read.parquet(os.path.join(path, "weights"))
-        return cls(meta["labels"], meta["log_prior"], meta["log_denominator"], weights)
+        return cls(meta["labels"], meta["log_prior"], meta["log_denominator"], weights, meta["n_terms"])
 
 
 def fit_naive_bayes(
@@ -177,23 +183,25 @@ def fit_naive_bayes(
     labels: DataFrame,
     tokens_col: str = "tokens_kept",
     category_col: str = "category",
+    n_terms: int | None = None,
 ) -> NaiveBayesModel:
     """Fit class statistics on ``train`` (every row a document).
 
     ``labels`` must be the label index of the same training rows, so its counts
-    are the class document counts.  The sparse ``(term, label, n_cw)`` table is
-    written once to the shared folder: the per-class totals and the weight
-    arrays both read it.
+    are the class document counts.  ``n_terms`` is the vocabulary size when the
+    caller knows it (a vocabulary rebuilt from a collected list).  The sparse
+    ``(term, label, n_cw)`` table is written once to the shared folder: the
+    per-class totals and the weight arrays both read it.
     """
     label_rows = labels.orderBy("label").limit(MAX_CLASSES + 1).collect()
     if len(label_rows) > MAX_CLASSES:
         raise ValueError(f"more than {MAX_CLASSES} classes")
     names = [r["category"] for r in label_rows]
     n_classes = len(names)
-    v = vocab.count()
-    lab = bounded_broadcast(labels.select(F.col("category").alias(category_col), "label"))
+    v = n_terms if n_terms is not None else vocab.count()
+    lab = broadcast_if_within(labels.select(F.col("category").alias(category_col), "label"), n_classes)
     toks = train.join(lab, category_col).select("label", F.explode(F.col(tokens_col)).alias("term"))
-    known = toks.join(bounded_broadcast(vocab.select("term")), "term")
+    known = toks.join(broadcast_if_within(vocab.select("term"), v), "term")
     n_cw = materialize(known.groupBy("term", "label").agg(F.count(F.lit(1)).alias("n_cw")), "class-term-counts")
 
     n_c = {r["label"]: r["n_c"] for r in n_cw.groupBy("label").agg(F.sum("n_cw").alias("n_c")).collect()}
@@ -210,7 +218,7 @@ def fit_naive_bayes(
         lambda i: F.coalesce(F.element_at(F.col("m"), i), F.lit(0.0)),
     )
     weights = entries.select("term", dense.alias("w"))
-    return NaiveBayesModel(names, log_prior, log_denominator, weights)
+    return NaiveBayesModel(names, log_prior, log_denominator, weights, v)
 
 
 def predict_naive_bayes(
@@ -232,7 +240,7 @@ def predict_naive_bayes(
     denom = F.array(*[F.lit(x) for x in model.log_denominator])
     rows = docs.select(*keep, tokens_col).withColumn("_row", F.monotonically_increasing_id())
     toks = rows.select("_row", *keep, F.explode_outer(F.col(tokens_col)).alias("term"))
-    weighted = toks.join(bounded_broadcast(model.weights), "term", "left")
+    weighted = toks.join(broadcast_if_within(model.weights, model.n_terms), "term", "left")
     per_class = weighted.select("_row", *keep, F.posexplode_outer("w").alias("c", "wc"))
     sums = per_class.groupBy("_row", *keep, "c").agg(
         F.sum("wc").alias("partial"), F.count("wc").alias("known")
@@ -303,8 +311,10 @@ class FittedClassifier:
         return cls(meta["terms"], meta["labels"], kind.load(os.path.join(path, "model")))
 
 
-def _training_frame(train: DataFrame, terms: list[str], labels: DataFrame, tokens_col: str) -> DataFrame:
-    lab = bounded_broadcast(labels.select("category", "label"))
+def _training_frame(
+    train: DataFrame, terms: list[str], labels: DataFrame, n_labels: int, tokens_col: str
+) -> DataFrame:
+    lab = broadcast_if_within(labels.select("category", "label"), n_labels)
     return count_vectorizer(terms, tokens_col).transform(train.join(lab, "category")).select("features", "label")
 
 
@@ -323,7 +333,7 @@ def fit_random_forest(
     rf = RandomForestClassifier(
         numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins, impurity="gini", seed=seed
     )
-    data = _training_frame(train, terms, labels, tokens_col)
+    data = _training_frame(train, terms, labels, len(names), tokens_col)
     return FittedClassifier(terms, names, rf.fit(data), tokens_col)
 
 
@@ -337,7 +347,7 @@ def fit_logistic_regression(
     """Unregularised multinomial logistic regression with intercept."""
     terms, names = vocabulary_terms(vocab), label_names(labels)
     lr = LogisticRegression(maxIter=max_iter, regParam=0.0, family="multinomial", fitIntercept=True)
-    data = _training_frame(train, terms, labels, tokens_col)
+    data = _training_frame(train, terms, labels, len(names), tokens_col)
     return FittedClassifier(terms, names, lr.fit(data), tokens_col)
 
 

@@ -25,6 +25,15 @@ def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> D
     return F.broadcast(small) if n <= max_rows else small
 
 
+def broadcast_if_within(small: DataFrame, n_rows: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``small`` for broadcast when its known row count is within the bound.
+
+    For tables built from driver-side lists (a vocabulary, a label set) whose
+    size is already known, so no counting job is needed.
+    """
+    return F.broadcast(small) if n_rows <= max_rows else small
+
+
 def join_small(
     big: DataFrame,
     small: DataFrame,

@@ -49,6 +49,7 @@ class Features:
     test: DataFrame
     vocab: DataFrame
     labels: DataFrame
+    n_terms: int
     cached: DataFrame | None = None
 
     def release(self) -> None:
@@ -67,10 +68,10 @@ def fit_features(
     """
     cached = rows.persist()
     train, test = _split(cached, key)
-    fitted = C.fit_vocabulary(train, min_df=MIN_DF, size=VOCAB_SIZE, doc_key=doc_key)
-    vocab = C.vocabulary_frame(spark, C.vocabulary_terms(fitted))
+    terms = C.vocabulary_terms(C.fit_vocabulary(train, min_df=MIN_DF, size=VOCAB_SIZE, doc_key=doc_key))
+    vocab = C.vocabulary_frame(spark, terms)
     labels = C.label_frame(spark, C.label_index(train, category_col))
-    return Features(train, test, vocab, labels, cached)
+    return Features(train, test, vocab, labels, len(terms), cached)
 
 
 def crime_features(spark: SparkSession, data_dir: str) -> Features:
@@ -112,7 +113,7 @@ def category_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _naive_bayes(spark: SparkSession, data_dir: str) -> tuple[Features, C.NaiveBayesModel]:
     f = crime_features(spark, data_dir)
-    model = C.fit_naive_bayes(f.train, f.vocab, f.labels)
+    model = C.fit_naive_bayes(f.train, f.vocab, f.labels, n_terms=f.n_terms)
     f.release()
     return f, model
 
@@ -183,7 +184,7 @@ def text_file_language_classifier(spark: SparkSession, data_dir: str) -> DataFra
     files = read_table(spark, data_dir, "text_files", spread_out=True).select("file_id", "lang", "body")
     docs = C.with_tokens(files.where(F.col("lang").isNotNull()).distinct(), "body")
     f = fit_features(spark, docs, "file_id", category_col="lang", doc_key="file_id")
-    model = C.fit_naive_bayes(f.train.withColumnRenamed("lang", "category"), f.vocab, f.labels)
+    model = C.fit_naive_bayes(f.train.withColumnRenamed("lang", "category"), f.vocab, f.labels, n_terms=f.n_terms)
     f.release()
     test = f.test.withColumnRenamed("lang", "category")
     preds = C.predict_naive_bayes(model, test, ["file_id", "category"], prediction_col="predicted_lang")

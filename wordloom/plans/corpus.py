@@ -30,8 +30,11 @@ from wordloom.sources.tables import read_table
 TOP_K = 10
 
 
-def text_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "text_files", spread_out=True)
+def text_files(spark: SparkSession, data_dir: str, spread_out: bool = True) -> DataFrame:
+    """The corpus table.  Queries that tokenise straight after the scan spread
+    it over the cores; queries that first shuffle (de-duplicate files, pick
+    the latest version) are parallel after that shuffle and read it as is."""
+    return read_table(spark, data_dir, "text_files", spread_out=spread_out)
 
 
 def spanish_stop_words(spark: SparkSession, data_dir: str, profile: str = "words") -> DataFrame:
@@ -72,7 +75,7 @@ def last_10_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse document-term table ``(file_id, word, n)`` over distinct files."""
-    files = distinct_files(text_files(spark, data_dir), "body")
+    files = distinct_files(text_files(spark, data_dir, spread_out=False), "body")
     words = kept_words(files, "body", "words", spanish_stop_words(spark, data_dir), keep=["file_id"])
     return count_words(words, ["file_id"])
 
@@ -114,7 +117,7 @@ def top_10_words_per_lang(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of each path (ties: the largest ``file_id``)."""
     latest = latest_per_key(
-        text_files(spark, data_dir), ["path"], [F.col("modified_at").desc(), F.col("file_id").desc()]
+        text_files(spark, data_dir, spread_out=False), ["path"], [F.col("modified_at").desc(), F.col("file_id").desc()]
     )
     return latest.select("path", "file_id", "lang", "modified_at", "body")
 
@@ -131,13 +134,13 @@ def snapshot_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transliterated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's body folded to ASCII letters and plain punctuation."""
-    files = distinct_files(text_files(spark, data_dir), "body")
+    files = distinct_files(text_files(spark, data_dir, spread_out=False), "body")
     return files.select("file_id", transliterate(F.col("body")).alias("text"))
 
 
 def document_tokens_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's tokens under the ``words`` profile, in text order."""
-    files = distinct_files(text_files(spark, data_dir), "body")
+    files = distinct_files(text_files(spark, data_dir, spread_out=False), "body")
     return files.select("file_id", word_tokens(F.col("body")).alias("tokens"))
 
 
@@ -156,7 +159,7 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_word_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(file_id, pos, word)`` for every kept token; pos counts all tokens."""
-    files = distinct_files(text_files(spark, data_dir), "body")
+    files = distinct_files(text_files(spark, data_dir, spread_out=False), "body")
     words = kept_words(
         files, "body", "words", spanish_stop_words(spark, data_dir), keep=["file_id"], with_pos=True
     )
@@ -176,7 +179,7 @@ def document_stop_word_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     ``explode_outer`` keeps files without tokens as one null-word row, so they
     come out with zeros without a join back to the file list.
     """
-    files = distinct_files(text_files(spark, data_dir), "body")
+    files = distinct_files(text_files(spark, data_dir, spread_out=False), "body")
     tokens = files.select("file_id", F.explode_outer(word_tokens(F.col("body"))).alias("word"))
     stop = spanish_stop_words(spark, data_dir).withColumn("is_stop", F.lit(True))
     flagged = tokens.join(bounded_broadcast(stop), "word", "left")
