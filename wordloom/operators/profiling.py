@@ -61,12 +61,18 @@ def distinct_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFra
 def approx_distinct_counts(df: DataFrame, cols: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
     """``(column_name, n_distinct_estimate)`` of non-null values (HyperLogLog++).
 
-    Each task keeps one fixed-size sketch per column, so the cost does not
-    depend on how many distinct values there are.
+    The columns are stacked into ``(column_name, hash)`` rows and counted with
+    one sketch per column group.  A single wide aggregation holding one
+    precise sketch per column needs thousands of buffer fields, too many for
+    generated code; one sketch per group keeps the aggregate compiled.  Each
+    task's state is one fixed-size sketch per column, whatever the data size.
+    Hashing first gives every column the same type; null stays null and is
+    not counted.
     """
     cols = list(cols or df.columns)
-    agg = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(c) for c in cols])
-    return agg.select(_stack([(c, [F.col(c)]) for c in cols], ["column_name", "n_distinct_estimate"]))
+    hashed = [F.when(F.col(c).isNull(), F.lit(None)).otherwise(F.xxhash64(F.col(c))) for c in cols]
+    stacked = df.select(_stack([(c, [h]) for c, h in zip(cols, hashed)], ["column_name", "h"]))
+    return stacked.groupBy("column_name").agg(F.approx_count_distinct("h", rsd).alias("n_distinct_estimate"))
 
 
 def schema_report(df: DataFrame) -> list[tuple[int, str, str]]:
