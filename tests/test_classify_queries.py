@@ -1,4 +1,4 @@
-"""Classifier queries: exact naive Bayes against reference SQL, F1 floors for
+"""Classifier queries: exact naive Bayes against expected-result SQL, F1 floors for
 the Spark ML models, and the laws every classifier must keep."""
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ EXACT = [
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_matches_reference_sql(spark, name):
+def test_matches_expected_sql(spark, name):
     data_dir = sf_dir("sf0.01")
     got = getattr(classify, name)(spark, data_dir).collect()
     expected = duck(data_dir).execute(getattr(classify, name.upper() + "_SQL")).fetchall()
@@ -35,7 +35,7 @@ def test_matches_reference_sql(spark, name):
 
 
 @pytest.mark.parametrize("name", ["crime_naive_bayes", "descript_term_counts", "crime_vocabulary"])
-def test_matches_reference_sql_on_odd_rows(spark, name):
+def test_matches_expected_sql_on_odd_rows(spark, name):
     data_dir = sf_dir("odd")
     got = getattr(classify, name)(spark, data_dir).collect()
     expected = duck(data_dir).execute(getattr(classify, name.upper() + "_SQL")).fetchall()

@@ -1,4 +1,4 @@
-"""Corpus queries against their DuckDB reference SQL, on clean and odd tables."""
+"""Corpus queries against their DuckDB expected-result SQL, on clean and odd tables."""
 
 from __future__ import annotations
 
@@ -28,7 +28,7 @@ QUERIES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_expected_sql(spark, name, folder):
     data_dir = sf_dir(folder)
     got = getattr(corpus, name)(spark, data_dir).collect()
     expected = duck(data_dir).execute(getattr(corpus, name.upper() + "_SQL")).fetchall()

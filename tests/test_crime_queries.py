@@ -1,4 +1,4 @@
-"""Profiling and sampling queries against their DuckDB reference SQL."""
+"""Profiling and sampling queries against their DuckDB expected-result SQL."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ QUERIES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_expected_sql(spark, name, folder):
     data_dir = sf_dir(folder)
     got = getattr(crime, name)(spark, data_dir).collect()
     expected = duck(data_dir).execute(getattr(crime, name.upper() + "_SQL")).fetchall()

@@ -10,7 +10,7 @@ from wordloom.plans import corpus
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_sampled_top_words_matches_reference_sql(spark, folder):
+def test_sampled_top_words_matches_expected_sql(spark, folder):
     data_dir = sf_dir(folder)
     got = corpus.sampled_top_words(spark, data_dir).collect()
     assert_same_rows(got, duck(data_dir).execute(corpus.SAMPLED_TOP_WORDS_SQL).fetchall())

@@ -25,14 +25,14 @@ QUERIES = [
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_matches_reference_sql(spark, name):
+def test_matches_expected_sql(spark, name):
     data_dir = sf_dir("sf0.01")
     got = getattr(stream, name)(spark, data_dir).collect()
     assert_same_rows(got, duck(data_dir).execute(getattr(stream, name.upper() + "_SQL")).fetchall())
 
 
 @pytest.mark.parametrize("name", ["top_hashtags", "accent_stripped_text", "stream_removed_counts", "stream_source_top_words"])
-def test_matches_reference_sql_on_odd_rows(spark, name):
+def test_matches_expected_sql_on_odd_rows(spark, name):
     data_dir = sf_dir("odd")
     got = getattr(stream, name)(spark, data_dir).collect()
     assert_same_rows(got, duck(data_dir).execute(getattr(stream, name.upper() + "_SQL")).fetchall())

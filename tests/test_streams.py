@@ -3,7 +3,7 @@
 Lines of the odd table (nulls, blanks, repeated deliveries) are staged as
 several Parquet files in arrival order.  The first half is processed and the
 job stops; the rest arrives; the job resumes from its checkpoint.  The final
-tables must equal the reference SQL over the whole table, so nothing was lost
+tables must equal the expected-result SQL over the whole table, so nothing was lost
 or counted twice.
 """
 

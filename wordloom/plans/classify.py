@@ -191,7 +191,7 @@ def text_file_language_classifier(spark: SparkSession, data_dir: str) -> DataFra
     return preds.select("file_id", F.col("category").alias("lang"), "predicted_lang")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 
 
 def _kept_sql(expr: str) -> str:

@@ -198,7 +198,7 @@ def normalized_stop_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize_stop_lists(read_table(spark, data_dir, "stop_words"), ["words", "hashtags"])
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 
 _ES_WORDS = stop_list_sql("es", "words")
 

@@ -114,7 +114,7 @@ def sampled_share_by_block(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_share_by_block(crime_reports(spark, data_dir), arrested, "incident_id", 3)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 
 _COLS = ", ".join(REPORT_COLUMNS)
 

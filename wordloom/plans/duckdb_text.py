@@ -1,6 +1,6 @@
 """The text profiles written as DuckDB SQL expressions.
 
-The reference SQL of the queries (``*_SQL`` constants beside each query) uses
+The expected-result SQL of the queries (``*_SQL`` constants beside each query) uses
 these to state in plain SQL what a query returns, so tests can compare the
 Spark plans with an independent engine.  Each function takes a SQL expression
 and returns a SQL expression.

@@ -122,7 +122,7 @@ def accent_stripped_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("line_id", strip_accents(F.col("value")).alias("text"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 
 _STREAM_STOP = stop_list_sql("stream", "hashtags")
 
