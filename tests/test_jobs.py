@@ -8,6 +8,7 @@ import os
 from oracle import assert_same_rows, sf_dir
 from wordloom import jobs
 from wordloom.plans import QUERIES, classify, corpus
+from wordloom.sources.tables import write_csv
 
 
 def test_word_frequency_job_writes_ranked_table(spark, scratch_dir):
@@ -84,3 +85,20 @@ def test_query_job_and_registry(spark, scratch_dir):
     jobs.main(["query", "top_10_categories", "--input", data_dir, "--output", out])
     assert_same_rows(spark.read.parquet(out).collect(), QUERIES["top_10_categories"](spark, data_dir).collect())
     assert len(QUERIES) == 66
+
+
+def test_profile_reports_job_reads_csv(spark, scratch_dir):
+    data_dir = sf_dir("sf0.01")
+    csv = os.path.join(scratch_dir, "reports_csv")
+    write_csv(spark.read.parquet(os.path.join(data_dir, "crime_reports.parquet")), csv)
+    out = os.path.join(scratch_dir, "profile")
+    jobs.main(["profile-reports", "--csv", csv, "--output", out, "--typed"])
+    cols = {r["column_name"]: r for r in spark.read.parquet(os.path.join(out, "columns")).collect()}
+    assert cols["incident_id"]["data_type"] == "BIGINT" and cols["x"]["data_type"] == "DOUBLE"
+    expected = {(r["category"], r["n_reports"], r["n_descriptions"]) for r in QUERIES["crime_reports_profile"](spark, data_dir).collect()}
+    got = {tuple(r) for r in spark.read.parquet(os.path.join(out, "categories")).collect()}
+    assert got == expected
+    inferred = os.path.join(scratch_dir, "profile_inferred")
+    jobs.profile_reports(spark, csv, inferred)
+    types = {r["column_name"]: r["data_type"] for r in spark.read.parquet(os.path.join(inferred, "columns")).collect()}
+    assert types["incident_id"] in ("INT", "BIGINT") and types["y"] == "DOUBLE"

@@ -6,6 +6,7 @@ session ``spark-submit`` provides (or a local one), and writes Parquet::
     python -m wordloom.jobs word-frequency --text-files T --stop-words S --output O
     python -m wordloom.jobs snapshot --folder F --output O [--corpus C]
     python -m wordloom.jobs load-csv --csv F --output O --quarantine Q
+    python -m wordloom.jobs profile-reports --csv F --output O [--typed]
     python -m wordloom.jobs train-category --reports R --model M --output O [--kind forest]
     python -m wordloom.jobs score-category --reports U --model M --output O
     python -m wordloom.jobs stream top-words --lines L --stop-words S --output O --checkpoint C
@@ -83,6 +84,39 @@ def load_csv(spark: SparkSession, csv: str, output: str, quarantine: str) -> Dat
     return load_csv_table(spark, csv, CRIME_REPORT_SCHEMA, output, quarantine)
 
 
+def profile_reports(spark: SparkSession, csv: str, output: str, infer_types: bool = True) -> DataFrame:
+    """Profile incident reports read from a CSV export with a header row.
+
+    Writes ``output/columns`` (position, name, type, nulls, distinct values with
+    null counted), ``output/categories`` (reports and distinct descriptions per
+    category) and ``output/cardinality`` (distinct categories and descriptions).
+    Types are inferred from the file unless ``infer_types`` is off, in which
+    case the typed report schema is used.
+    """
+    from wordloom.operators import profiling
+    from wordloom.sources.tables import read_csv, split_quarantine
+
+    if infer_types:
+        reports = read_csv(spark, csv)
+    else:
+        reports, _ = split_quarantine(read_csv(spark, csv, CRIME_REPORT_SCHEMA))
+    reports = reports.persist()
+    try:
+        profiling.column_profile(reports).write.mode("overwrite").parquet(os.path.join(output, "columns"))
+        per_category = profiling.distinct_per_group(reports, "category", "descript", "n_descriptions")
+        per_category.select("category", F.col("n_rows").alias("n_reports"), "n_descriptions").write.mode(
+            "overwrite"
+        ).parquet(os.path.join(output, "categories"))
+        cardinality = reports.agg(
+            profiling.distinct_count_expr("category").alias("n_categories"),
+            profiling.distinct_count_expr("descript").alias("n_descriptions"),
+        )
+        cardinality.write.mode("overwrite").parquet(os.path.join(output, "cardinality"))
+    finally:
+        reports.unpersist()
+    return spark.read.parquet(os.path.join(output, "columns"))
+
+
 def train_category(
     spark: SparkSession,
     reports: str,
@@ -219,6 +253,11 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--output", required=True)
     p.add_argument("--quarantine", required=True)
 
+    p = sub.add_parser("profile-reports")
+    p.add_argument("--csv", required=True)
+    p.add_argument("--output", required=True)
+    p.add_argument("--typed", action="store_true", help="use the report schema instead of inferring types")
+
     p = sub.add_parser("train-category")
     p.add_argument("--reports", required=True)
     p.add_argument("--model", required=True)
@@ -253,6 +292,8 @@ def main(argv: list[str] | None = None) -> int:
         snapshot(spark, a.folder, a.output, a.corpus)
     elif a.job == "load-csv":
         load_csv(spark, a.csv, a.output, a.quarantine)
+    elif a.job == "profile-reports":
+        profile_reports(spark, a.csv, a.output, infer_types=not a.typed)
     elif a.job == "train-category":
         train_category(spark, a.reports, a.model, a.output, a.kind)
     elif a.job == "score-category":
