@@ -198,6 +198,8 @@ def fit_naive_bayes(
         raise ValueError(f"more than {MAX_CLASSES} classes")
     names = [r["category"] for r in label_rows]
     n_classes = len(names)
+    if n_classes == 0:
+        raise ValueError("no training rows: naive Bayes needs at least one labelled row")
     v = n_terms if n_terms is not None else vocab.count()
     lab = broadcast_if_within(labels.select(F.col("category").alias(category_col), "label"), n_classes)
     toks = train.join(lab, category_col).select("label", F.explode(F.col(tokens_col)).alias("term"))
@@ -314,6 +316,8 @@ class FittedClassifier:
 def _training_frame(
     train: DataFrame, terms: list[str], labels: DataFrame, n_labels: int, tokens_col: str
 ) -> DataFrame:
+    if n_labels == 0:
+        raise ValueError("no training rows: the classifier needs at least one labelled row")
     lab = broadcast_if_within(labels.select("category", "label"), n_labels)
     return count_vectorizer(terms, tokens_col).transform(train.join(lab, "category")).select("features", "label")
 
