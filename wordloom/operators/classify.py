@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.text import descript_tokens
 from wordloom.operators.joins import bounded_broadcast, broadcast_if_within
-from wordloom.session import materialize
+from wordloom.session import local_frame, materialize
 
 # The classifier's one stop word: removed from description tokens regardless of case.
 CLASSIFIER_STOP_WORDS = ("from",)
@@ -89,7 +89,7 @@ def vocabulary_terms(vocab: DataFrame) -> list[str]:
 def vocabulary_frame(spark: SparkSession, terms: list[str]) -> DataFrame:
     """``(term, idx)`` rebuilt from a collected vocabulary, so later stages do
     not recompute the vocabulary aggregation."""
-    return spark.createDataFrame([(t, i) for i, t in enumerate(terms)], "term STRING, idx INT")
+    return local_frame(spark, [(t, i) for i, t in enumerate(terms)], "term STRING, idx INT")
 
 
 def label_frame(spark: SparkSession, labels: DataFrame) -> DataFrame:
@@ -97,7 +97,8 @@ def label_frame(spark: SparkSession, labels: DataFrame) -> DataFrame:
     rows = labels.orderBy("label").limit(MAX_CLASSES + 1).collect()
     if len(rows) > MAX_CLASSES:
         raise ValueError(f"more than {MAX_CLASSES} classes")
-    return spark.createDataFrame(
+    return local_frame(
+        spark,
         [(r["category"], r["n"], r["label"]) for r in rows], "category STRING, n BIGINT, label DOUBLE"
     )
 
@@ -166,7 +167,7 @@ class NaiveBayesModel:
             "n_terms": self.n_terms,
         }
         spark = self.weights.sparkSession
-        spark.createDataFrame([(json.dumps(meta),)], "meta STRING").write.mode("overwrite").text(
+        local_frame(spark, [(json.dumps(meta),)], "meta STRING").write.mode("overwrite").text(
             os.path.join(path, "meta")
         )
 
@@ -299,7 +300,7 @@ class FittedClassifier:
     def save(self, path: str, spark: SparkSession) -> None:
         self.model.write().overwrite().save(os.path.join(path, "model"))
         meta = {"terms": self.terms, "labels": self.labels, "kind": type(self.model).__name__}
-        spark.createDataFrame([(json.dumps(meta),)], "meta STRING").write.mode("overwrite").text(
+        local_frame(spark, [(json.dumps(meta),)], "meta STRING").write.mode("overwrite").text(
             os.path.join(path, "meta")
         )
 

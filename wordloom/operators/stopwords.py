@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.text import profile_tokens
 from wordloom.operators.joins import bounded_broadcast
+from wordloom.session import local_frame
 
 Profile = str | Callable[[Column], Column]
 
@@ -98,5 +99,5 @@ def default_stop_words(spark, language: str = "spanish", profile: Profile = "wor
     from pyspark.ml.feature import StopWordsRemover
 
     words = StopWordsRemover.loadDefaultStopWords(language)
-    raw = spark.createDataFrame([(w,) for w in words], "word STRING")
+    raw = local_frame(spark, [(w,) for w in words], "word STRING")
     return normalize_stop_list(raw, profile)

@@ -78,3 +78,23 @@ def materialize(df, purpose: str):
     path = work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def local_frame(spark: SparkSession, rows, schema):
+    """A small DataFrame from driver-side rows, held in the plan itself.
+
+    ``spark.createDataFrame(list)`` builds a Python RDD whose tasks start
+    Python workers; an Arrow table becomes a local relation that the JVM reads
+    directly.  For bounded driver-side data only (vocabularies, label sets,
+    fixed word lists, metadata).  ``schema`` is a DDL string or ``StructType``.
+    """
+    import pyarrow as pa
+    from pyspark.sql import types as T
+    from pyspark.sql.pandas.types import to_arrow_type
+
+    struct = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
+    rows = list(rows)
+    columns = list(zip(*rows)) if rows else [() for _ in struct.fields]
+    arrays = [pa.array(list(col), type=to_arrow_type(f.dataType)) for col, f in zip(columns, struct.fields)]
+    table = pa.Table.from_arrays(arrays, names=[f.name for f in struct.fields])
+    return spark.createDataFrame(table, schema=struct)

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wordloom.session import local_frame
+
 # Typed layout of the labelled incident reports (CSV export and table).
 CRIME_REPORT_SCHEMA = T.StructType(
     [
@@ -107,7 +109,7 @@ def read_text_folder(
     empty = _empty_files(spark, path, recursive) if include_empty else []
     if not empty:
         return df
-    extra = spark.createDataFrame(empty, "path STRING, millis BIGINT").select(
+    extra = local_frame(spark, empty, "path STRING, millis BIGINT").select(
         "path", F.timestamp_millis("millis").alias("modified_at"), F.lit("").alias("body")
     )
     return df.unionByName(extra)
@@ -141,7 +143,7 @@ def _empty_files(spark: SparkSession, path: str, recursive: bool) -> list[tuple[
 def from_texts(spark: SparkSession, texts: Iterable[str | None], start_id: int = 0) -> DataFrame:
     """Distribute an in-memory list of documents as ``(doc_id, text)``."""
     rows = [(start_id + i, t) for i, t in enumerate(texts)]
-    return spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
+    return local_frame(spark, rows, "doc_id BIGINT, text STRING")
 
 
 # Null marker of CSV exports: an empty quoted field stays an empty string.

@@ -22,6 +22,7 @@ from pyspark.errors import AnalysisException
 
 from wordloom.operators.joins import bounded_broadcast
 from wordloom.operators.ranking import by_count, top_k_per_group
+from wordloom.session import local_frame
 from wordloom.sources.tables import spread
 from wordloom.streaming.lines import batch_start, flagged_tokens, kept_tokens
 
@@ -48,7 +49,7 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFr
         return df
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return spark.createDataFrame([], schema)
+            return local_frame(spark, [], schema)
         raise
 
 
