@@ -35,8 +35,9 @@ def test_snapshot_job_upserts_newer_reads(spark, scratch_dir):
             f.write(body)
     root = os.path.join(scratch_dir, "entrada")
     v1 = os.path.join(scratch_dir, "corpus-v1")
-    jobs.snapshot(spark, root, v1)
+    jobs.main(["snapshot", "--folder", root, "--output", v1, "--lang", "es"])
     assert spark.read.parquet(v1).count() == 2
+    assert {r["lang"] for r in spark.read.parquet(v1).collect()} == {"es"}
 
     edited = os.path.join(folder, "a.txt")
     with open(edited, "w", encoding="utf-8") as f:

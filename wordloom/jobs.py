@@ -4,7 +4,7 @@ Each job takes its input paths, parameters and an output path, runs on the
 session ``spark-submit`` provides (or a local one), and writes Parquet::
 
     python -m wordloom.jobs word-frequency --text-files T --stop-words S --output O
-    python -m wordloom.jobs snapshot --folder F --output O [--corpus C]
+    python -m wordloom.jobs snapshot --folder F --output O [--corpus C] [--lang es]
     python -m wordloom.jobs load-csv --csv F --output O --quarantine Q
     python -m wordloom.jobs profile-reports --csv F --output O [--typed]
     python -m wordloom.jobs train-category --reports R --model M --output O [--kind forest]
@@ -54,18 +54,21 @@ def word_frequency(
     return spark.read.parquet(output)
 
 
-def snapshot(spark: SparkSession, folder: str, output: str, corpus: str | None = None) -> DataFrame:
+def snapshot(
+    spark: SparkSession, folder: str, output: str, corpus: str | None = None, lang: str | None = None
+) -> DataFrame:
     """Read every file under ``folder`` whole and upsert it into the corpus.
 
     A file's id is a hash of its path and modification time, so a file read
-    again unchanged keeps its id.  Rows of ``corpus`` (the previous version of
-    the table, if any) are kept unless a newer read of the same path replaces
+    again unchanged keeps its id.  ``lang`` is the folder's declared language
+    (null when unknown).  Rows of ``corpus`` (the previous version of the
+    table, if any) are kept unless a newer read of the same path replaces
     them.  The result goes to ``output``, a new version of the table.
     """
     reads = read_text_folder(spark, folder).select(
         F.xxhash64("path", "modified_at").alias("file_id"),
         "path",
-        F.lit(None).cast("string").alias("lang"),
+        F.lit(lang).cast("string").alias("lang"),
         "modified_at",
         "body",
     )
@@ -246,6 +249,7 @@ def main(argv: list[str] | None = None) -> int:
     p = sub.add_parser("snapshot")
     p.add_argument("--folder", required=True)
     p.add_argument("--corpus")
+    p.add_argument("--lang")
     p.add_argument("--output", required=True)
 
     p = sub.add_parser("load-csv")
@@ -289,7 +293,7 @@ def main(argv: list[str] | None = None) -> int:
     if a.job == "word-frequency":
         word_frequency(spark, a.text_files, a.stop_words, a.output, a.stop_list)
     elif a.job == "snapshot":
-        snapshot(spark, a.folder, a.output, a.corpus)
+        snapshot(spark, a.folder, a.output, a.corpus, a.lang)
     elif a.job == "load-csv":
         load_csv(spark, a.csv, a.output, a.quarantine)
     elif a.job == "profile-reports":
