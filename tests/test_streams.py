@@ -127,3 +127,13 @@ def test_window_top_words_ranks_closed_windows(spark, scratch_dir, stop):
         assert sorted(r["rank"] for r in group) == list(range(1, len(group) + 1))
         ordered = sorted(group, key=lambda r: r["rank"])
         assert [(-r["n"], r["word"]) for r in ordered] == sorted((-r["n"], r["word"]) for r in group)
+
+
+def test_hourly_flush_then_resume_stays_exact(spark, scratch_dir, odd_duck, stop):
+    out, checkpoint = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "checkpoint")
+    for upto in (N_FILES // 2, N_FILES):
+        folder = _stage(scratch_dir, upto)
+        jobs.start_hourly_hashtags(read_line_stream(spark, folder, max_files_per_trigger=1), stop, out, checkpoint).awaitTermination()
+        jobs.emit_hours(spark, out)
+    expected = odd_duck.execute(stream.STREAM_HOURLY_TOP_HASHTAGS_SQL).fetchall()
+    assert_same_rows(jobs.read_hourly_hashtags(spark, out).collect(), expected)

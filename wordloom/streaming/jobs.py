@@ -12,6 +12,7 @@ continuously running job.
 
 from __future__ import annotations
 
+import datetime
 import os
 from collections.abc import Callable
 
@@ -22,7 +23,7 @@ from pyspark.errors import AnalysisException
 
 from wordloom.operators.joins import bounded_broadcast
 from wordloom.operators.ranking import by_count, top_k_per_group
-from wordloom.session import local_frame
+from wordloom.session import local_frame, require_utc
 from wordloom.sources.tables import spread
 from wordloom.streaming.lines import batch_start, flagged_tokens, kept_tokens
 
@@ -249,6 +250,7 @@ def start_hourly_hashtags(
     the input.
     """
     spark = lines.sparkSession
+    require_utc(spark)
     hourly = lines.select("received_at", F.window("received_at", "1 hour")["start"].alias("hour_start"), "value")
 
     def process(mb: DataFrame, batch_id: int) -> None:
@@ -268,11 +270,11 @@ def start_hourly_hashtags(
         ).first()
         if latest is None:
             return
-        horizon = latest.timestamp() - allowance_seconds
-        prior = before.timestamp() - allowance_seconds if before is not None else float("-inf")
+        horizon = _utc_seconds(latest) - allowance_seconds
+        prior = _utc_seconds(before) - allowance_seconds if before is not None else float("-inf")
         due = sorted(
-            {h for h in touched_hours if h.timestamp() + 3600 <= horizon}
-            | _hours_closing_between(prior, horizon, touched_hours)
+            {h for h in touched_hours if _utc_seconds(h) + 3600 <= horizon}
+            | _hours_closing_between(prior, horizon)
         )
         if due:
             emit_hours(spark, out, due, k, batch_id)
@@ -280,16 +282,18 @@ def start_hourly_hashtags(
     return _writer(hourly, checkpoint, trigger, name).foreachBatch(process).start()
 
 
-def _hours_closing_between(prior: float, horizon: float, touched) -> set:
+def _utc_seconds(ts) -> float:
+    """Epoch seconds of a collected timestamp (naive, in the UTC session zone)."""
+    return ts.replace(tzinfo=datetime.timezone.utc).timestamp()
+
+
+def _hours_closing_between(prior: float, horizon: float) -> set:
     """Hours whose end passed the horizon in this micro-batch (they may have
     received all their lines in earlier micro-batches)."""
-    import datetime
-
     if prior == float("-inf"):
         return set()
-    first = int(prior // 3600) * 3600 - 3600
     out = set()
-    t = first
+    t = int(prior // 3600) * 3600 - 3600
     while t + 3600 <= horizon:
         if t + 3600 > prior:
             out.add(datetime.datetime.fromtimestamp(t, tz=datetime.timezone.utc).replace(tzinfo=None))
@@ -300,20 +304,22 @@ def _hours_closing_between(prior: float, horizon: float, touched) -> set:
 def emit_hours(
     spark: SparkSession, out: str, hours: list | None = None, k: int = 10, batch_id: int | None = None
 ) -> None:
-    """Emit the top-k hashtags of ``hours`` (every hour if None) as emission ``batch_id``.
+    """Emit the top-k hashtags of ``hours`` as emission ``batch_id``.
 
-    Without a ``batch_id`` (the end-of-input flush) the emission gets the next
-    id after every emission written so far, so it supersedes them.
+    Without arguments this is the end-of-input flush: every hour is emitted
+    again under the id of the last micro-batch, replacing that micro-batch's
+    own emission with a superset of it.  Open hours thus appear with the
+    counts seen so far, and a resumed job supersedes them as they complete.
     """
     parts = read_batches(spark, os.path.join(out, "partials"), _HOUR_PARTIALS)
+    if batch_id is None:
+        batch_id = parts.agg(F.max("batch_id")).first()[0]
+        if batch_id is None:
+            return
     if hours is not None:
         parts = parts.where(F.col("hour_start").isin(list(hours)))
     counts = parts.groupBy("hour_start", "hashtag").agg(F.sum("n").cast("bigint").alias("n"))
     best = top_k_per_group(counts, k, ["hour_start"], by_count("n", "hashtag"))
-    if batch_id is None:
-        emitted = read_batches(spark, os.path.join(out, "hours"), _HOUR_ROWS).agg(F.max("batch_id")).first()[0]
-        done = read_batches(spark, os.path.join(out, "partials"), _HOUR_PARTIALS).agg(F.max("batch_id")).first()[0]
-        batch_id = max(x for x in (emitted, done, -1) if x is not None) + 1
     write_batch(best.select("hour_start", F.col("rank").cast("int"), "hashtag", "n"), os.path.join(out, "hours"), batch_id)
 
 
