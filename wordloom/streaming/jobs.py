@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import datetime
 import os
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -370,5 +369,3 @@ def read_window_top_words(spark: SparkSession, out: str) -> DataFrame:
     rows = read_batches(spark, out, "window_start TIMESTAMP, rank INT, word STRING, n BIGINT")
     return rows.drop("batch_id")
 
-
-StartFn = Callable[..., StreamingQuery]
