@@ -1,14 +1,14 @@
 """Session settings the jobs rely on, and the shared work folder.
 
-Library code never creates or stops a session.  It reads two things from the
-caller's session:
-
-- ``spark.checkpoint.dir``: the shared folder (HDFS, S3, ...) where lineage is
-  cut with ``checkpoint()`` and where stream checkpoints and sink tables go by
-  default.  On a cluster it must be set; only a ``local`` session without one
-  gets a fresh folder of its own.
-- the time zone, which must be UTC so that 5-second, 1-minute and 1-hour
-  buckets start at whole multiples of their length since the epoch.
+Library code never creates or stops a session.  It reads
+``spark.checkpoint.dir`` from the caller's session: the shared folder (HDFS,
+S3, ...) where lineage is cut by writing intermediate tables and where stream
+checkpoints and sink tables go by default.  On a cluster it must be set; only
+a ``local`` session without one gets a fresh folder of its own.
+
+Time buckets (5 seconds, 1 minute, 1 hour) are aligned to the epoch by
+``window()`` whatever the session time zone; calendar days (the ingest
+partitions) follow the session time zone, so UTC is recommended.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings for a session that runs these jobs: adaptive execution with skew
-# handling and partition coalescing, UTC buckets, Arrow for pandas exchange,
-# and RocksDB for the state of long-running streams.
+# handling and partition coalescing, UTC calendar days, Arrow for pandas
+# exchange, and RocksDB for the state of long-running streams.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -61,13 +61,6 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-def require_utc(spark: SparkSession) -> None:
-    """Fail early if time buckets would not start at whole UTC multiples."""
-    tz = spark.conf.get("spark.sql.session.timeZone")
-    if tz not in ("UTC", "Etc/UTC", "GMT", "Z", "+00:00"):
-        raise RuntimeError(f"spark.sql.session.timeZone must be UTC, not {tz}")
-
-
 def materialize(df, purpose: str):
     """Write ``df`` once as Parquet under the shared folder and read it back.
 

@@ -12,7 +12,6 @@ continuously running job.
 
 from __future__ import annotations
 
-import datetime
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,7 +21,7 @@ from pyspark.errors import AnalysisException
 
 from wordloom.operators.joins import bounded_broadcast
 from wordloom.operators.ranking import by_count, top_k_per_group
-from wordloom.session import local_frame, require_utc
+from wordloom.session import local_frame
 from wordloom.sources.tables import spread
 from wordloom.streaming.lines import batch_start, flagged_tokens, kept_tokens
 
@@ -249,7 +248,6 @@ def start_hourly_hashtags(
     the input.
     """
     spark = lines.sparkSession
-    require_utc(spark)
     hourly = lines.select("received_at", F.window("received_at", "1 hour")["start"].alias("hour_start"), "value")
 
     def process(mb: DataFrame, batch_id: int) -> None:
@@ -258,52 +256,52 @@ def start_hourly_hashtags(
             toks = kept_tokens(mb, stop, ["hour_start"]).where(F.col("word").startswith("#"))
             parts = toks.groupBy("hour_start", F.col("word").alias("hashtag")).agg(F.count(F.lit(1)).alias("n"))
             write_batch(parts, os.path.join(out, "partials"), batch_id)
-            touched = mb.agg(F.max("received_at").alias("latest"), F.collect_set("hour_start").alias("hours"))
+            touched = mb.agg(
+                F.max("received_at").alias("latest"),
+                F.collect_set(F.unix_micros("hour_start")).alias("hours"),
+            )
             write_batch(touched.select("latest"), os.path.join(out, "progress"), batch_id)
             (touched_hours,) = [r["hours"] for r in touched.collect()]
         finally:
             mb.unpersist()
         progress = read_batches(spark, os.path.join(out, "progress"), "latest TIMESTAMP")
         latest, before = progress.agg(
-            F.max("latest"), F.max(F.when(F.col("batch_id") < batch_id, F.col("latest")))
+            F.max(F.unix_micros("latest")),
+            F.max(F.when(F.col("batch_id") < batch_id, F.unix_micros("latest"))),
         ).first()
         if latest is None:
             return
-        horizon = _utc_seconds(latest) - allowance_seconds
-        prior = _utc_seconds(before) - allowance_seconds if before is not None else float("-inf")
-        due = sorted(
-            {h for h in touched_hours if _utc_seconds(h) + 3600 <= horizon}
-            | _hours_closing_between(prior, horizon)
-        )
+        horizon = latest - allowance_seconds * _MICROS
+        prior = before - allowance_seconds * _MICROS if before is not None else None
+        due = {h for h in touched_hours if h + _HOUR <= horizon} | _hours_closing_between(prior, horizon)
         if due:
-            emit_hours(spark, out, due, k, batch_id)
+            emit_hours(spark, out, sorted(due), k, batch_id)
 
     return _writer(hourly, checkpoint, trigger, name).foreachBatch(process).start()
 
 
-def _utc_seconds(ts) -> float:
-    """Epoch seconds of a collected timestamp (naive, in the UTC session zone)."""
-    return ts.replace(tzinfo=datetime.timezone.utc).timestamp()
+_MICROS = 1_000_000
+_HOUR = 3600 * _MICROS
 
 
-def _hours_closing_between(prior: float, horizon: float) -> set:
-    """Hours whose end passed the horizon in this micro-batch (they may have
-    received all their lines in earlier micro-batches)."""
-    if prior == float("-inf"):
+def _hours_closing_between(prior: int | None, horizon: int) -> set[int]:
+    """Starts (epoch microseconds) of the hours whose end passed the horizon in
+    this micro-batch; they may have received all their lines earlier."""
+    if prior is None:
         return set()
     out = set()
-    t = int(prior // 3600) * 3600 - 3600
-    while t + 3600 <= horizon:
-        if t + 3600 > prior:
-            out.add(datetime.datetime.fromtimestamp(t, tz=datetime.timezone.utc).replace(tzinfo=None))
-        t += 3600
+    t = (prior // _HOUR) * _HOUR - _HOUR
+    while t + _HOUR <= horizon:
+        if t + _HOUR > prior:
+            out.add(t)
+        t += _HOUR
     return out
 
 
 def emit_hours(
     spark: SparkSession, out: str, hours: list | None = None, k: int = 10, batch_id: int | None = None
 ) -> None:
-    """Emit the top-k hashtags of ``hours`` as emission ``batch_id``.
+    """Emit the top-k hashtags of ``hours`` (epoch-microsecond hour starts) as emission ``batch_id``.
 
     Without arguments this is the end-of-input flush: every hour is emitted
     again under the id of the last micro-batch, replacing that micro-batch's
@@ -316,7 +314,7 @@ def emit_hours(
         if batch_id is None:
             return
     if hours is not None:
-        parts = parts.where(F.col("hour_start").isin(list(hours)))
+        parts = parts.where(F.unix_micros("hour_start").isin(list(hours)))
     counts = parts.groupBy("hour_start", "hashtag").agg(F.sum("n").cast("bigint").alias("n"))
     best = top_k_per_group(counts, k, ["hour_start"], by_count("n", "hashtag"))
     write_batch(best.select("hour_start", F.col("rank").cast("int"), "hashtag", "n"), os.path.join(out, "hours"), batch_id)
