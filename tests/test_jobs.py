@@ -103,3 +103,36 @@ def test_profile_reports_job_reads_csv(spark, scratch_dir):
     jobs.profile_reports(spark, csv, inferred)
     types = {r["column_name"]: r["data_type"] for r in spark.read.parquet(os.path.join(inferred, "columns")).collect()}
     assert types["incident_id"] in ("INT", "BIGINT") and types["y"] == "DOUBLE"
+
+
+def test_word_frequency_from_a_folder_and_a_stop_word_file(spark, scratch_dir):
+    from test_properties import py_words
+
+    folder = os.path.join(scratch_dir, "cuentos")
+    os.makedirs(folder)
+    # Made-up texts and stop list.
+    texts = {"uno.txt": "¿Qué tal? El niño y la niña – «juntos» 3 veces.\n", "dos.TXT": "La Niña, el NIÑO... ¡y más!"}
+    for name, body in texts.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write(body)
+    stop_file = os.path.join(scratch_dir, "stop.txt")
+    with open(stop_file, "w", encoding="utf-8") as f:
+        f.write("el\nla\ny\n  más\t\n")
+    out = os.path.join(scratch_dir, "freq")
+    jobs.main(["word-frequency", "--text-folder", folder, "--stop-words-file", stop_file, "--output", out])
+    stops = {w for line in ["el", "la", "y", "  más\t"] for w in py_words(line)}
+    expected: dict[str, int] = {}
+    for body in texts.values():
+        for w in py_words(body):
+            if w not in stops:
+                expected[w] = expected.get(w, 0) + 1
+    got = {r["word"]: r["n"] for r in spark.read.parquet(out).collect()}
+    assert got == expected
+
+
+def test_socket_lines_take_the_line_schema(spark):
+    from wordloom.streaming.lines import read_socket_stream
+
+    lines = read_socket_stream(spark, "localhost", 9999)
+    assert lines.isStreaming
+    assert [f.name for f in lines.schema.fields] == ["line_id", "received_at", "event_at", "source", "file_name", "value"]

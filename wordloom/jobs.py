@@ -30,10 +30,10 @@ from wordloom.operators import classify as C
 from wordloom.operators.frequency import count_words, kept_words
 from wordloom.operators.ranking import by_count, global_rank
 from wordloom.operators.snapshot import latest_per_key, upsert_latest
-from wordloom.operators.stopwords import normalize_stop_list
+from wordloom.operators.stopwords import normalize_stop_list, read_stop_words_file
 from wordloom.sources.tables import CRIME_REPORT_SCHEMA, load_csv_table, read_text_folder, spread
 from wordloom.streaming import jobs as stream_jobs
-from wordloom.streaming.lines import read_line_stream
+from wordloom.streaming.lines import read_line_stream, read_socket_stream
 
 
 def _session() -> SparkSession:
@@ -44,11 +44,29 @@ def _session() -> SparkSession:
 
 
 def word_frequency(
-    spark: SparkSession, text_files: str, stop_words: str, output: str, stop_list: str = "es"
+    spark: SparkSession,
+    text_files: str | None,
+    stop_words: str | None,
+    output: str,
+    stop_list: str = "es",
+    text_folder: str | None = None,
+    stop_words_file: str | None = None,
 ) -> DataFrame:
-    """Ranked word frequencies of a corpus table, written in rank order."""
-    files = spread(spark.read.parquet(text_files).select("body"))
-    stop = normalize_stop_list(spark.read.parquet(stop_words), "words", stop_list)
+    """Ranked word frequencies of a corpus, written in rank order.
+
+    The corpus is a table with a ``body`` column (``text_files``) or a folder
+    of text files read whole (``text_folder``); the stop list is a table with
+    ``list_name`` and ``word`` (``stop_words``, list ``stop_list``) or a text
+    file with one entry per line (``stop_words_file``).
+    """
+    if text_folder:
+        files = spread(read_text_folder(spark, text_folder).select("body"))
+    else:
+        files = spread(spark.read.parquet(text_files).select("body"))
+    if stop_words_file:
+        stop = read_stop_words_file(spark, stop_words_file, "words")
+    else:
+        stop = normalize_stop_list(spark.read.parquet(stop_words), "words", stop_list)
     ranked = global_rank(count_words(kept_words(files, "body", "words", stop)), by_count())
     ranked.select("word", "n", "rank").orderBy("rank").write.mode("overwrite").parquet(output)
     return spark.read.parquet(output)
@@ -214,12 +232,17 @@ def run_stream(
     stop_list: str = "stream",
     every_seconds: int | None = None,
     max_files_per_trigger: int | None = None,
+    socket: str | None = None,
 ):
     """Start a stream job; with ``every_seconds`` it keeps running, else it
     processes what has arrived and stops.  The stop list is read at start, so
     a restart picks up a changed list."""
     start, needs_stop = STREAM_JOBS[job]
-    source = read_line_stream(spark, lines, max_files_per_trigger)
+    if socket:
+        host, port = socket.rsplit(":", 1)
+        source = read_socket_stream(spark, host, int(port))
+    else:
+        source = read_line_stream(spark, lines, max_files_per_trigger)
     trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else stream_jobs.AVAILABLE_NOW
     args = []
     if needs_stop:
@@ -241,8 +264,12 @@ def main(argv: list[str] | None = None) -> int:
     sub = parser.add_subparsers(dest="job", required=True)
 
     p = sub.add_parser("word-frequency")
-    p.add_argument("--text-files", required=True)
-    p.add_argument("--stop-words", required=True)
+    corpus = p.add_mutually_exclusive_group(required=True)
+    corpus.add_argument("--text-files", help="table with a body column")
+    corpus.add_argument("--text-folder", help="folder of text files, each read whole")
+    stops = p.add_mutually_exclusive_group(required=True)
+    stops.add_argument("--stop-words", help="table of stop lists")
+    stops.add_argument("--stop-words-file", help="text file, one entry per line")
     p.add_argument("--stop-list", default="es")
     p.add_argument("--output", required=True)
 
@@ -280,7 +307,9 @@ def main(argv: list[str] | None = None) -> int:
 
     p = sub.add_parser("stream")
     p.add_argument("name", choices=sorted(STREAM_JOBS))
-    p.add_argument("--lines", required=True)
+    source = p.add_mutually_exclusive_group(required=True)
+    source.add_argument("--lines", help="folder where line files arrive")
+    source.add_argument("--socket", help="host:port of a text socket (no recovery)")
     p.add_argument("--stop-words")
     p.add_argument("--stop-list", default="stream")
     p.add_argument("--output", required=True)
@@ -291,7 +320,9 @@ def main(argv: list[str] | None = None) -> int:
     a = parser.parse_args(argv)
     spark = _session()
     if a.job == "word-frequency":
-        word_frequency(spark, a.text_files, a.stop_words, a.output, a.stop_list)
+        word_frequency(
+            spark, a.text_files, a.stop_words, a.output, a.stop_list, a.text_folder, a.stop_words_file
+        )
     elif a.job == "snapshot":
         snapshot(spark, a.folder, a.output, a.corpus, a.lang)
     elif a.job == "load-csv":
@@ -307,7 +338,7 @@ def main(argv: list[str] | None = None) -> int:
     elif a.job == "stream":
         run_stream(
             spark, a.name, a.lines, a.output, a.checkpoint, a.stop_words, a.stop_list,
-            a.every_seconds, a.max_files_per_trigger,
+            a.every_seconds, a.max_files_per_trigger, a.socket,
         )
     return 0
 

@@ -101,3 +101,9 @@ def default_stop_words(spark, language: str = "spanish", profile: Profile = "wor
     words = StopWordsRemover.loadDefaultStopWords(language)
     raw = local_frame(spark, [(w,) for w in words], "word STRING")
     return normalize_stop_list(raw, profile)
+
+
+def read_stop_words_file(spark, path: str, profile: Profile = "words") -> DataFrame:
+    """A stop list kept as a text file (one entry per line), normalised with ``profile``."""
+    raw = spark.read.text(path).select(F.col("value").alias("word"))
+    return normalize_stop_list(raw, profile)

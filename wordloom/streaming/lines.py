@@ -36,12 +36,22 @@ def read_line_stream(
 
 
 def read_socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
-    """Lines from a TCP socket as ``(value)``.
+    """Lines from a TCP socket, shaped like the line schema.
 
-    A socket cannot be replayed, so jobs on it cannot promise recovery from a
+    A socket carries bare text, so each line is stamped with the time its
+    micro-batch started (``received_at``) and the other columns are null.  A
+    socket cannot be replayed, so jobs on it cannot promise recovery from a
     checkpoint; use a file or message-queue source for that.
     """
-    return spark.readStream.format("socket").option("host", host).option("port", str(port)).load()
+    raw = spark.readStream.format("socket").option("host", host).option("port", str(port)).load()
+    return raw.select(
+        F.lit(None).cast("bigint").alias("line_id"),
+        F.current_timestamp().alias("received_at"),
+        F.lit(None).cast("timestamp").alias("event_at"),
+        F.lit(f"{host}:{port}").alias("source"),
+        F.lit(None).cast("string").alias("file_name"),
+        F.col("value"),
+    )
 
 
 def batch_start(ts: Column | str, seconds: int) -> Column:
