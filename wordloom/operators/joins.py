@@ -43,3 +43,19 @@ def join_small(
 ) -> DataFrame:
     """Join ``big`` with a lookup table, broadcasting it when its size allows."""
     return big.join(bounded_broadcast(small, max_rows), on=on, how=how)
+
+
+def bounded_local(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Take a bounded lookup table into the plan once, broadcast.
+
+    For a static side that a long-running job joins in every micro-batch (a
+    stop list): within the bound its rows are collected once and held as a
+    local relation, so micro-batches neither recompute nor re-check it.  Above
+    the bound the table is returned as it is and joined by shuffle.
+    """
+    from wordloom.session import local_frame
+
+    rows = small.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return small
+    return F.broadcast(local_frame(small.sparkSession, [tuple(r) for r in rows], small.schema))

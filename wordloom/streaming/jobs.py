@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import AnalysisException
 
-from wordloom.operators.joins import bounded_broadcast
+from wordloom.operators.joins import bounded_broadcast, bounded_local
 from wordloom.operators.ranking import by_count, top_k_per_group
 from wordloom.session import local_frame
 from wordloom.sources.tables import spread
@@ -76,6 +76,7 @@ def start_clean_tokens(
     lines: DataFrame, stop: DataFrame, out: str, checkpoint: str, trigger=AVAILABLE_NOW, name=None
 ) -> StreamingQuery:
     """Append ``(line_id, pos, word)`` for every kept token as lines arrive."""
+    stop = bounded_local(stop)
     toks = kept_tokens(lines, stop, ["line_id"])
     return _writer(toks, checkpoint, trigger, name).format("parquet").outputMode("append").start(out)
 
@@ -112,6 +113,7 @@ def start_running_word_totals(
     lines: DataFrame, stop: DataFrame, out: str, checkpoint: str, trigger=AVAILABLE_NOW, name=None
 ) -> StreamingQuery:
     """Running count of every kept word, kept in checkpointed state."""
+    stop = bounded_local(stop)
     counts = kept_tokens(lines, stop, []).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     return _start_upserts(counts, out, checkpoint, trigger, name)
 
@@ -128,6 +130,7 @@ def start_event_minute_word_counts(
     No watermark: a line is counted however late it is, so window state is
     kept for the life of the job.
     """
+    stop = bounded_local(stop)
     timed = lines.where(F.col("event_at").isNotNull())
     toks = kept_tokens(timed, stop, ["event_at"])
     counts = toks.groupBy(F.window("event_at", "1 minute")["start"].alias("window_start"), "word").agg(
@@ -160,6 +163,7 @@ def start_batch_word_stats(
     The micro-batch is tokenised once and cached for both outputs.  The stop
     list is the static table given at start, so a restart reloads it.
     """
+    stop = bounded_local(stop)
     stamped = lines.select(batch_start("received_at", seconds).alias("batch_start"), "value")
 
     def process(mb: DataFrame, batch_id: int) -> None:
@@ -247,6 +251,7 @@ def start_hourly_hashtags(
     newest emission.  :func:`emit_hours` flushes the open hours at the end of
     the input.
     """
+    stop = bounded_local(stop)
     spark = lines.sparkSession
     hourly = lines.select("received_at", F.window("received_at", "1 hour")["start"].alias("hour_start"), "value")
 
@@ -347,6 +352,7 @@ def start_window_top_words(
     the watermark; each window is emitted exactly once, in the micro-batch in
     which it closes, and ranked there.
     """
+    stop = bounded_local(stop)
     timed = lines.where(F.col("event_at").isNotNull())
     toks = kept_tokens(timed, stop, ["event_at"])
     counts = (

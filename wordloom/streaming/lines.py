@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import hashtag_tokens
-from wordloom.operators.joins import bounded_broadcast
 from wordloom.sources.tables import STREAM_LINE_SCHEMA
 
 
@@ -64,12 +63,12 @@ def flagged_tokens(lines: DataFrame, stop: DataFrame, keep: list[str], keep_empt
     """``keep`` columns, ``pos``, ``word`` and ``is_stop`` per hashtag-profile token.
 
     With ``keep_empty`` every line yields at least one row (a null ``word``
-    when it has no tokens), so line counts survive the explode.  The stop list
-    is a static table joined to the stream after a size check.
+    when it has no tokens), so line counts survive the explode.  ``stop`` is a
+    static table that the job takes once at start (``bounded_local``).
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
     toks = lines.select(*keep, explode(hashtag_tokens(F.col("value"))).alias("pos", "word"))
-    flag = bounded_broadcast(stop.select("word", F.lit(True).alias("is_stop")))
+    flag = stop.select("word", F.lit(True).alias("is_stop"))
     joined = toks.join(flag, "word", "left")
     return joined.select(*keep, F.col("pos").cast("int").alias("pos"), "word", F.coalesce("is_stop", F.lit(False)).alias("is_stop"))
 
@@ -77,5 +76,5 @@ def flagged_tokens(lines: DataFrame, stop: DataFrame, keep: list[str], keep_empt
 def kept_tokens(lines: DataFrame, stop: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` columns, ``pos`` and ``word`` of every token that is not a stop word."""
     toks = lines.select(*keep, F.posexplode(hashtag_tokens(F.col("value"))).alias("pos", "word"))
-    kept = toks.join(bounded_broadcast(stop.select("word")), "word", "left_anti")
+    kept = toks.join(stop.select("word"), "word", "left_anti")
     return kept.select(*keep, F.col("pos").cast("int").alias("pos"), "word")
