@@ -136,3 +136,21 @@ def test_socket_lines_take_the_line_schema(spark):
     lines = read_socket_stream(spark, "localhost", 9999)
     assert lines.isStreaming
     assert [f.name for f in lines.schema.fields] == ["line_id", "received_at", "event_at", "source", "file_name", "value"]
+
+
+def test_stream_job_over_plain_text_files(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "incoming")
+    os.makedirs(folder)
+    # Made-up stream lines, one text file per arrival.
+    with open(os.path.join(folder, "a.txt"), "w", encoding="utf-8") as f:
+        f.write("El café, más café y #té\n\n")
+    stop = os.path.join(scratch_dir, "stop_words.parquet")
+    spark.createDataFrame([(1, "stream", "el"), (2, "stream", "más")], "entry_id BIGINT, list_name STRING, word STRING").write.parquet(stop)
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    jobs.main(["stream", "top-words", "--lines", folder, "--format", "text", "--stop-words", stop, "--output", out, "--checkpoint", ck])
+    from wordloom.streaming import jobs as stream_jobs
+
+    counts = {r["word"]: r["n"] for r in stream_jobs.read_batch_word_counts(spark, out).collect()}
+    assert counts == {"cafe": 2, "y": 1, "#te": 1}
+    (removed,) = stream_jobs.read_removed_counts(spark, out).collect()
+    assert removed["n_removed"] == 2

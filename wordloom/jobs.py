@@ -233,6 +233,7 @@ def run_stream(
     every_seconds: int | None = None,
     max_files_per_trigger: int | None = None,
     socket: str | None = None,
+    file_format: str = "parquet",
 ):
     """Start a stream job; with ``every_seconds`` it keeps running, else it
     processes what has arrived and stops.  The stop list is read at start, so
@@ -242,7 +243,7 @@ def run_stream(
         host, port = socket.rsplit(":", 1)
         source = read_socket_stream(spark, host, int(port))
     else:
-        source = read_line_stream(spark, lines, max_files_per_trigger)
+        source = read_line_stream(spark, lines, max_files_per_trigger, file_format)
     trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else stream_jobs.AVAILABLE_NOW
     args = []
     if needs_stop:
@@ -316,6 +317,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--every-seconds", type=int)
     p.add_argument("--max-files-per-trigger", type=int)
+    p.add_argument("--format", default="parquet", help="format of the line files: parquet, json, text ...")
 
     a = parser.parse_args(argv)
     spark = _session()
@@ -338,7 +340,7 @@ def main(argv: list[str] | None = None) -> int:
     elif a.job == "stream":
         run_stream(
             spark, a.name, a.lines, a.output, a.checkpoint, a.stop_words, a.stop_list,
-            a.every_seconds, a.max_files_per_trigger, a.socket,
+            a.every_seconds, a.max_files_per_trigger, a.socket, a.format,
         )
     return 0
 

@@ -27,7 +27,27 @@ def read_line_stream(
     max_files_per_trigger: int | None = None,
     file_format: str = "parquet",
 ) -> DataFrame:
-    """Lines arriving as files under ``path``, with the explicit line schema."""
+    """Lines arriving as files under ``path``, with the line schema.
+
+    Parquet (or any typed format) files carry the line schema themselves and
+    are read with it explicitly.  Plain text files (``file_format="text"``)
+    carry one line per text line: each is stamped with the time its
+    micro-batch started and the file it came from, and the other columns are
+    null.
+    """
+    if file_format == "text":
+        reader = spark.readStream.format("text")
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        raw = reader.load(path)
+        return raw.select(
+            F.lit(None).cast("bigint").alias("line_id"),
+            F.current_timestamp().alias("received_at"),
+            F.lit(None).cast("timestamp").alias("event_at"),
+            F.lit(None).cast("string").alias("source"),
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("value"),
+        )
     reader = spark.readStream.schema(STREAM_LINE_SCHEMA).format(file_format)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
