@@ -137,3 +137,44 @@ def test_hourly_flush_then_resume_stays_exact(spark, scratch_dir, odd_duck, stop
         jobs.emit_hours(spark, out)
     expected = odd_duck.execute(stream.STREAM_HOURLY_TOP_HASHTAGS_SQL).fetchall()
     assert_same_rows(jobs.read_hourly_hashtags(spark, out).collect(), expected)
+
+
+def _run_twice_compacting(spark, root: str, start, *args):
+    out, checkpoint = os.path.join(root, "out"), os.path.join(root, "checkpoint")
+    for upto in (N_FILES // 2, N_FILES):
+        folder = _stage(root, upto)
+        lines = read_line_stream(spark, folder, max_files_per_trigger=1)
+        start(lines, *args, out, checkpoint, compact_every=1).awaitTermination()
+    return out
+
+
+def test_compaction_keeps_batch_stats_exact(spark, scratch_dir, odd_duck, stop):
+    out = _run_twice_compacting(spark, scratch_dir, jobs.start_batch_word_stats, stop)
+    assert jobs.latest_compaction(spark, os.path.join(out, "words")) == N_FILES - 2
+    for name, reader in [
+        ("STREAM_TOP_WORDS_SQL", jobs.read_batch_top_words),
+        ("STREAM_WORD_COUNTS_PER_BATCH_SQL", jobs.read_batch_word_counts),
+        ("STREAM_REMOVED_COUNTS_SQL", jobs.read_removed_counts),
+    ]:
+        assert_same_rows(reader(spark, out).collect(), odd_duck.execute(getattr(stream, name)).fetchall())
+
+
+def test_compaction_keeps_running_totals_exact(spark, scratch_dir, odd_duck, stop):
+    out = _run_twice_compacting(spark, scratch_dir, jobs.start_running_word_totals, stop)
+    assert jobs.latest_compaction(spark, out) is not None
+    got = jobs.read_running_word_totals(spark, out).collect()
+    assert_same_rows(got, odd_duck.execute(stream.STREAM_RUNNING_WORD_TOTALS_SQL).fetchall())
+
+
+def test_compaction_keeps_event_minutes_exact(spark, scratch_dir, odd_duck, stop):
+    out = _run_twice_compacting(spark, scratch_dir, jobs.start_event_minute_word_counts, stop)
+    got = jobs.read_event_minute_word_counts(spark, out).collect()
+    assert_same_rows(got, odd_duck.execute(stream.STREAM_EVENT_MINUTE_WORD_COUNTS_SQL).fetchall())
+
+
+def test_compaction_keeps_hourly_hashtags_exact(spark, scratch_dir, odd_duck, stop):
+    out = _run_twice_compacting(spark, scratch_dir, jobs.start_hourly_hashtags, stop)
+    assert jobs.latest_compaction(spark, os.path.join(out, "hours")) is not None
+    jobs.emit_hours(spark, out)
+    expected = odd_duck.execute(stream.STREAM_HOURLY_TOP_HASHTAGS_SQL).fetchall()
+    assert_same_rows(jobs.read_hourly_hashtags(spark, out).collect(), expected)

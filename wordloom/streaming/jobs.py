@@ -52,9 +52,91 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFr
         raise
 
 
+# Micro-batches between compactions of a job's per-batch output folders.
+COMPACT_EVERY = 500
+
+
+def compacted_root(root: str) -> str:
+    return root.rstrip("/") + ".compacted"
+
+
+def latest_compaction(spark: SparkSession, root: str) -> int | None:
+    """Highest ``N`` of a finished compaction ``<root>.compacted/upto=N``.
+
+    Lists one folder of the shared file system; a compaction counts only once
+    its write has committed (``_SUCCESS``).
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(compacted_root(root))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    done = [
+        int(st.getPath().getName()[len("upto="):])
+        for st in fs.listStatus(path)
+        if st.getPath().getName().startswith("upto=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+    ]
+    return max(done) if done else None
+
+
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """All micro-batch outputs under ``root`` (empty if none was written)."""
-    return read_parquet_or_empty(spark, root, schema + ", batch_id BIGINT")
+    """All micro-batch outputs under ``root`` (empty if none was written).
+
+    When a compaction exists, its rows stand for every micro-batch up to its
+    ``N`` (tagged ``batch_id = N``) and only later batch folders are read; the
+    filter on the ``batch_id`` partition column prunes the older folders.
+    """
+    parts = read_parquet_or_empty(spark, root, schema + ", batch_id BIGINT")
+    upto = latest_compaction(spark, root)
+    if upto is None:
+        return parts
+    compacted = spark.read.schema(schema).parquet(f"{compacted_root(root)}/upto={upto}")
+    return compacted.withColumn("batch_id", F.lit(upto).cast("bigint")).unionByName(
+        parts.where(F.col("batch_id") > F.lit(upto))
+    )
+
+
+def compact_batches(
+    spark: SparkSession, root: str, schema: str, keys: list[str], how: str, before: int | None = None
+) -> None:
+    """Fold the micro-batch outputs under ``root`` into ``<root>.compacted/upto=N``.
+
+    Only batches before ``before`` are folded (a job compacts during micro-batch
+    ``before``, whose own output stays a separate folder), so ``N`` is the
+    newest folded batch.
+
+    ``how`` says how rows of one key combine: ``sum`` (partial counts),
+    ``latest`` (published updates: the newest row per key), ``max`` (progress
+    marks) or ``latest_group`` (emissions: every row of the newest batch per
+    key).  Readers of the output give the same result before and after.  A
+    re-run of the same micro-batch rewrites the same compaction.
+    """
+    rows = read_batches(spark, root, schema)
+    if before is not None:
+        rows = rows.where(F.col("batch_id") < F.lit(before))
+    upto = rows.agg(F.max("batch_id")).first()[0]
+    if upto is None or upto == latest_compaction(spark, root):
+        return
+    values = [c.split()[0] for c in schema.split(",") if c.split()[0] not in keys]
+    if how == "sum":
+        out = rows.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in values])
+    elif how == "max":
+        out = rows.groupBy(*keys).agg(*[F.max(c).alias(c) for c in values])
+    elif how == "latest":
+        latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+        out = latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    elif how == "latest_group":
+        newest = rows.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
+        out = rows.join(newest, [*keys, "batch_id"]).drop("batch_id")
+    else:
+        raise ValueError(f"unknown compaction {how!r}")
+    cols = [c.split()[0] for c in schema.split(",")]
+    out.select(*cols).write.mode("overwrite").parquet(f"{compacted_root(root)}/upto={upto}")
+
+
+def _due(batch_id: int, every: int | None) -> bool:
+    return bool(every) and batch_id > 0 and batch_id % every == 0
 
 
 # ---------------------------------------------------------------- stateless
@@ -95,10 +177,23 @@ def start_dedup_lines(lines: DataFrame, out: str, checkpoint: str, trigger=AVAIL
     return _writer(firsts, checkpoint, trigger, name).format("parquet").outputMode("append").start(out)
 
 
-def _start_upserts(updates: DataFrame, out: str, checkpoint: str, trigger, name) -> StreamingQuery:
-    """Publish the rows a stateful aggregation updated in each micro-batch."""
-    w = _writer(updates, checkpoint, trigger, name).outputMode("update")
-    return w.foreachBatch(lambda df, batch_id: write_batch(df, out, batch_id)).start()
+def _start_upserts(
+    updates: DataFrame, out: str, checkpoint: str, trigger, name, keys: list[str], schema: str,
+    compact_every: int | None = COMPACT_EVERY,
+) -> StreamingQuery:
+    """Publish the rows a stateful aggregation updated in each micro-batch.
+
+    Every ``compact_every`` micro-batches the published rows are compacted to
+    the newest row per key.
+    """
+    spark = updates.sparkSession
+
+    def publish(df: DataFrame, batch_id: int) -> None:
+        write_batch(df, out, batch_id)
+        if _due(batch_id, compact_every):
+            compact_batches(spark, out, schema, keys, "latest", before=batch_id)
+
+    return _writer(updates, checkpoint, trigger, name).outputMode("update").foreachBatch(publish).start()
 
 
 def read_latest(spark: SparkSession, out: str, keys: list[str], schema: str) -> DataFrame:
@@ -109,21 +204,27 @@ def read_latest(spark: SparkSession, out: str, keys: list[str], schema: str) ->
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
 
 
+_RUNNING = "word STRING, n BIGINT"
+_MINUTES = "window_start TIMESTAMP, word STRING, n BIGINT"
+
+
 def start_running_word_totals(
-    lines: DataFrame, stop: DataFrame, out: str, checkpoint: str, trigger=AVAILABLE_NOW, name=None
+    lines: DataFrame, stop: DataFrame, out: str, checkpoint: str, trigger=AVAILABLE_NOW, name=None,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Running count of every kept word, kept in checkpointed state."""
     stop = bounded_local(stop)
     counts = kept_tokens(lines, stop, []).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return _start_upserts(counts, out, checkpoint, trigger, name)
+    return _start_upserts(counts, out, checkpoint, trigger, name, ["word"], _RUNNING, compact_every)
 
 
 def read_running_word_totals(spark: SparkSession, out: str) -> DataFrame:
-    return read_latest(spark, out, ["word"], "word STRING, n BIGINT")
+    return read_latest(spark, out, ["word"], _RUNNING)
 
 
 def start_event_minute_word_counts(
-    lines: DataFrame, stop: DataFrame, out: str, checkpoint: str, trigger=AVAILABLE_NOW, name=None
+    lines: DataFrame, stop: DataFrame, out: str, checkpoint: str, trigger=AVAILABLE_NOW, name=None,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Counts per 1-minute window of event time, updated when late lines arrive.
 
@@ -136,15 +237,18 @@ def start_event_minute_word_counts(
     counts = toks.groupBy(F.window("event_at", "1 minute")["start"].alias("window_start"), "word").agg(
         F.count(F.lit(1)).alias("n")
     )
-    return _start_upserts(counts, out, checkpoint, trigger, name)
+    return _start_upserts(counts, out, checkpoint, trigger, name, ["window_start", "word"], _MINUTES, compact_every)
 
 
 def read_event_minute_word_counts(spark: SparkSession, out: str) -> DataFrame:
-    return read_latest(spark, out, ["window_start", "word"], "window_start TIMESTAMP, word STRING, n BIGINT")
+    return read_latest(spark, out, ["window_start", "word"], _MINUTES)
 
 
 # ---------------------------------------------------------------- per-batch partial sums
 
+_WORDS = "batch_start TIMESTAMP, word STRING, n BIGINT"
+_REMOVED = "batch_start TIMESTAMP, n_removed BIGINT"
+
 
 def start_batch_word_stats(
     lines: DataFrame,
@@ -154,6 +258,7 @@ def start_batch_word_stats(
     trigger=AVAILABLE_NOW,
     name=None,
     seconds: int = BATCH_SECONDS,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Per micro-batch, partial word counts and stop-word removals per 5-second batch.
 
@@ -164,6 +269,7 @@ def start_batch_word_stats(
     list is the static table given at start, so a restart reloads it.
     """
     stop = bounded_local(stop)
+    spark = lines.sparkSession
     stamped = lines.select(batch_start("received_at", seconds).alias("batch_start"), "value")
 
     def process(mb: DataFrame, batch_id: int) -> None:
@@ -176,13 +282,16 @@ def start_batch_word_stats(
             write_batch(removed, os.path.join(out, "removed"), batch_id)
         finally:
             toks.unpersist()
+        if _due(batch_id, compact_every):
+            compact_batches(spark, os.path.join(out, "words"), _WORDS, ["batch_start", "word"], "sum", batch_id)
+            compact_batches(spark, os.path.join(out, "removed"), _REMOVED, ["batch_start"], "sum", batch_id)
 
     return _writer(stamped, checkpoint, trigger, name).foreachBatch(process).start()
 
 
 def read_batch_word_counts(spark: SparkSession, out: str) -> DataFrame:
     """``(batch_start, word, n)``: partial sums combined over micro-batches."""
-    parts = read_batches(spark, os.path.join(out, "words"), "batch_start TIMESTAMP, word STRING, n BIGINT")
+    parts = read_batches(spark, os.path.join(out, "words"), _WORDS)
     return parts.groupBy("batch_start", "word").agg(F.sum("n").cast("bigint").alias("n"))
 
 
@@ -198,7 +307,7 @@ def read_batch_last_words(spark: SparkSession, out: str, k: int = 10) -> DataFra
 
 def read_removed_counts(spark: SparkSession, out: str) -> DataFrame:
     """``(batch_start, n_removed, n_removed_total)`` with the running total."""
-    parts = read_batches(spark, os.path.join(out, "removed"), "batch_start TIMESTAMP, n_removed BIGINT")
+    parts = read_batches(spark, os.path.join(out, "removed"), _REMOVED)
     per_batch = parts.groupBy("batch_start").agg(F.sum("n_removed").cast("bigint").alias("n_removed"))
     return running_total(per_batch, "batch_start", "n_removed", "n_removed_total")
 
@@ -239,6 +348,7 @@ def start_hourly_hashtags(
     name=None,
     k: int = 10,
     allowance_seconds: int = 0,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Hashtag counts per hour of arrival, emitted once an hour is complete.
 
@@ -281,6 +391,11 @@ def start_hourly_hashtags(
         due = {h for h in touched_hours if h + _HOUR <= horizon} | _hours_closing_between(prior, horizon)
         if due:
             emit_hours(spark, out, sorted(due), k, batch_id)
+        if _due(batch_id, compact_every):
+            parts_root, progress_root = os.path.join(out, "partials"), os.path.join(out, "progress")
+            compact_batches(spark, parts_root, _HOUR_PARTIALS, ["hour_start", "hashtag"], "sum", batch_id)
+            compact_batches(spark, progress_root, "latest TIMESTAMP", [], "max", batch_id)
+            compact_batches(spark, os.path.join(out, "hours"), _HOUR_ROWS, ["hour_start"], "latest_group", batch_id)
 
     return _writer(hourly, checkpoint, trigger, name).foreachBatch(process).start()
 
