@@ -178,3 +178,35 @@ def test_compaction_keeps_hourly_hashtags_exact(spark, scratch_dir, odd_duck, st
     jobs.emit_hours(spark, out)
     expected = odd_duck.execute(stream.STREAM_HOURLY_TOP_HASHTAGS_SQL).fetchall()
     assert_same_rows(jobs.read_hourly_hashtags(spark, out).collect(), expected)
+
+
+def test_single_stage_dedup_gives_the_same_rows(spark, scratch_dir, odd_duck):
+    out = _run_twice(spark, scratch_dir, lambda lines, o, c: jobs.start_dedup_lines(lines, o, c, salt_buckets=1))
+    got = jobs.read_line_table(spark, out).collect()
+    assert_same_rows(got, odd_duck.execute(stream.STREAM_DEDUP_LINES_SQL).fetchall())
+
+
+def test_dedup_with_one_hot_line(spark, scratch_dir):
+    # Made-up deliveries: one line id arrives 3000 times across two files, others once.
+    import datetime
+
+    import pyarrow as pa
+
+    t = datetime.datetime(2024, 3, 4, tzinfo=datetime.timezone.utc)
+    folder = os.path.join(scratch_dir, "incoming")
+    os.makedirs(folder)
+    for f in range(2):
+        ids = [7] * 1500 + [1000 + f * 10 + i for i in range(10)]
+        table = pa.table({
+            "line_id": pa.array(ids, pa.int64()),
+            "received_at": pa.array([t] * len(ids), pa.timestamp("us", tz="UTC")),
+            "event_at": pa.array([None] * len(ids), pa.timestamp("us", tz="UTC")),
+            "source": pa.array(["h"] * len(ids)),
+            "file_name": pa.array([f"f{f}"] * len(ids)),
+            "value": pa.array(["#hot"] * len(ids)),
+        })
+        pq.write_table(table, os.path.join(folder, f"lines-{f}.parquet"))
+    out, checkpoint = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    jobs.start_dedup_lines(read_line_stream(spark, folder, max_files_per_trigger=1), out, checkpoint).awaitTermination()
+    ids = sorted(r["line_id"] for r in jobs.read_line_table(spark, out).collect())
+    assert ids == sorted([7] + [1000 + f * 10 + i for f in range(2) for i in range(10)])

@@ -166,14 +166,35 @@ def start_clean_tokens(
 # ---------------------------------------------------------------- stateful
 
 
-def start_dedup_lines(lines: DataFrame, out: str, checkpoint: str, trigger=AVAILABLE_NOW, name=None) -> StreamingQuery:
+def start_dedup_lines(
+    lines: DataFrame,
+    out: str,
+    checkpoint: str,
+    trigger=AVAILABLE_NOW,
+    name=None,
+    salt_buckets: int = 16,
+) -> StreamingQuery:
     """Append the first delivery of every ``line_id``; later copies are dropped.
 
     Seen ids live in the checkpointed state store without expiry, because a
-    copy may arrive arbitrarily late.  Use the RocksDB state store provider so
+    copy may arrive arbitrarily late; use the RocksDB state store provider so
     the state spills to local disk and is checkpointed incrementally.
+
+    A line delivered very many times would send every copy to one task, so
+    deduplication runs in two stateful stages: first on ``(line_id, salt)``,
+    with the salt a seeded uniform draw over ``salt_buckets`` values (stable
+    when a micro-batch is replayed, because its input splits are), which
+    spreads the copies of a hot id over that many tasks; then on ``line_id``,
+    which receives at most ``salt_buckets`` copies of an id per micro-batch.
+    Only redelivered ids take more than one salt value, so the first stage's
+    state stays close to the number of distinct ids.  ``salt_buckets=1``
+    deduplicates in a single stage.
     """
-    firsts = lines.dropDuplicates(["line_id"])
+    if salt_buckets > 1:
+        salted = lines.withColumn("_salt", (F.rand(7) * salt_buckets).cast("int"))
+        firsts = salted.dropDuplicates(["line_id", "_salt"]).dropDuplicates(["line_id"]).drop("_salt")
+    else:
+        firsts = lines.dropDuplicates(["line_id"])
     return _writer(firsts, checkpoint, trigger, name).format("parquet").outputMode("append").start(out)
 
 
