@@ -167,3 +167,10 @@ def test_two_batch_stream_with_restart(spark, scratch_dir):
     assert top == [("cafe", 2), ("#te", 2)]
     assert last == [("y", 1), ("zumo", 1)]
     assert removed == [(2, 2), (1, 3)]
+
+
+def test_stop_list_with_repeated_entries_flags_each_token_once(spark):
+    texts = spark.createDataFrame([(1, "a b a")], "id BIGINT, text STRING")
+    stop = spark.createDataFrame([("A",), ("A",)], "word STRING")
+    (s,) = stop_word_stats(texts, "text", "words", stop).collect()
+    assert (s["n_tokens"], s["n_removed"], s["n_kept"]) == (3, 2, 1)

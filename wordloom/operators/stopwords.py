@@ -67,8 +67,13 @@ def remove_stop_words(tokens: DataFrame, stop: DataFrame, word_col: str = "word"
 def flag_stop_words(
     tokens: DataFrame, stop: DataFrame, word_col: str = "word", flag_col: str = "is_stop"
 ) -> DataFrame:
-    """Add a boolean ``flag_col``: whether the token is a stop word."""
-    stop_side = bounded_broadcast(stop.select(F.col("word").alias(word_col), F.lit(True).alias(flag_col)))
+    """Add a boolean ``flag_col``: whether the token is a stop word.
+
+    The list is made distinct first, so a word listed twice still flags each
+    token once instead of repeating it.
+    """
+    words = stop.select(F.col("word").alias(word_col)).distinct()
+    stop_side = bounded_broadcast(words.withColumn(flag_col, F.lit(True)))
     joined = tokens.join(stop_side, on=word_col, how="left")
     return joined.withColumn(flag_col, F.coalesce(F.col(flag_col), F.lit(False)))
 

@@ -88,7 +88,7 @@ def flagged_tokens(lines: DataFrame, stop: DataFrame, keep: list[str], keep_empt
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
     toks = lines.select(*keep, explode(hashtag_tokens(F.col("value"))).alias("pos", "word"))
-    flag = stop.select("word", F.lit(True).alias("is_stop"))
+    flag = stop.select("word").distinct().withColumn("is_stop", F.lit(True))
     joined = toks.join(flag, "word", "left")
     return joined.select(*keep, F.col("pos").cast("int").alias("pos"), "word", F.coalesce("is_stop", F.lit(False)).alias("is_stop"))
 
