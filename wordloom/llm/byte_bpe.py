@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from wordloom.llm.arrays import ranges
 from wordloom.llm.arrow_text import text_slices
 
 # Distinct pieces that a task remembers before it starts afresh.
@@ -118,8 +119,7 @@ def piece_starts(points: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     columns = np.ascontiguousarray(steps.reshape(rows, length).T)
     # Composed functions of each row's code points so far; a row's total leads to the next row's first state.
     so_far = np.empty((length, rows), np.uint8)
-    identity_free = _first_functions()
-    so_far[0] = identity_free[columns[0]]
+    so_far[0] = _first_functions()[columns[0]]
     for k in range(1, length):
         so_far[k] = composed[so_far[k - 1], columns[k]]
     entry = np.zeros(rows, np.uint8)
@@ -190,12 +190,6 @@ class _Pieces(dict):
         return number
 
 
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The numbers ``start .. start + length - 1`` of each range, one after another."""
-    shift = starts - (np.cumsum(lengths) - lengths)
-    return np.repeat(shift, lengths) + np.arange(int(lengths.sum()))
-
-
 def encode(docs: DataFrame, rank_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Token ids of every whole text, without special tokens.
 
@@ -236,7 +230,7 @@ def _encode_slice(
     numbers = np.fromiter(map(pieces.__getitem__, [data[a:b] for a, b in zip(bounds, bounds[1:])]), np.int64, len(bounds) - 1)
     ends = np.array(pieces.ends)
     lengths = ends[numbers + 1] - ends[numbers]
-    ids = np.array(pieces.ids)[_ranges(ends[numbers], lengths)]
+    ids = np.array(pieces.ids)[ranges(ends[numbers], lengths)]
     last_piece = np.searchsorted(cuts, offsets)
     token_ends = np.concatenate([[0], np.cumsum(lengths)])[last_piece]
     own_start = np.repeat(offsets[:-1], np.diff(last_piece))
@@ -265,7 +259,7 @@ def decode(encoded: DataFrame, rank_file: str, token_ids: str = "token_ids", out
                 part = batch.slice(first, rows)
                 ids = part.column(token_ids).flatten().to_numpy()
                 wide = lengths[ids]
-                data = table[_ranges(starts[ids], wide)]
+                data = table[ranges(starts[ids], wide)]
                 row_ends = np.concatenate([[0], np.cumsum(sizes[first : first + rows])])
                 ends = np.concatenate([[0], np.cumsum(wide)])[row_ends]
                 decoded = pa.LargeBinaryArray.from_buffers(

@@ -11,8 +11,12 @@ from wordloom.llm.byte_bpe import decode, encode
 from wordloom.llm.compression_quality import fit_quality, score_quality
 from wordloom.llm.contextual_identifiers import FORMATS, LEARNED, find_identifiers
 from wordloom.llm.counterfactual_toxicity import fit_toxicity, score_toxicity
+from wordloom.llm.cross_polytope import similar_vectors
+from wordloom.llm.hamming_index import nearest_vectors
 from wordloom.llm.minmax_duplicates import near_duplicates
 from wordloom.llm.source_mixing import mix_sources
+from wordloom.llm.zipped_warc import read_packages, with_revisits, write_packages
+from wordloom.session import work_dir
 
 # Score from which a text counts as good, or as toxic.
 MIN_SCORE = 0.3
@@ -83,3 +87,23 @@ def document_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(known), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings linked by a cosine of at least 0.9, whatever their labels."""
+    return similar_vectors(_table(spark, data_dir, "embeddings"), min_cosine=0.9)
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages written to WARC packages, repeated payloads as revisits, and read back."""
+    pages = _table(spark, data_dir, "pages").select(
+        "page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload")
+    )
+    packages = write_packages(with_revisits(pages), work_dir(spark, "web-archive"))
+    return read_packages(packages).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
