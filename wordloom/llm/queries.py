@@ -14,6 +14,7 @@ from wordloom.llm.counterfactual_toxicity import fit_toxicity, score_toxicity
 from wordloom.llm.cross_polytope import similar_vectors
 from wordloom.llm.hamming_index import nearest_vectors
 from wordloom.llm.minmax_duplicates import near_duplicates
+from wordloom.llm.repeated_passages import remove_repeats
 from wordloom.llm.source_mixing import mix_sources
 from wordloom.llm.zipped_warc import read_packages, with_revisits, write_packages
 from wordloom.session import work_dir
@@ -107,3 +108,9 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     packages = write_packages(with_revisits(pages), work_dir(spark, "web-archive"))
     return read_packages(packages).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the 400-byte strings that occur more than once, as counts and a digest of the rest."""
+    rest = remove_repeats(_table(spark, data_dir, "documents"), min_bytes=400)
+    return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
