@@ -65,7 +65,8 @@ def near_duplicates(
     shared = banded.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
     candidates = banded.join(shared, "band").select(F.col("node").alias("a"), F.col("first").alias("b"))
     clusters = materialize(connected_components(candidates), "candidates")
-    sets = texts.join(clusters.withColumnRenamed("node", "doc_id"), "doc_id").mapInArrow(
+    # A merge join at any size: the candidates grow with the corpus.
+    sets = texts.join(clusters.withColumnRenamed("node", "doc_id").hint("merge"), "doc_id").mapInArrow(
         lambda batches: _shingle_sets(batches, shingle_words), "doc_id long, component long, shingles binary"
     )
     links = (
