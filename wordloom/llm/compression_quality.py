@@ -51,7 +51,7 @@ def fit_quality(
     classes every text scores 0.5.
     """
     sample = labelled_sample(docs, labels, label, sample_rows, sample_chars)
-    texts, marks = sample["text"].tolist(), sample["label"].to_numpy()
+    texts, marks = sample["text"].to_pylist(), sample["label"].to_numpy()
     if len(set(marks[::2].tolist())) < 2 or len(set(marks[1::2].tolist())) < 2:
         return CompressionModel(b"", b"", ())
     good, bad = (_dictionary([t for t, m in zip(texts[::2], marks[::2]) if m == side]) for side in (1, 0))

@@ -64,7 +64,7 @@ def fit_toxicity(
     marks = sample["label"].to_numpy().astype(float)
     if not len(marks):
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -30.0)
-    texts, words = _present_words(pa.array(sample["text"]))
+    texts, words = _present_words(sample["text"].combine_chunks())
     terms, inverse = np.unique(words, return_inverse=True)
     toxic = np.bincount(inverse, marks[texts], len(terms))
     clean = np.bincount(inverse, 1 - marks[texts], len(terms))
@@ -78,7 +78,7 @@ def fit_toxicity(
     chosen = chosen[distance[chosen] > 0]
     column = np.full(len(terms), -1)
     column[chosen] = np.arange(len(chosen))
-    features = np.zeros((len(marks), len(chosen) + 1))
+    features = np.zeros((len(marks), len(chosen) + 1), np.float32)
     known = column[inverse] >= 0
     features[texts[known], column[inverse[known]]] = 1
     features[:, -1] = 1
@@ -97,7 +97,7 @@ def _swap_changes(features: np.ndarray, identity: np.ndarray) -> np.ndarray:
     total = np.zeros((features.shape[1],) * 2)
     if len(identity) < 2:
         return total
-    present = features[:, identity]
+    present = features[:, identity].astype(float)
     pairs = present.T @ (1 - present) / (len(identity) - 1)
     both = pairs + pairs.T
     total[np.ix_(identity, identity)] = np.diag(both.sum(axis=1)) - both
@@ -156,7 +156,7 @@ def _present_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         for k, part in enumerate(np.split(hashes, np.cumsum(counts)[:-1])):
             distinct = np.unique(part)
             words.append(distinct)
-            numbers.append(np.full(len(distinct), first + k))
+            numbers.append(np.full(len(distinct), first + k, np.int32))
         first += rows.num_rows
     return np.concatenate(numbers), np.concatenate(words)
 

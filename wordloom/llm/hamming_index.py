@@ -124,9 +124,10 @@ def _distances(codes: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.bitwise_count(codes ^ others).sum(axis=-1, dtype=np.int64)
 
 
-def _search(rows: pa.Table, wanted: pa.Table, model: CodeModel, k: int) -> pa.Table:
+def _search(rows: pa.Table, wanted: pa.Table, model: CodeModel | None, k: int) -> pa.Table:
     """The best ``k`` of one block for each of its queries."""
-    width = model.projections.shape[0] - 1
+    # Without a model there are queries but no vectors to search.
+    width = model.projections.shape[0] - 1 if model else 0
     vectors = {m.shape[1]: (rows.column("vec_id").to_numpy()[at], m) for at, m in unpacked(rows.column("vector"))}
     queries = {m.shape[1]: (wanted.column("vec_id").to_numpy()[at], m) for at, m in unpacked(wanted.column("vector"))}
     query_ids, ids, scores = [], [], []
