@@ -141,3 +141,13 @@ def test_null_text_stays_null(spark):
         transliterate("text").alias("t"), word_tokens("text").alias("w"), F.lit(1).alias("one")
     ).collect()
     assert r["t"] is None and r["w"] is None
+
+
+def test_every_code_point_loses_its_accents(spark):
+    points = [c for c in range(1, 0x110000) if not 0xD800 <= c < 0xE000]
+    # A letter on each side keeps the characters apart, and a bar marks the end.
+    chunks = [points[i : i + 4096] for i in range(0, len(points), 4096)]
+    rows = [(k, "".join(f"x{chr(c)}|" for c in chunk)) for k, chunk in enumerate(chunks)]
+    got = spark.createDataFrame(rows, "k INT, s STRING").select("k", strip_accents("s").alias("s")).collect()
+    expected = {k: "".join(f"x{py_strip(chr(c))}|" for c in chunk) for k, chunk in enumerate(chunks)}
+    assert {r["k"]: r["s"] for r in got} == expected

@@ -210,3 +210,26 @@ def test_dedup_with_one_hot_line(spark, scratch_dir):
     jobs.start_dedup_lines(read_line_stream(spark, folder, max_files_per_trigger=1), out, checkpoint).awaitTermination()
     ids = sorted(r["line_id"] for r in jobs.read_line_table(spark, out).collect())
     assert ids == sorted([7] + [1000 + f * 10 + i for f in range(2) for i in range(10)])
+
+
+def test_hourly_flush_just_after_a_compaction_keeps_the_open_hour(spark, scratch_dir, stop):
+    # Made-up lines: only the first file has a hashtag, and the job stops after compacting.
+    import datetime
+
+    import pyarrow as pa
+
+    t = datetime.datetime(2024, 3, 4, 10, 5, tzinfo=datetime.timezone.utc)
+    folder = os.path.join(scratch_dir, "incoming")
+    os.makedirs(folder)
+    for f, value in enumerate(["#Only once", "plain", "plain again"]):
+        stamp = pa.array([t + datetime.timedelta(seconds=f)], pa.timestamp("us", tz="UTC"))
+        table = pa.table({
+            "line_id": pa.array([f], pa.int64()), "received_at": stamp, "event_at": stamp,
+            "source": ["h"], "file_name": [f"f{f}"], "value": [value],
+        })
+        pq.write_table(table, os.path.join(folder, f"lines-{f}.parquet"))
+    out, checkpoint = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    lines = read_line_stream(spark, folder, max_files_per_trigger=1)
+    jobs.start_hourly_hashtags(lines, stop, out, checkpoint, compact_every=2).awaitTermination()
+    jobs.emit_hours(spark, out)
+    assert [(r["rank"], r["hashtag"], r["n"]) for r in jobs.read_hourly_hashtags(spark, out).collect()] == [(1, "#only", 1)]

@@ -98,8 +98,6 @@ def accent_strip_tables() -> tuple[str, str, tuple[tuple[str, str], ...]]:
         if 0xD800 <= cp <= 0xDFFF:
             continue
         dec = unicodedata.normalize("NFD", ch)
-        if not any(unicodedata.category(m) == "Mn" for m in dec):
-            continue
         out = unicodedata.normalize("NFC", "".join(m for m in dec if unicodedata.category(m) != "Mn"))
         if out == ch:
             continue

@@ -162,15 +162,10 @@ def train_category(
     vocab = C.vocabulary_frame(spark, terms)
     labels = C.label_frame(spark, C.label_index(train))
     keep = ["incident_id", "descript", "category"]
-    if kind == "naive-bayes":
-        nb = C.fit_naive_bayes(train, vocab, labels, n_terms=len(terms))
-        nb.save(model_path)
-        preds = C.predict_naive_bayes(nb, test, keep)
-    else:
-        fit = C.fit_random_forest if kind == "forest" else C.fit_logistic_regression
-        model = fit(train, vocab, labels)
-        model.save(model_path, spark)
-        preds = model.predict(test, keep)
+    fit = {"naive-bayes": C.fit_naive_bayes, "forest": C.fit_random_forest}.get(kind, C.fit_logistic_regression)
+    model = fit(train, vocab, labels)
+    model.save(model_path, spark)
+    preds = model.predict(test, keep)
     preds.write.mode("overwrite").parquet(os.path.join(output, "predictions"))
     cached.unpersist()
     written = spark.read.parquet(os.path.join(output, "predictions"))
@@ -184,21 +179,11 @@ def train_category(
 def score_category(spark: SparkSession, reports: str, model_path: str, output: str) -> DataFrame:
     """Score new reports with a model saved by :func:`train_category`."""
     new = C.with_tokens(spread(spark.read.parquet(reports)).select("report_id", "descript"), "descript")
-    if _is_naive_bayes(spark, model_path):
-        preds = C.predict_naive_bayes(C.NaiveBayesModel.load(spark, model_path), new, ["report_id"])
-    else:
-        preds = C.FittedClassifier.load(spark, model_path).predict(new, ["report_id"])
+    preds = C.FittedClassifier.load(spark, model_path).predict(new, ["report_id"])
     preds.write.mode("overwrite").parquet(output)
     return spark.read.parquet(output)
 
 
-def _is_naive_bayes(spark: SparkSession, model_path: str) -> bool:
-    import json
-
-    meta = json.loads(spark.read.text(os.path.join(model_path, "meta")).first()[0])
-    return "log_prior" in meta
-
-
 def run_query(spark: SparkSession, name: str, input_dir: str, output: str) -> DataFrame:
     """Run a named query over the tables in ``input_dir`` and write its result."""
     from wordloom.plans import QUERIES

@@ -5,23 +5,21 @@ held-out or new rows.  The vocabulary and the label index are small by
 construction (at most ``size`` terms and one entry per class), so they are the
 only fitted objects that reach the driver.
 
-Multinomial naive Bayes is computed directly with DataFrame aggregations: its
-statistics are per-class and per-(class, term) counts, and scoring a document is
-a join of its tokens with a per-term weight table followed by two partial
-aggregations.  Random forests and logistic regression use Spark ML on sparse
-count vectors.
+Random forests, logistic regression and multinomial naive Bayes are Spark ML
+models on sparse count vectors, so scoring a row needs no shuffle.
 """
 
 from __future__ import annotations
 
 import json
-import math
 import os
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (
     LogisticRegression,
     LogisticRegressionModel,
+    NaiveBayes,
+    NaiveBayesModel,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
@@ -32,14 +30,12 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.text import descript_tokens
 from wordloom.operators.joins import bounded_broadcast, broadcast_if_within
-from wordloom.session import local_frame, materialize
+from wordloom.operators.ranking import global_rank
+from wordloom.session import local_frame
 
 # The classifier's one stop word: removed from description tokens regardless of case.
 CLASSIFIER_STOP_WORDS = ("from",)
 
-# Largest class count whose per-class constants are kept on the driver.
-MAX_CLASSES = 100_000
-
 
 def tokens_kept(tokens: Column, stop_words=CLASSIFIER_STOP_WORDS) -> Column:
     """``tokens`` without any occurrence of the stop words, compared without case."""
@@ -60,21 +56,21 @@ def fit_vocabulary(
     tokens_col: str = "tokens_kept",
     min_df: int = 10,
     size: int = 20_000,
-    doc_key: str | None = None,
 ) -> DataFrame:
     """``(term, n, n_docs, idx)``: terms in at least ``min_df`` documents.
 
-    Every row of ``docs`` is a document (``doc_key`` names a unique key if it
-    has one; otherwise a row id is generated).  Of the qualifying terms the
-    ``size`` most frequent by total count are kept, ties by term ascending, and
-    numbered from 0 in that order.  Counting per ``(document, term)`` first keeps
-    a document's repeats of a term from counting as several documents.
+    Every row of ``docs`` is a document.  Of the qualifying terms the ``size``
+    most frequent by total count are kept, ties by term ascending, and numbered
+    from 0 in that order.  With a document's tokens sorted, a term is new to it
+    where it differs from the one before, so both counts come from a single
+    aggregation by term.
     """
-    key = doc_key or "_doc"
-    src = docs if doc_key else docs.withColumn(key, F.monotonically_increasing_id())
-    per_doc = src.select(key, F.explode(F.col(tokens_col)).alias("term")).groupBy(key, "term").count()
-    stats = per_doc.groupBy("term").agg(
-        F.sum("count").cast("bigint").alias("n"), F.count(F.lit(1)).alias("n_docs")
+    in_order = docs.select(F.array_sort(tokens_col).alias("_sorted"))
+    before = F.concat(F.array(F.lit(None).cast("string")), "_sorted")
+    pairs = in_order.select(F.explode(F.arrays_zip(F.col("_sorted").alias("term"), before.alias("before"))).alias("_t"))
+    known = pairs.where(F.col("_t.term").isNotNull())
+    stats = known.groupBy(F.col("_t.term").alias("term")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(~F.col("_t.term").eqNullSafe(F.col("_t.before"))).alias("n_docs")
     )
     order = [F.col("n").desc(), F.col("term").asc()]
     kept = stats.where(F.col("n_docs") >= F.lit(min_df)).orderBy(*order).limit(size)
@@ -93,14 +89,9 @@ def vocabulary_frame(spark: SparkSession, terms: list[str]) -> DataFrame:
 
 
 def label_frame(spark: SparkSession, labels: DataFrame) -> DataFrame:
-    """``(category, n, label)`` collected (bounded by ``MAX_CLASSES``) and rebuilt."""
-    rows = labels.orderBy("label").limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes")
-    return local_frame(
-        spark,
-        [(r["category"], r["n"], r["label"]) for r in rows], "category STRING, n BIGINT, label DOUBLE"
-    )
+    """``(category, n, label)`` collected, a row per class, and rebuilt."""
+    rows = [(r["category"], r["n"], r["label"]) for r in labels.orderBy("label").collect()]
+    return local_frame(spark, rows, "category STRING, n BIGINT, label DOUBLE")
 
 
 def term_counts(docs: DataFrame, key: str, vocab: DataFrame, tokens_col: str = "tokens_kept") -> DataFrame:
@@ -121,157 +112,13 @@ def count_vectorizer(terms: list[str], tokens_col: str = "tokens_kept", out_col:
 def label_index(df: DataFrame, category_col: str = "category") -> DataFrame:
     """``(category, n, label)``: 0.0 for the most frequent class, ties by name."""
     counts = df.groupBy(category_col).agg(F.count(F.lit(1)).alias("n"))
-    order = [F.col("n").desc(), F.col(category_col).asc()]
-    labelled = counts.withColumn("label", (F.row_number().over(Window.orderBy(*order)) - 1).cast("double"))
-    return labelled.select(F.col(category_col).alias("category"), "n", "label")
+    ranked = global_rank(counts, [F.col("n").desc(), F.col(category_col).asc()])
+    return ranked.select(F.col(category_col).alias("category"), "n", (F.col("rank") - 1).cast("double").alias("label"))
 
 
 def label_names(labels: DataFrame) -> list[str]:
-    """Class names in label order, checked against ``MAX_CLASSES``."""
-    rows = labels.orderBy("label").select("category").limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes")
-    return [r["category"] for r in rows]
-
-
-def name_of(labels: list[str], prediction: Column) -> Column:
-    """Class name of a 0-based label column."""
-    return F.element_at(F.array(*[F.lit(x) for x in labels]), prediction.cast("int") + 1)
-
-
-# ---------------------------------------------------------------- naive Bayes
-
-
-@dataclass
-class NaiveBayesModel:
-    """Multinomial naive Bayes with add-one smoothing.
-
-    ``labels`` are class names by label; ``log_prior[c] = ln(d_c + 1)`` and
-    ``log_denominator[c] = ln(n_c + V)``; ``weights`` holds, per vocabulary term,
-    the dense array ``ln(n_cw + 1)`` over classes.  A document's score for class
-    c is ``log_prior[c] + Σ_w tf_w · (ln(n_cw + 1) − ln(n_c + V))``.
-    """
-
-    labels: list[str]
-    log_prior: list[float]
-    log_denominator: list[float]
-    weights: DataFrame
-    n_terms: int
-
-    def save(self, path: str) -> None:
-        self.weights.write.mode("overwrite").parquet(os.path.join(path, "weights"))
-        meta = {
-            "labels": self.labels,
-            "log_prior": self.log_prior,
-            "log_denominator": self.log_denominator,
-            "n_terms": self.n_terms,
-        }
-        spark = self.weights.sparkSession
-        local_frame(spark, [(json.dumps(meta),)], "meta STRING").write.mode("overwrite").text(
-            os.path.join(path, "meta")
-        )
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "NaiveBayesModel":
-        meta = json.loads(spark.read.text(os.path.join(path, "meta")).first()[0])
-        weights = spark.read.parquet(os.path.join(path, "weights"))
-        return cls(meta["labels"], meta["log_prior"], meta["log_denominator"], weights, meta["n_terms"])
-
-
-def fit_naive_bayes(
-    train: DataFrame,
-    vocab: DataFrame,
-    labels: DataFrame,
-    tokens_col: str = "tokens_kept",
-    category_col: str = "category",
-    n_terms: int | None = None,
-) -> NaiveBayesModel:
-    """Fit class statistics on ``train`` (every row a document).
-
-    ``labels`` must be the label index of the same training rows, so its counts
-    are the class document counts.  ``n_terms`` is the vocabulary size when the
-    caller knows it (a vocabulary rebuilt from a collected list).  The sparse
-    ``(term, label, n_cw)`` table is written once to the shared folder: the
-    per-class totals and the weight arrays both read it.
-    """
-    label_rows = labels.orderBy("label").limit(MAX_CLASSES + 1).collect()
-    if len(label_rows) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes")
-    names = [r["category"] for r in label_rows]
-    n_classes = len(names)
-    if n_classes == 0:
-        raise ValueError("no training rows: naive Bayes needs at least one labelled row")
-    v = n_terms if n_terms is not None else vocab.count()
-    lab = broadcast_if_within(labels.select(F.col("category").alias(category_col), "label"), n_classes)
-    toks = train.join(lab, category_col).select("label", F.explode(F.col(tokens_col)).alias("term"))
-    known = toks.join(broadcast_if_within(vocab.select("term"), v), "term")
-    n_cw = materialize(known.groupBy("term", "label").agg(F.count(F.lit(1)).alias("n_cw")), "class-term-counts")
-
-    n_c = {r["label"]: r["n_c"] for r in n_cw.groupBy("label").agg(F.sum("n_cw").alias("n_c")).collect()}
-    log_prior = [math.log(r["n"] + 1) for r in label_rows]
-    log_denominator = [math.log(n_c.get(float(c), 0) + v) if v else 0.0 for c in range(n_classes)]
-
-    entries = n_cw.groupBy("term").agg(
-        F.map_from_entries(
-            F.collect_list(F.struct(F.col("label").cast("int"), F.log(F.col("n_cw") + 1)))
-        ).alias("m")
-    )
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(n_classes - 1)),
-        lambda i: F.coalesce(F.element_at(F.col("m"), i), F.lit(0.0)),
-    )
-    weights = entries.select("term", dense.alias("w"))
-    return NaiveBayesModel(names, log_prior, log_denominator, weights, v)
-
-
-def predict_naive_bayes(
-    model: NaiveBayesModel,
-    docs: DataFrame,
-    keep: list[str],
-    tokens_col: str = "tokens_kept",
-    prediction_col: str = "predicted_category",
-) -> DataFrame:
-    """Score every row of ``docs``: ``keep`` columns, prediction, probability.
-
-    Each row is tagged with a row id, its tokens are exploded and joined with
-    the per-term weight arrays (broadcast after a size check), the arrays are
-    exploded by class and summed per (row, class), and the class scores of a
-    row are combined into the winning class (ties to the lower label) and its
-    softmax probability.  Rows without known terms fall back to the prior.
-    """
-    prior = F.array(*[F.lit(x) for x in model.log_prior])
-    denom = F.array(*[F.lit(x) for x in model.log_denominator])
-    rows = docs.select(*keep, tokens_col).withColumn("_row", F.monotonically_increasing_id())
-    toks = rows.select("_row", *keep, F.explode_outer(F.col(tokens_col)).alias("term"))
-    weighted = toks.join(broadcast_if_within(model.weights, model.n_terms), "term", "left")
-    per_class = weighted.select("_row", *keep, F.posexplode_outer("w").alias("c", "wc"))
-    sums = per_class.groupBy("_row", *keep, "c").agg(
-        F.sum("wc").alias("partial"), F.count("wc").alias("known")
-    )
-    score = (
-        F.element_at(prior, F.col("c") + 1)
-        - F.col("known") * F.element_at(denom, F.col("c") + 1)
-        + F.col("partial")
-    )
-    scored = sums.select(
-        "_row", *keep, F.when(F.col("c").isNotNull(), F.struct(score.alias("s"), F.col("c"))).alias("sc")
-    )
-    per_row = scored.groupBy("_row", *keep).agg(F.collect_list("sc").alias("scores"))
-    prior_scores = F.transform(
-        F.sequence(F.lit(0), F.lit(len(model.labels) - 1)),
-        lambda i: F.struct(F.element_at(prior, i + 1).alias("s"), i.alias("c")),
-    )
-    with_scores = per_row.select(
-        *keep, F.when(F.size("scores") > 0, F.col("scores")).otherwise(prior_scores).alias("_scores")
-    )
-    with_best = with_scores.withColumn("_best", F.array_max(F.transform("_scores", lambda x: x["s"])))
-    winner = F.array_min(F.transform(F.filter("_scores", lambda x: x["s"] == F.col("_best")), lambda x: x["c"]))
-    total = F.aggregate("_scores", F.lit(0.0), lambda acc, x: acc + F.exp(x["s"] - F.col("_best")))
-    return with_best.select(
-        *keep,
-        name_of(model.labels, winner).alias(prediction_col),
-        (F.lit(1.0) / total).alias("probability"),
-    )
+    """Class names in label order."""
+    return [r["category"] for r in labels.orderBy("label").select("category").collect()]
 
 
 # ---------------------------------------------------------------- Spark ML models
@@ -279,26 +126,36 @@ def predict_naive_bayes(
 
 @dataclass
 class FittedClassifier:
-    """Vocabulary, class names and a Spark ML model, applied together."""
+    """Vocabulary, class names and a Spark ML model, applied together.
+
+    ``model`` is None when there were no training rows; it then predicts nothing.
+    """
 
     terms: list[str]
     labels: list[str]
-    model: RandomForestClassificationModel | LogisticRegressionModel
+    model: RandomForestClassificationModel | LogisticRegressionModel | NaiveBayesModel | None
     tokens_col: str = "tokens_kept"
 
     def features(self, df: DataFrame) -> DataFrame:
         return count_vectorizer(self.terms, self.tokens_col).transform(df)
 
     def predict(self, df: DataFrame, keep: list[str], prediction_col: str = "predicted_category") -> DataFrame:
-        scored = self.model.transform(self.features(df))
-        return scored.select(
-            *keep,
-            name_of(self.labels, F.col("prediction")).alias(prediction_col),
-            F.array_max(vector_to_array("probability")).alias("probability"),
+        """``keep`` columns with the predicted class and its probability, no rows without a model."""
+        if self.model is None:
+            nothing = F.lit(None).cast("string").alias(prediction_col), F.lit(None).cast("double").alias("probability")
+            return df.select(*keep, *nothing).where(F.lit(False))
+        names = local_frame(
+            df.sparkSession, [(float(i), name) for i, name in enumerate(self.labels)], f"_label DOUBLE, `{prediction_col}` STRING"
+        )
+        scored = self.model.transform(self.features(df)).select(
+            *keep, "prediction", F.array_max(vector_to_array("probability")).alias("probability")
         )
+        named = scored.join(broadcast_if_within(names, len(self.labels)), F.col("prediction") == F.col("_label"))
+        return named.select(*keep, prediction_col, "probability")
 
     def save(self, path: str, spark: SparkSession) -> None:
-        self.model.write().overwrite().save(os.path.join(path, "model"))
+        if self.model is not None:
+            self.model.write().overwrite().save(os.path.join(path, "model"))
         meta = {"terms": self.terms, "labels": self.labels, "kind": type(self.model).__name__}
         local_frame(spark, [(json.dumps(meta),)], "meta STRING").write.mode("overwrite").text(
             os.path.join(path, "meta")
@@ -310,17 +167,30 @@ class FittedClassifier:
         kind = {
             "RandomForestClassificationModel": RandomForestClassificationModel,
             "LogisticRegressionModel": LogisticRegressionModel,
-        }[meta["kind"]]
-        return cls(meta["terms"], meta["labels"], kind.load(os.path.join(path, "model")))
+            "NaiveBayesModel": NaiveBayesModel,
+        }.get(meta["kind"])
+        return cls(meta["terms"], meta["labels"], kind and kind.load(os.path.join(path, "model")))
 
 
-def _training_frame(
-    train: DataFrame, terms: list[str], labels: DataFrame, n_labels: int, tokens_col: str
-) -> DataFrame:
-    if n_labels == 0:
-        raise ValueError("no training rows: the classifier needs at least one labelled row")
-    lab = broadcast_if_within(labels.select("category", "label"), n_labels)
-    return count_vectorizer(terms, tokens_col).transform(train.join(lab, "category")).select("features", "label")
+def _fit(estimator, train: DataFrame, vocab: DataFrame, labels: DataFrame, tokens_col: str) -> FittedClassifier:
+    """Fit a Spark ML estimator on term counts.
+
+    Without any term in enough documents the vocabulary is the empty string,
+    which no document holds, so a model learns the classes' frequencies alone.
+    """
+    terms, names = vocabulary_terms(vocab) or [""], label_names(labels)
+    if not names:
+        return FittedClassifier(terms, names, None, tokens_col)
+    known = broadcast_if_within(labels.select("category", "label"), len(names))
+    data = count_vectorizer(terms, tokens_col).transform(train.join(known, "category")).select("features", "label")
+    return FittedClassifier(terms, names, estimator.fit(data), tokens_col)
+
+
+def fit_naive_bayes(
+    train: DataFrame, vocab: DataFrame, labels: DataFrame, tokens_col: str = "tokens_kept"
+) -> FittedClassifier:
+    """Multinomial naive Bayes with add-one smoothing of terms and classes."""
+    return _fit(NaiveBayes(smoothing=1.0, modelType="multinomial"), train, vocab, labels, tokens_col)
 
 
 def fit_random_forest(
@@ -334,12 +204,10 @@ def fit_random_forest(
     seed: int = 654,
 ) -> FittedClassifier:
     """Random forest (Gini impurity) on term-count vectors."""
-    terms, names = vocabulary_terms(vocab), label_names(labels)
     rf = RandomForestClassifier(
         numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins, impurity="gini", seed=seed
     )
-    data = _training_frame(train, terms, labels, len(names), tokens_col)
-    return FittedClassifier(terms, names, rf.fit(data), tokens_col)
+    return _fit(rf, train, vocab, labels, tokens_col)
 
 
 def fit_logistic_regression(
@@ -350,10 +218,8 @@ def fit_logistic_regression(
     max_iter: int = 30,
 ) -> FittedClassifier:
     """Unregularised multinomial logistic regression with intercept."""
-    terms, names = vocabulary_terms(vocab), label_names(labels)
     lr = LogisticRegression(maxIter=max_iter, regParam=0.0, family="multinomial", fitIntercept=True)
-    data = _training_frame(train, terms, labels, len(names), tokens_col)
-    return FittedClassifier(terms, names, lr.fit(data), tokens_col)
+    return _fit(lr, train, vocab, labels, tokens_col)
 
 
 # ---------------------------------------------------------------- evaluation

@@ -72,7 +72,12 @@ def approx_distinct_counts(df: DataFrame, cols: Sequence[str] | None = None, rsd
     cols = list(cols or df.columns)
     hashed = [F.when(F.col(c).isNull(), F.lit(None)).otherwise(F.xxhash64(F.col(c))) for c in cols]
     stacked = df.select(_stack([(c, [h]) for c, h in zip(cols, hashed)], ["column_name", "h"]))
-    return stacked.groupBy("column_name").agg(F.approx_count_distinct("h", rsd).alias("n_distinct_estimate"))
+    counted = stacked.groupBy("column_name").agg(F.approx_count_distinct("h", rsd).alias("n"))
+    # Start from the names, so that a table without rows has a row per column too.
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name STRING")
+    return names.join(counted, "column_name", "left").select(
+        "column_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_distinct_estimate")
+    )
 
 
 def schema_report(df: DataFrame) -> list[tuple[int, str, str]]:

@@ -55,13 +55,16 @@ def estimate_share_by_block(
 ) -> DataFrame:
     """``(block, n, hits, estimate)`` per non-empty block plus a pooled row.
 
-    The block is ``pmod(key, blocks)``.  ``rollup`` produces the per-block rows
-    and the pooled row (block null) in one aggregation; the pooled estimate is
-    the n-weighted mean of the block estimates.
+    The block is ``pmod(key, blocks)``.  The pooled row (block null) adds up the
+    per-block rows, whose aggregation Spark runs once for both, and is there for
+    an empty table too; its estimate is the n-weighted mean of the block estimates.
     """
     hit = F.coalesce(predicate, F.lit(False))
     blocked = df.select(F.pmod(F.col(key), F.lit(blocks)).cast("int").alias("block"), hit.alias("_hit"))
-    agg = blocked.rollup("block").agg(F.count(F.lit(1)).alias("n"), F.count_if("_hit").alias("hits"))
+    each = blocked.groupBy("block").agg(F.count(F.lit(1)).alias("n"), F.count_if("_hit").alias("hits"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+    pooled = each.agg(total("n"), total("hits")).select(F.lit(None).cast("int").alias("block"), "n", "hits")
+    agg = each.unionByName(pooled)
     return agg.withColumn("estimate", _scaled_share(scale))
 
 

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.operators.joins import bounded_broadcast
+from wordloom.operators.joins import broadcast_if_within
 
 
 def approx_distinct(df: DataFrame, col: str, rsd: float = 0.01) -> DataFrame:
@@ -67,5 +67,5 @@ def count_min_estimates(
     width, depth = cms_shape(eps, confidence)
     grid = count_min_sketch(keys, key, width, depth)
     distinct = keys.select(key).distinct()
-    probes = _cells(distinct, key, width, depth).join(bounded_broadcast(grid), ["row", "col"])
+    probes = _cells(distinct, key, width, depth).join(broadcast_if_within(grid, width * depth), ["row", "col"])
     return probes.groupBy(key).agg(F.min("count").cast("bigint").alias("n_estimate"))

@@ -9,7 +9,7 @@ _MODULES = {
     corpus: [
         "top_10_words", "last_10_words", "corpus_word_frequency", "document_term_counts",
         "word_document_frequency", "word_counts_by_lang", "top_10_words_per_lang", "corpus_snapshot",
-        "snapshot_word_frequency", "transliterated_text", "document_tokens_words", "document_token_counts",
+        "snapshot_word_frequency", "transliterated_text", "document_tokens_words", "document_tokens_hashtags", "document_token_counts",
         "document_word_positions", "corpus_stop_word_stats", "document_stop_word_stats",
         "normalized_stop_lists", "sampled_top_words", "approx_distinct_words",
         "approx_document_length_quantiles", "approx_word_counts",
@@ -26,7 +26,7 @@ _MODULES = {
         "crime_naive_bayes", "crime_logistic_regression", "crime_category_classifier",
         "score_unscored_reports", "score_unscored_naive_bayes", "misclassified_reports",
         "confusion_counts", "per_category_f1", "classifier_weighted_f1", "text_file_language_classifier",
-        "category_top_terms",
+        "category_top_terms", "classifier_selection",
     ],
     stream: [
         "top_hashtags", "accent_stripped_text", "stream_top_words", "stream_last_words",

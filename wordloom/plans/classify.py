@@ -19,6 +19,7 @@ from wordloom.operators import classify as C
 from wordloom.operators.ranking import by_count, top_k_per_group
 from wordloom.plans.crime import crime_reports
 from wordloom.plans.duckdb_text import descript_tokens_sql, uniform_sql
+from wordloom.session import local_frame, work_dir
 from wordloom.sources.tables import read_table
 
 SEED = 654
@@ -49,7 +50,6 @@ class Features:
     test: DataFrame
     vocab: DataFrame
     labels: DataFrame
-    n_terms: int
     cached: DataFrame | None = None
 
     def release(self) -> None:
@@ -58,9 +58,7 @@ class Features:
             self.cached = None
 
 
-def fit_features(
-    spark: SparkSession, rows: DataFrame, key: str, category_col: str = "category", doc_key: str | None = None
-) -> Features:
+def fit_features(spark: SparkSession, rows: DataFrame, key: str, category_col: str = "category") -> Features:
     """Split ``rows`` on ``key`` and fit vocabulary and labels on the training side.
 
     The tokenised rows are cached once: fitting reads them several times (the
@@ -68,10 +66,10 @@ def fit_features(
     """
     cached = rows.persist()
     train, test = _split(cached, key)
-    terms = C.vocabulary_terms(C.fit_vocabulary(train, min_df=MIN_DF, size=VOCAB_SIZE, doc_key=doc_key))
+    terms = C.vocabulary_terms(C.fit_vocabulary(train, min_df=MIN_DF, size=VOCAB_SIZE))
     vocab = C.vocabulary_frame(spark, terms)
     labels = C.label_frame(spark, C.label_index(train, category_col))
-    return Features(train, test, vocab, labels, len(terms), cached)
+    return Features(train, test, vocab, labels, cached)
 
 
 def crime_features(spark: SparkSession, data_dir: str) -> Features:
@@ -111,9 +109,9 @@ def category_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- models
 
 
-def _naive_bayes(spark: SparkSession, data_dir: str) -> tuple[Features, C.NaiveBayesModel]:
+def _naive_bayes(spark: SparkSession, data_dir: str) -> tuple[Features, C.FittedClassifier]:
     f = crime_features(spark, data_dir)
-    model = C.fit_naive_bayes(f.train, f.vocab, f.labels, n_terms=f.n_terms)
+    model = C.fit_naive_bayes(f.train, f.vocab, f.labels)
     f.release()
     return f, model
 
@@ -121,7 +119,7 @@ def _naive_bayes(spark: SparkSession, data_dir: str) -> tuple[Features, C.NaiveB
 def crime_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out reports with the naive Bayes prediction and its probability."""
     f, model = _naive_bayes(spark, data_dir)
-    return C.predict_naive_bayes(model, f.test, ["incident_id", "category"])
+    return model.predict(f.test, ["incident_id", "category"])
 
 
 def crime_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,13 +154,13 @@ def score_unscored_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """New reports scored by the naive Bayes model fitted on the labelled ones."""
     _, model = _naive_bayes(spark, data_dir)
     new = C.with_tokens(read_table(spark, data_dir, "crime_reports_unscored", spread_out=True).select("report_id", "descript"), "descript")
-    return C.predict_naive_bayes(model, new, ["report_id"])
+    return model.predict(new, ["report_id"])
 
 
 def misclassified_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out reports whose naive Bayes prediction differs from the record."""
     f, model = _naive_bayes(spark, data_dir)
-    preds = C.predict_naive_bayes(model, f.test, ["incident_id", "descript", "category"])
+    preds = model.predict(f.test, ["incident_id", "descript", "category"])
     wrong = preds.where(~F.col("predicted_category").eqNullSafe(F.col("category")))
     return wrong.select("incident_id", "descript", "category", "predicted_category")
 
@@ -183,14 +181,37 @@ def text_file_language_classifier(spark: SparkSession, data_dir: str) -> DataFra
     """Held-out corpus files with the naive Bayes language prediction."""
     files = read_table(spark, data_dir, "text_files", spread_out=True).select("file_id", "lang", "body")
     docs = C.with_tokens(files.where(F.col("lang").isNotNull()).distinct(), "body")
-    f = fit_features(spark, docs, "file_id", category_col="lang", doc_key="file_id")
-    model = C.fit_naive_bayes(f.train.withColumnRenamed("lang", "category"), f.vocab, f.labels, n_terms=f.n_terms)
+    f = fit_features(spark, docs, "file_id", category_col="lang")
+    model = C.fit_naive_bayes(f.train.withColumnRenamed("lang", "category"), f.vocab, f.labels)
     f.release()
     test = f.test.withColumnRenamed("lang", "category")
-    preds = C.predict_naive_bayes(model, test, ["file_id", "category"], prediction_col="predicted_lang")
+    preds = model.predict(test, ["file_id", "category"], prediction_col="predicted_lang")
     return preds.select("file_id", F.col("category").alias("lang"), "predicted_lang")
 
 
+def classifier_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out quality of the three classifiers, the best one marked.
+
+    The selected model and its features are saved under the session's shared
+    folder, where ``FittedClassifier.load`` finds them for scoring new reports.
+    """
+    f = crime_features(spark, data_dir)
+    models = {
+        "logistic_regression": C.fit_logistic_regression(f.train, f.vocab, f.labels),
+        "naive_bayes": C.fit_naive_bayes(f.train, f.vocab, f.labels),
+        "random_forest": C.fit_random_forest(f.train, f.vocab, f.labels, seed=SEED),
+    }
+    f.release()
+    measured = [
+        (name, *C.weighted_f1(C.confusion(model.predict(f.test, ["category"]))).first()) for name, model in models.items()
+    ]
+    best = max(measured, key=lambda m: -1.0 if m[2] is None else m[2])[0] if any(m[1] for m in measured) else None
+    if best:
+        models[best].save(work_dir(spark, "selected-classifier"), spark)
+    rows = [(*m, m[0] == best) for m in measured]
+    return local_frame(spark, rows, "model STRING, n_test BIGINT, weighted_f1 DOUBLE, accuracy DOUBLE, selected BOOLEAN")
+
+
 # ---------------------------------------------------------------- expected-result SQL
 
 

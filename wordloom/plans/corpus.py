@@ -23,7 +23,7 @@ from wordloom.operators.stopwords import (
 from wordloom.operators.sampling import hash_sample
 from wordloom.operators.sketches import approx_distinct, approx_quantiles, count_min_estimates
 from wordloom.operators.snapshot import latest_per_key
-from wordloom.functions.text import transliterate, word_tokens
+from wordloom.functions.text import hashtag_tokens, transliterate, word_tokens
 from wordloom.plans.duckdb_text import hashtag_tokens_sql, stop_list_sql, translit_sql, uniform_sql, word_tokens_sql
 from wordloom.sources.tables import read_table
 
@@ -144,6 +144,12 @@ def document_tokens_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.select("file_id", word_tokens(F.col("body")).alias("tokens"))
 
 
+def document_tokens_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file's tokens under the ``hashtags`` profile, in text order."""
+    files = distinct_files(text_files(spark, data_dir, spread_out=False), "body")
+    return files.select("file_id", hashtag_tokens(F.col("body")).alias("tokens"))
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's number of word tokens (null body gives null).
 

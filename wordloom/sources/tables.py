@@ -146,8 +146,9 @@ def from_texts(spark: SparkSession, texts: Iterable[str | None], start_id: int =
     return local_frame(spark, rows, "doc_id BIGINT, text STRING")
 
 
-# Null marker of CSV exports: an empty quoted field stays an empty string.
-CSV_NULL = "\\N"
+# What the reader takes an empty unquoted field for.  Unicode reserves these two
+# code points as noncharacters, so no text is mistaken for null.
+CSV_NULL = "\uffff\ufffe"
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
@@ -156,6 +157,7 @@ def read_csv(
     path: str,
     schema: T.StructType | None = None,
     corrupt_column: str = "_corrupt_record",
+    multi_line: bool = True,
     **options: str,
 ) -> DataFrame:
     """Read a CSV export with a header row.
@@ -163,12 +165,14 @@ def read_csv(
     With a ``schema``, fields are parsed permissively: a row that does not fit
     keeps its raw text in ``corrupt_column`` (and nulls elsewhere) instead of
     failing the job, so callers can quarantine it.  Without one, types are
-    inferred.  Quoted fields may span lines and keep their white space; nulls
-    are written as ``\\N`` so that empty strings survive.
+    inferred.  Quoted fields keep their white space.  An empty field is null and
+    a quoted empty one an empty string, so no text stands for null.  Quoted
+    fields may span lines; exports without such fields can turn ``multi_line``
+    off, and several tasks then share a large file.
     """
     reader = (
         spark.read.option("header", "true")
-        .option("multiLine", "true")
+        .option("multiLine", str(multi_line).lower())
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
@@ -195,7 +199,6 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .option("nullValue", CSV_NULL)
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .csv(path)
     )

@@ -22,7 +22,7 @@ from pyspark.errors import AnalysisException
 from wordloom.operators.joins import bounded_broadcast, bounded_local
 from wordloom.operators.ranking import by_count, top_k_per_group
 from wordloom.session import local_frame
-from wordloom.sources.tables import spread
+from wordloom.sources.tables import STREAM_LINE_SCHEMA, spread
 from wordloom.streaming.lines import batch_start, flagged_tokens, kept_tokens
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -151,7 +151,7 @@ def start_line_ingest(lines: DataFrame, out: str, checkpoint: str, trigger=AVAIL
 
 def read_line_table(spark: SparkSession, out: str) -> DataFrame:
     cols = ["line_id", "received_at", "event_at", "source", "file_name", "value"]
-    return spark.read.parquet(out).select(*cols)
+    return spark.read.schema(STREAM_LINE_SCHEMA).parquet(out).select(*cols)
 
 
 def start_clean_tokens(
@@ -451,11 +451,14 @@ def emit_hours(
     """
     parts = read_batches(spark, os.path.join(out, "partials"), _HOUR_PARTIALS)
     if batch_id is None:
-        batch_id = parts.agg(F.max("batch_id")).first()[0]
+        # Every micro-batch leaves a progress row, also one without hashtags, and
+        # the last one's folder is never folded into a compaction.
+        progress = read_batches(spark, os.path.join(out, "progress"), "latest TIMESTAMP")
+        batch_id = progress.agg(F.max("batch_id")).first()[0]
         if batch_id is None:
             return
     if hours is not None:
-        parts = parts.where(F.unix_micros("hour_start").isin(list(hours)))
+        parts = parts.where(F.col("hour_start").isin([F.timestamp_micros(F.lit(h)) for h in hours]))
     counts = parts.groupBy("hour_start", "hashtag").agg(F.sum("n").cast("bigint").alias("n"))
     best = top_k_per_group(counts, k, ["hour_start"], by_count("n", "hashtag"))
     write_batch(best.select("hour_start", F.col("rank").cast("int"), "hashtag", "n"), os.path.join(out, "hours"), batch_id)
