@@ -1,14 +1,15 @@
 """WARC records in ZIP packages, written and read by many tasks.
 
-A package is a ZIP file with stored, uncompressed members: ``archive/data.warc``
-with the records and ``indexes/index.tsv`` with the position of each.  As stored
-members are plain ranges of the file, a reader takes the directory at its end,
-with its ZIP64 parts, looks up the index, and then reads records by range
-without extracting anything.
+A package is a ZIP file with two stored members: ``archive/data.warc.gz`` with
+the records, each compressed on its own, and ``indexes/index.tsv`` with the
+position of each.  As stored members are plain ranges of the file, a reader takes
+the directory at its end, with its ZIP64 parts, looks up the index, and then
+reads records by range without extracting a member.
 """
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import posixpath
 import re
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from wordloom.session import materialize
 
-RECORDS = "archive/data.warc"
+RECORDS = "archive/data.warc.gz"
 INDEX = "indexes/index.tsv"
 # Bytes of records that one range read fetches, unless a single record is longer.
 RANGE_BYTES = 4_000_000
@@ -58,7 +59,7 @@ def write_packages(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
             with package.open(_stored(RECORDS), "w", force_zip64=True) as member:
                 for batch in (b for part in ((first,), batches) for b in part):
                     for page in batch.to_pylist():
-                        record = _record(page, date)
+                        record = gzip.compress(_record(page, date), compresslevel=6, mtime=0)
                         member.write(record)
                         index.append(f"{at}\t{len(record)}\n")
                         at += len(record)
@@ -194,7 +195,7 @@ def _read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 data = file.read(sum(run["lengths"]))
             rows, at = [], 0
             for length in run["lengths"]:
-                rows.append(_parsed(data[at : at + length]))
+                rows.append(_parsed(gzip.decompress(data[at : at + length])))
                 at += length
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=names)
 
