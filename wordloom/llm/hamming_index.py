@@ -68,15 +68,15 @@ def fit_codes(packed: DataFrame, neighbours: int, sample_rows: int = SAMPLE_ROWS
     chosen = packed.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("vector").toArrow()
     sample = max((matrix for _, matrix in unpacked(chosen.column(0))), key=len)
     lifted = CodeModel(np.zeros((0, 0)), longest, 0)._lifted(sample, query=False)
-    _, _, axes = np.linalg.svd(lifted, full_matrices=True)
-    flat, draws, parts = lifted @ axes.T, np.random.default_rng(5), []
+    axes = np.linalg.eigh(lifted.T @ lifted)[1]
+    flat, draws, parts = lifted @ axes, np.random.default_rng(5), []
     for _ in range(-(-CODE_BITS // lifted.shape[1])):
         turn = np.linalg.qr(draws.normal(size=axes.shape))[0]
         for _ in range(15):
             # The rotation that brings the vectors closest to their own signs.
             left, _, right = np.linalg.svd(flat.T @ np.sign(flat @ turn))
             turn = left @ right
-        parts.append(axes.T @ turn)
+        parts.append(axes @ turn)
     model = CodeModel(np.concatenate(parts, axis=1)[:, :CODE_BITS], longest, 0)
     products = sample[:500] @ sample.T
     np.fill_diagonal(products, -np.inf)
