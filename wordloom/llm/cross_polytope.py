@@ -57,7 +57,8 @@ def similar_vectors(vectors: DataFrame, min_cosine: float = 0.9, tables: int = T
         .select("bucket")
     )
     meeting = materialize(probes.join(shared, "bucket").select("bucket", "node"), "meetings")
-    pairs = block_pairs(meeting.join(same.select("node", "vector"), "node"), "bucket", "node")
+    # Dealt as ids; the vectors join last, so that they are shuffled to the comparing tasks only.
+    pairs = block_pairs(meeting, "bucket", "node").join(same.select("node", "vector"), "node")
     groups = F.lit(meeting.count() // GROUP_ROWS + 1)
     links = (
         pairs.withColumn("task", F.pmod(F.xxhash64("bucket", "left", "right"), groups))
@@ -65,9 +66,9 @@ def similar_vectors(vectors: DataFrame, min_cosine: float = 0.9, tables: int = T
         .applyInArrow(lambda group: _bucket_links(group, min_cosine), "a long, b long")
     )
     found = materialize(connected_components(links), "linked-vectors")
-    members = same.join(found, "node")
     counts = (
-        block_pairs(members, "component", "node")
+        block_pairs(found, "component", "node")
+        .join(same, "node")
         .groupBy("component", "left", "right")
         .applyInArrow(lambda group: _count_links(group, min_cosine), "node long, links long")
         .groupBy("node")
@@ -135,7 +136,8 @@ def _bucket_links(group: pa.Table, min_cosine: float) -> pa.Table:
     keys = np.stack([group.column(c).to_numpy().astype(np.int64) for c in ("bucket", "left", "right")])
     found = [np.zeros((2, 0), np.int64)]
     for rows, matrix in unpacked(group.column("vector")):
-        order = np.lexsort(keys[:, rows])
+        # Smallest first: a group that meets in many buckets gives the same links in each.
+        order = np.lexsort([nodes[rows], *keys[:, rows]])
         rows, matrix = rows[order], unit(matrix[order])
         cuts = np.flatnonzero((np.diff(keys[:, rows]) != 0).any(axis=0)) + 1
         for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(rows)]):
@@ -144,7 +146,7 @@ def _bucket_links(group: pa.Table, min_cosine: float) -> pa.Table:
                 labels = spanning_labels(linked)
                 joined = labels != np.arange(b - a)
                 found.append(np.stack([nodes[rows[a:b]][joined], nodes[rows[a:b]][labels[joined]]]))
-    a, b = np.concatenate(found, axis=1)
+    a, b = np.unique(np.concatenate(found, axis=1), axis=1)
     return pa.table({"a": a, "b": b})
 
 
