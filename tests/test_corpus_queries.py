@@ -23,6 +23,7 @@ QUERIES = [
     "corpus_stop_word_stats",
     "document_stop_word_stats",
     "normalized_stop_lists",
+    "document_keywords",
 ]
 
 
@@ -64,6 +65,15 @@ def test_document_tokens_words_laws(spark):
             assert not any(c.isspace() or c in "0123456789.,:;_{}'\"¡!¿?()<>#&/[]-" for c in t)
 
 
+def test_every_file_with_known_words_has_a_main_topic(spark):
+    data_dir = sf_dir("sf0.01")
+    rows = corpus.corpus_topics(spark, data_dir, topics=4).collect()
+    files = corpus.document_token_counts(spark, data_dir).where("n_words > 500").collect()
+    assert {r["file_id"] for r in files} <= {r["file_id"] for r in rows}
+    assert len({r["file_id"] for r in rows}) == len(rows)
+    assert all(0 <= r["topic"] < 4 and 0.25 <= r["share"] <= 1 and len(r["topic_words"]) == 10 for r in rows)
+
+
 def test_stop_stats_add_up(spark):
     data_dir = sf_dir("odd")
     (s,) = corpus.corpus_stop_word_stats(spark, data_dir).collect()

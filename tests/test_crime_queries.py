@@ -24,6 +24,7 @@ QUERIES = [
     "crime_train_test_split",
     "sampled_category_share",
     "sampled_share_by_block",
+    "crime_reports_clean",
 ]
 
 
@@ -45,6 +46,11 @@ def test_approx_distinct_within_five_percent(spark):
         assert abs(est[c] - exact) <= 0.05 * exact, (c, est[c], exact)
 
 
+def test_cleaning_a_cleaned_table_changes_nothing(spark):
+    once = crime.crime_reports_clean(spark, sf_dir("odd"))
+    assert_same_rows(crime.clean_reports(once).collect(), once.collect())
+
+
 def test_split_is_disjoint_and_complete(spark):
     rows = crime.crime_train_test_split(spark, sf_dir("odd")).collect()
     sides: dict[int, set[str]] = {}

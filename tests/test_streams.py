@@ -64,6 +64,14 @@ def test_batch_stats_survive_restart(spark, scratch_dir, odd_duck, stop):
         ("STREAM_REMOVED_COUNTS_SQL", jobs.read_removed_counts),
     ]:
         assert_same_rows(reader(spark, out).collect(), odd_duck.execute(getattr(stream, name)).fetchall())
+    # The finished reports need no reader of this library.
+    for report, name in [
+        ("top_words", "STREAM_TOP_WORDS_SQL"),
+        ("last_words", "STREAM_LAST_WORDS_SQL"),
+        ("removed_counts", "STREAM_REMOVED_COUNTS_SQL"),
+    ]:
+        rows = spark.read.parquet(os.path.join(out, report)).drop("hour").collect()
+        assert_same_rows(rows, odd_duck.execute(getattr(stream, name)).fetchall())
 
 
 def test_running_totals_survive_restart(spark, scratch_dir, odd_duck, stop):

@@ -60,7 +60,7 @@ def word_frequency(
     file with one entry per line (``stop_words_file``).
     """
     if text_folder:
-        files = spread(read_text_folder(spark, text_folder).select("body"))
+        files = spread(read_text_folder(spark, text_folder, include_empty=False).select("body"))
     else:
         files = spread(spark.read.parquet(text_files).select("body"))
     if stop_words_file:

@@ -12,14 +12,14 @@ _MODULES = {
         "snapshot_word_frequency", "transliterated_text", "document_tokens_words", "document_tokens_hashtags", "document_token_counts",
         "document_word_positions", "corpus_stop_word_stats", "document_stop_word_stats",
         "normalized_stop_lists", "sampled_top_words", "approx_distinct_words",
-        "approx_document_length_quantiles", "approx_word_counts",
+        "approx_document_length_quantiles", "approx_word_counts", "document_keywords", "corpus_topics",
     ],
     crime: [
         "crime_reports_profile", "reports_by_weekday", "weekday_category_counts", "top_10_categories",
         "crime_null_counts", "crime_distinct_counts", "crime_column_profile", "approx_distinct_counts",
         "describe_coordinates", "wednesday_reports", "wednesday_means_by_category",
         "reports_missing_descript", "category_description_pairs", "report_uniforms",
-        "crime_train_test_split", "sampled_category_share", "sampled_share_by_block",
+        "crime_train_test_split", "sampled_category_share", "sampled_share_by_block", "crime_reports_clean",
     ],
     classify: [
         "descript_tokens", "crime_vocabulary", "descript_term_counts", "category_label_index",

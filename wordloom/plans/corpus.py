@@ -9,9 +9,12 @@ tables registered under their names.
 
 from __future__ import annotations
 
+from pyspark.ml.clustering import LDA
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordloom.operators.classify import count_vectorizer, fit_vocabulary, vocabulary_terms
 from wordloom.operators.joins import bounded_broadcast
 from wordloom.operators.frequency import count_words, explode_tokens, kept_words, stop_word_stats
 from wordloom.operators.ranking import by_count, global_rank, top_k, top_k_per_group
@@ -25,6 +28,7 @@ from wordloom.operators.sketches import approx_distinct, approx_quantiles, count
 from wordloom.operators.snapshot import latest_per_key
 from wordloom.functions.text import hashtag_tokens, transliterate, word_tokens
 from wordloom.plans.duckdb_text import hashtag_tokens_sql, stop_list_sql, translit_sql, uniform_sql, word_tokens_sql
+from wordloom.session import local_frame, materialize
 from wordloom.sources.tables import read_table
 
 TOP_K = 10
@@ -74,10 +78,63 @@ def last_10_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sparse document-term table ``(file_id, word, n)`` over distinct files."""
+    """Sparse document-term table ``(file_id, word, n)`` over distinct files.
+
+    Copies of a file are identical, so counts over all rows are divided by the
+    number of copies; no body is shuffled to drop them.
+    """
+    files = text_files(spark, data_dir).select("file_id", "body")
+    counts = count_words(kept_words(files, "body", "words", spanish_stop_words(spark, data_dir), keep=["file_id"]), ["file_id"])
+    rows = text_files(spark, data_dir, spread_out=False).groupBy("file_id").agg(F.count(F.lit(1)).alias("copies"))
+    repeated = bounded_broadcast(rows.where("copies > 1"))
+    return counts.join(repeated, "file_id", "left").select(
+        "file_id", "word", F.expr("n div coalesce(copies, 1)").alias("n")
+    )
+
+
+def document_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that characterise each file: frequent in it, rare in the others.
+
+    A word's score is its count in the file times ``ln((N + 1) / (n_files + 1))``,
+    with ``N`` files in all and ``n_files`` holding the word; ties go to the
+    lower word.  The counts are written once, as both factors need them.
+    """
+    counts = materialize(document_term_counts(spark, data_dir), "file-terms")
+    n_files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"))
+    total = text_files(spark, data_dir, spread_out=False).agg(F.count_distinct("file_id")).first()[0]
+    score = F.round(F.col("n") * F.log((F.lit(total) + 1) / (F.col("n_files") + 1)), 9)
+    scored = counts.join(bounded_broadcast(n_files), "word").withColumn("score", score)
+    best = top_k_per_group(scored, k, ["file_id"], [F.col("score").desc(), F.col("word")])
+    return best.select("file_id", F.col("rank").cast("int"), "word", "n", "score")
+
+
+def corpus_topics(spark: SparkSession, data_dir: str, topics: int = 10, seed: int = 654) -> DataFrame:
+    """Each file's main topic, from the words that files share.
+
+    Fits latent Dirichlet allocation on the kept words of the distinct files
+    (the 20,000 most frequent found in at least ten files).  Returns
+    ``(file_id, topic, share, topic_words)``: the topic with the largest share
+    of the file, and the ten words that weigh most in that topic.  Files
+    without such words have no row.
+    """
     files = distinct_files(text_files(spark, data_dir, spread_out=False), "body")
-    words = kept_words(files, "body", "words", spanish_stop_words(spark, data_dir), keep=["file_id"])
-    return count_words(words, ["file_id"])
+    docs = materialize(files.select("file_id", word_tokens(F.col("body")).alias("tokens")), "file-tokens")
+    stop = {r["word"] for r in spanish_stop_words(spark, data_dir).collect()}
+    terms = [t for t in vocabulary_terms(fit_vocabulary(docs, "tokens")) if t not in stop]
+    if not terms:
+        return local_frame(spark, [], "file_id BIGINT, topic INT, share DOUBLE, topic_words ARRAY<STRING>")
+    with_words = docs.withColumn("tokens", F.coalesce("tokens", F.array().cast("array<string>")))
+    known = materialize(count_vectorizer(terms, "tokens").transform(with_words).select("file_id", "features"), "file-vectors")
+    model = LDA(k=topics, seed=seed, maxIter=20, subsamplingRate=0.2).fit(known)
+    words = local_frame(
+        spark,
+        [(r["topic"], [terms[i] for i in r["termIndices"]]) for r in model.describeTopics(10).collect()],
+        "topic INT, topic_words ARRAY<STRING>",
+    )
+    shares = model.transform(known).select("file_id", vector_to_array("topicDistribution").alias("shares"))
+    main = shares.withColumn("share", F.array_max("shares")).where("share > 0")
+    main = main.withColumn("topic", (F.array_position("shares", F.col("share")) - 1).cast("int"))
+    return main.join(F.broadcast(words), "topic").select("file_id", "topic", "share", "topic_words")
 
 
 def word_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,19 +239,22 @@ def corpus_stop_word_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_stop_word_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: tokens, stop words removed, words kept and the removed share.
 
-    ``explode_outer`` keeps files without tokens as one null-word row, so they
-    come out with zeros without a join back to the file list.
+    ``posexplode_outer`` keeps files without tokens as one null-word row, so they
+    come out with zeros without a join back to the file list.  Copies of a file
+    are identical: the sums are divided by how many first tokens the file has.
     """
-    files = distinct_files(text_files(spark, data_dir, spread_out=False), "body")
-    tokens = files.select("file_id", F.explode_outer(word_tokens(F.col("body"))).alias("word"))
+    files = text_files(spark, data_dir).select("file_id", "body")
+    tokens = files.select("file_id", F.posexplode_outer(word_tokens(F.col("body"))).alias("pos", "word"))
     stop = spanish_stop_words(spark, data_dir).withColumn("is_stop", F.lit(True))
     flagged = tokens.join(bounded_broadcast(stop), "word", "left")
     stats = flagged.groupBy("file_id").agg(
         F.count("word").alias("n_tokens"),
         F.count_if(F.col("is_stop").isNotNull()).alias("n_removed"),
         F.count_if(F.col("word").isNotNull() & F.col("is_stop").isNull()).alias("n_kept"),
+        F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("copies"),
     )
-    return stats.withColumn(
+    one = stats.select("file_id", *[F.expr(f"{c} div copies").alias(c) for c in ("n_tokens", "n_removed", "n_kept")])
+    return one.withColumn(
         "share_removed", F.try_divide(F.col("n_removed").cast("double"), F.col("n_tokens").cast("double"))
     )
 
@@ -236,6 +296,14 @@ WHERE word NOT IN (SELECT word FROM {_ES_WORDS})
 GROUP BY file_id, word
 """
 
+DOCUMENT_KEYWORDS_SQL = f"""
+WITH c AS ({DOCUMENT_TERM_COUNTS_SQL}),
+     s AS (SELECT *, round(n * ln(((SELECT count(DISTINCT file_id) FROM text_files) + 1)
+                                  / (count(*) OVER (PARTITION BY word) + 1)), 9) AS score FROM c)
+SELECT file_id, rank::INTEGER AS rank, word, n, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY score DESC, word) AS rank FROM s) WHERE rank <= 10
+"""
+
 WORD_DOCUMENT_FREQUENCY_SQL = f"""
 SELECT word, count(*)::BIGINT AS n, count(DISTINCT file_id)::BIGINT AS n_files
 FROM (SELECT file_id, unnest({word_tokens_sql('body')}) AS word FROM text_files)

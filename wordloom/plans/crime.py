@@ -14,6 +14,7 @@ from wordloom.functions.hashing import uniform
 from wordloom.operators import profiling
 from wordloom.operators.sampling import estimate_share, estimate_share_by_block, hash_sample, split_label
 from wordloom.plans.duckdb_text import uniform_sql
+from wordloom.session import materialize
 from wordloom.sources.tables import read_table
 
 REPORT_COLUMNS = [
@@ -85,6 +86,38 @@ def reports_missing_descript(spark: SparkSession, data_dir: str) -> DataFrame:
     return crime_reports(spark, data_dir).where(F.col("descript").isNull())
 
 
+_SPACE = r"[\p{Zs}\t\r\n]+"
+_WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+# Coordinates that the export gives to reports without a place.
+_NO_X, _NO_Y = -120.5, 90.0
+
+
+def clean_reports(reports: DataFrame) -> DataFrame:
+    """Reports without repeats and with uniform values, for analysis.
+
+    ``descript`` is upper case with single spaces, null if nothing is left;
+    ``day_of_week`` is a capitalised English weekday or null; ``x`` and ``y``
+    are null where both are missing or the placeholder.  Cleaning twice changes
+    nothing more.
+    """
+    trimmed = lambda c: F.trim(F.regexp_replace(c, _SPACE, " "))
+    weekday = F.initcap(F.lower(trimmed("day_of_week")))
+    placed = ~(F.coalesce(F.col("x") == _NO_X, F.lit(True)) & F.coalesce(F.col("y") == _NO_Y, F.lit(True)))
+    return reports.dropDuplicates(["incident_id"]).withColumns(
+        {
+            "descript": F.nullif(F.upper(trimmed("descript")), F.lit("")),
+            "day_of_week": F.when(weekday.isin(_WEEKDAYS), weekday),
+            "x": F.when(placed, F.col("x")),
+            "y": F.when(placed, F.col("y")),
+        }
+    )
+
+
+def crime_reports_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One cleaned row per report, written as a table for later analyses."""
+    return materialize(clean_reports(crime_reports(spark, data_dir)), "clean-reports")
+
+
 def category_description_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return crime_reports(spark, data_dir).select("category", "descript").distinct()
 
@@ -183,6 +216,19 @@ WHERE day_of_week = 'Wednesday' GROUP BY category
 
 REPORTS_MISSING_DESCRIPT_SQL = f"SELECT {_COLS} FROM crime_reports WHERE descript IS NULL"
 
+_TRIMMED = r"trim(regexp_replace({}, '[\p{{Zs}}\t\r\n]+', ' ', 'g'))"
+_WEEKDAY = f"(upper({_TRIMMED.format('day_of_week')}[1]) || lower({_TRIMMED.format('day_of_week')}[2:]))"
+_PLACED = "NOT (coalesce(x = -120.5, true) AND coalesce(y = 90.0, true))"
+
+CRIME_REPORTS_CLEAN_SQL = f"""
+SELECT DISTINCT incident_id, dates, category,
+       nullif(replace(upper({_TRIMMED.format('descript')}), 'ß', 'SS'), '') AS descript,
+       CASE WHEN {_WEEKDAY} IN ({', '.join(f"'{d}'" for d in _WEEKDAYS)}) THEN {_WEEKDAY} END AS day_of_week,
+       pd_district, resolution, address,
+       CASE WHEN {_PLACED} THEN x END AS x, CASE WHEN {_PLACED} THEN y END AS y
+FROM crime_reports
+"""
+
 CATEGORY_DESCRIPTION_PAIRS_SQL = "SELECT DISTINCT category, descript FROM crime_reports"
 
 REPORT_UNIFORMS_SQL = f"""

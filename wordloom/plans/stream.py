@@ -39,18 +39,19 @@ def _run(spark: SparkSession, data_dir: str, purpose: str, start, *args, **kwarg
     return out
 
 
-def _batch_stats(spark: SparkSession, data_dir: str) -> str:
-    return _run(spark, data_dir, "batch-word-stats", jobs.start_batch_word_stats, stream_stop_words(spark, data_dir))
+def _batch_stats(spark: SparkSession, data_dir: str, *reports: str) -> str:
+    stop = stream_stop_words(spark, data_dir)
+    return _run(spark, data_dir, "batch-word-stats", jobs.start_batch_word_stats, stop, reports=reports)
 
 
 def stream_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 10 kept words of every 5-second batch of arrival time."""
-    return jobs.read_batch_top_words(spark, _batch_stats(spark, data_dir))
+    return jobs.read_report(spark, _batch_stats(spark, data_dir, "top_words"), "top_words")
 
 
 def stream_last_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 lexically last kept words of every 5-second batch."""
-    return jobs.read_batch_last_words(spark, _batch_stats(spark, data_dir))
+    return jobs.read_report(spark, _batch_stats(spark, data_dir, "last_words"), "last_words")
 
 
 def stream_word_counts_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,7 @@ def stream_word_counts_per_batch(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_removed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop words removed per 5-second batch, with the running total."""
-    return jobs.read_removed_counts(spark, _batch_stats(spark, data_dir))
+    return jobs.read_report(spark, _batch_stats(spark, data_dir, "removed_counts"), "removed_counts")
 
 
 def stream_running_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,13 +75,13 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     A Parquet file is split by row group, so a table stored in a few large row
     groups is scanned by a few tasks however many cores exist, and every
     narrow step after the scan (tokenising, hashing) runs in those tasks too.
-    When the scan has fewer partitions than the session's default parallelism,
+    When the scan would leave more than half of the default parallelism idle,
     the rows are round-robined over that many tasks (one shuffle of the
     selected columns).  A large table already scans as thousands of splits, so
     for it this is a no-op and adds no shuffle.
     """
     target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if 2 * df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
 

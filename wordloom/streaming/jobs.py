@@ -13,6 +13,7 @@ continuously running job.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -280,29 +281,36 @@ def start_batch_word_stats(
     name=None,
     seconds: int = BATCH_SECONDS,
     compact_every: int | None = COMPACT_EVERY,
+    reports: Sequence[str] = ("top_words", "last_words", "removed_counts"),
 ) -> StreamingQuery:
     """Per micro-batch, partial word counts and stop-word removals per 5-second batch.
 
     Writes ``out/words/batch_id=N`` with ``(batch_start, word, n)`` and
     ``out/removed/batch_id=N`` with ``(batch_start, n_removed)`` for every
     batch holding at least one line.
-    The micro-batch is tokenised once and cached for both outputs.  The stop
-    list is the static table given at start, so a restart reloads it.
+    The micro-batch is tokenised once and its counts are cached for both
+    outputs.  The stop list is the static table given at start, so a restart
+    reloads it.
+
+    After each micro-batch the ``reports`` hold the finished rows of every
+    5-second batch seen so far: ``out/top_words``, ``out/last_words`` and
+    ``out/removed_counts`` are plain Parquet tables for any reader.
     """
     stop = bounded_local(stop)
     spark = lines.sparkSession
     stamped = lines.select(batch_start("received_at", seconds).alias("batch_start"), "value")
 
     def process(mb: DataFrame, batch_id: int) -> None:
-        toks = flagged_tokens(spread(mb), stop, ["batch_start"], keep_empty=True).persist()
+        toks = flagged_tokens(spread(mb), stop, ["batch_start"], keep_empty=True)
+        counts = toks.groupBy("batch_start", "word", "is_stop").agg(F.count(F.lit(1)).alias("n")).persist()
         try:
-            words = toks.where(F.col("word").isNotNull() & ~F.col("is_stop"))
-            write_batch(words.groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("n")),
-                        os.path.join(out, "words"), batch_id)
-            removed = toks.groupBy("batch_start").agg(F.count_if(F.col("is_stop")).alias("n_removed"))
-            write_batch(removed, os.path.join(out, "removed"), batch_id)
+            words = counts.where(F.col("word").isNotNull() & ~F.col("is_stop"))
+            write_batch(words.select("batch_start", "word", "n"), os.path.join(out, "words"), batch_id)
+            n_removed = F.sum(F.when(F.col("is_stop"), F.col("n")).otherwise(0)).alias("n_removed")
+            write_batch(counts.groupBy("batch_start").agg(n_removed), os.path.join(out, "removed"), batch_id)
         finally:
-            toks.unpersist()
+            counts.unpersist()
+        _update_reports(spark, out, reports, batch_id)
         if _due(batch_id, compact_every):
             compact_batches(spark, os.path.join(out, "words"), _WORDS, ["batch_start", "word"], "sum", batch_id)
             compact_batches(spark, os.path.join(out, "removed"), _REMOVED, ["batch_start"], "sum", batch_id)
@@ -310,6 +318,44 @@ def start_batch_word_stats(
     return _writer(stamped, checkpoint, trigger, name).foreachBatch(process).start()
 
 
+_REPORT_SCHEMAS = {
+    "top_words": "batch_start TIMESTAMP, rank INT, word STRING, n BIGINT",
+    "last_words": _WORDS,
+    "removed_counts": _REMOVED + ", n_removed_total BIGINT",
+}
+
+
+def _update_reports(spark: SparkSession, out: str, reports: Sequence[str], batch_id: int) -> None:
+    """Replace the hours of each report that micro-batch ``batch_id`` changed.
+
+    A report is partitioned by ``hour``, the hours since the epoch.  Only hours
+    that received lines are computed again, from the partial sums; the running
+    total also changes in all later ones.  A repeated micro-batch replaces the
+    same hours with the same rows.
+    """
+    seen = spark.read.schema(_REMOVED).parquet(os.path.join(out, "removed", f"batch_id={batch_id}"))
+    hour = F.floor(F.unix_seconds("batch_start") / 3600)
+    hours = sorted(r[0] for r in seen.select(hour).distinct().collect() if r[0] is not None)
+    if not hours:
+        return
+    since = F.col("batch_start") >= F.timestamp_seconds(F.lit(hours[0] * 3600))
+    changed = since & (F.col("batch_start") < F.timestamp_seconds(F.lit((hours[-1] + 1) * 3600))) & hour.isin(hours)
+    rows = {
+        "top_words": lambda: read_batch_top_words(spark, out).where(changed),
+        "last_words": lambda: read_batch_last_words(spark, out).where(changed),
+        "removed_counts": lambda: read_removed_counts(spark, out).where(since),
+    }
+    for name in reports:
+        dated = rows[name]().withColumn("hour", hour).repartition("hour")
+        replace = dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour")
+        replace.parquet(os.path.join(out, name))
+
+
+def read_report(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """A finished report of :func:`start_batch_word_stats`, as its job left it."""
+    return read_parquet_or_empty(spark, os.path.join(out, name), _REPORT_SCHEMAS[name])
+
+
 def read_batch_word_counts(spark: SparkSession, out: str) -> DataFrame:
     """``(batch_start, word, n)``: partial sums combined over micro-batches."""
     parts = read_batches(spark, os.path.join(out, "words"), _WORDS)
