@@ -353,7 +353,7 @@ def _update_reports(spark: SparkSession, out: str, reports: Sequence[str], batch
 
 def read_report(spark: SparkSession, out: str, name: str) -> DataFrame:
     """A finished report of :func:`start_batch_word_stats`, as its job left it."""
-    return read_parquet_or_empty(spark, os.path.join(out, name), _REPORT_SCHEMAS[name])
+    return read_parquet_or_empty(spark, os.path.join(out, name), _REPORT_SCHEMAS[name]).drop("hour")
 
 
 def read_batch_word_counts(spark: SparkSession, out: str) -> DataFrame:
