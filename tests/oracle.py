@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("text_files", "stop_words", "stream_lines", "crime_reports", "crime_reports_unscored")
+TABLES = ("text_files", "stop_words", "stream_lines", "line_deliveries", "crime_reports", "crime_reports_unscored")
 
 
 def data_root() -> str:

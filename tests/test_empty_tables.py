@@ -9,7 +9,7 @@ import pytest
 from oracle import sf_dir
 from wordloom.plans import QUERIES
 
-TABLES = ["text_files", "stop_words", "stream_lines", "crime_reports", "crime_reports_unscored"]
+TABLES = ["text_files", "stop_words", "stream_lines", "line_deliveries", "crime_reports", "crime_reports_unscored"]
 
 STREAMS = {n for n in QUERIES if n.startswith("stream_") and n != "stream_source_top_words"}
 ONE_ROW = {

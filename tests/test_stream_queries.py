@@ -19,6 +19,7 @@ QUERIES = [
     "stream_clean_tokens",
     "stream_lines_ingest",
     "stream_dedup_lines",
+    "stream_dedup_lines_within_delay",
     "stream_hourly_top_hashtags",
     "stream_source_top_words",
 ]

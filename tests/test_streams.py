@@ -16,15 +16,18 @@ import pytest
 
 from oracle import assert_same_rows, duck, sf_dir
 from wordloom.plans import stream
+from wordloom.sources.tables import LINE_DELIVERY_SCHEMA
 from wordloom.streaming import jobs
 from wordloom.streaming.lines import read_line_stream
 
 N_FILES = 4
 
 
-def _stage(root: str, upto: int) -> str:
+def _stage(root: str, upto: int, table: str = "stream_lines") -> str:
     """Write the first ``upto`` of ``N_FILES`` arrival-ordered chunks of the lines."""
-    src = pq.read_table(os.path.join(sf_dir("odd"), "stream_lines.parquet"))
+    src = pq.read_table(os.path.join(sf_dir("odd"), f"{table}.parquet"))
+    if table == "line_deliveries":
+        src = src.sort_by([("delivered_at", "ascending"), ("delivery_id", "ascending")])
     folder = os.path.join(root, "incoming")
     os.makedirs(folder, exist_ok=True)
     step = -(-src.num_rows // N_FILES)
@@ -92,6 +95,34 @@ def test_dedup_drops_copies_across_restart(spark, scratch_dir, odd_duck):
     assert_same_rows(got, odd_duck.execute(stream.STREAM_DEDUP_LINES_SQL).fetchall())
 
 
+def test_repeats_within_the_delay_are_dropped_across_restart(spark, scratch_dir, odd_duck):
+    out, checkpoint = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "checkpoint")
+    for upto in (N_FILES // 2, N_FILES):
+        folder = _stage(scratch_dir, upto, "line_deliveries")
+        lines = read_line_stream(spark, folder, max_files_per_trigger=1, schema=LINE_DELIVERY_SCHEMA)
+        jobs.start_dedup_within_delay(lines, out, checkpoint).awaitTermination()
+    got = jobs.read_kept_deliveries(spark, out).collect()
+    assert_same_rows(got, odd_duck.execute(stream.STREAM_DEDUP_LINES_WITHIN_DELAY_SQL).fetchall())
+
+
+def test_delay_counts_from_the_last_kept_delivery(spark, scratch_dir):
+    # Made-up deliveries of two lines, in minutes; every file is a micro-batch of its own.
+    import datetime
+
+    start = datetime.datetime(2024, 3, 4, tzinfo=datetime.timezone.utc)
+    files = [[(1, 7, 0), (2, 7, 6), (3, 8, 6)], [(4, 7, 10), (5, 7, 11), (6, 8, 16)], [(7, 7, 21), (8, 7, 21.5), (9, 8, 90)]]
+    folder = os.path.join(scratch_dir, "incoming")
+    for rows in files:
+        timed = [(d, line, start + datetime.timedelta(minutes=m), None, "") for d, line, m in rows]
+        spark.createDataFrame(timed, LINE_DELIVERY_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        lines = read_line_stream(spark, folder, schema=LINE_DELIVERY_SCHEMA)
+        jobs.start_dedup_within_delay(lines, os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")).awaitTermination()
+    got = jobs.read_kept_deliveries(spark, os.path.join(scratch_dir, "out")).collect()
+    assert sorted(r["delivery_id"] for r in got) == [1, 3, 5, 8, 9]
+    remembered = spark.read.parquet(os.path.join(scratch_dir, "out.recent", "batch_id=2")).collect()
+    assert [r["line_id"] for r in remembered] == [8]
+
+
 def test_ingest_keeps_every_delivery_once(spark, scratch_dir, odd_duck):
     out = _run_twice(spark, scratch_dir, jobs.start_line_ingest)
     got = jobs.read_line_table(spark, out).collect()

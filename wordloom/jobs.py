@@ -31,7 +31,9 @@ from wordloom.operators.frequency import count_words, kept_words
 from wordloom.operators.ranking import by_count, global_rank
 from wordloom.operators.snapshot import latest_per_key, upsert_latest
 from wordloom.operators.stopwords import normalize_stop_list, read_stop_words_file
-from wordloom.sources.tables import CRIME_REPORT_SCHEMA, load_csv_table, read_text_folder, spread
+from wordloom.sources.tables import (
+    CRIME_REPORT_SCHEMA, LINE_DELIVERY_SCHEMA, STREAM_LINE_SCHEMA, load_csv_table, read_text_folder, spread,
+)
 from wordloom.streaming import jobs as stream_jobs
 from wordloom.streaming.lines import read_line_stream, read_socket_stream
 
@@ -204,6 +206,7 @@ STREAM_JOBS = {
     "clean-tokens": (stream_jobs.start_clean_tokens, True),
     "ingest": (stream_jobs.start_line_ingest, False),
     "dedup": (stream_jobs.start_dedup_lines, False),
+    "dedup-deliveries": (stream_jobs.start_dedup_within_delay, False),
 }
 
 
@@ -224,11 +227,12 @@ def run_stream(
     processes what has arrived and stops.  The stop list is read at start, so
     a restart picks up a changed list."""
     start, needs_stop = STREAM_JOBS[job]
+    schema = LINE_DELIVERY_SCHEMA if job == "dedup-deliveries" else STREAM_LINE_SCHEMA
     if socket:
         host, port = socket.rsplit(":", 1)
         source = read_socket_stream(spark, host, int(port))
     else:
-        source = read_line_stream(spark, lines, max_files_per_trigger, file_format)
+        source = read_line_stream(spark, lines, max_files_per_trigger, file_format, schema)
     trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else stream_jobs.AVAILABLE_NOW
     args = []
     if needs_stop:

@@ -20,7 +20,7 @@ from wordloom.operators.stopwords import normalize_stop_list
 from wordloom.plans.duckdb_text import hashtag_tokens_sql, stop_list_sql, strip_accents_sql
 from wordloom.functions.text import strip_accents
 from wordloom.session import work_dir
-from wordloom.sources.tables import read_table
+from wordloom.sources.tables import LINE_DELIVERY_SCHEMA, STREAM_LINE_SCHEMA, read_table
 from wordloom.streaming import jobs
 from wordloom.streaming.lines import read_line_stream, stream_source_path
 
@@ -30,10 +30,12 @@ def stream_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize_stop_list(read_table(spark, data_dir, "stop_words"), "hashtags", "stream")
 
 
-def _run(spark: SparkSession, data_dir: str, purpose: str, start, *args, **kwargs) -> str:
+def _run(
+    spark: SparkSession, data_dir: str, purpose: str, start, *args, table="stream_lines", schema=STREAM_LINE_SCHEMA, **kwargs
+) -> str:
     root = work_dir(spark, purpose)
     out, checkpoint = os.path.join(root, "out"), os.path.join(root, "checkpoint")
-    lines = read_line_stream(spark, stream_source_path(data_dir, "stream_lines"))
+    lines = read_line_stream(spark, stream_source_path(data_dir, table), schema=schema)
     query = start(lines, *args, out, checkpoint, **kwargs)
     query.awaitTermination()
     return out
@@ -91,6 +93,15 @@ def stream_dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_line_table(spark, out)
 
 
+def stream_dedup_lines_within_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries without those that repeat a line within ten minutes of its last kept one."""
+    out = _run(
+        spark, data_dir, "dedup-within-delay", jobs.start_dedup_within_delay,
+        table="line_deliveries", schema=LINE_DELIVERY_SCHEMA, delay_seconds=600,
+    )
+    return jobs.read_kept_deliveries(spark, out)
+
+
 def stream_hourly_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 10 hashtags per hour of arrival; open hours are flushed at the end."""
     out = _run(spark, data_dir, "hourly-hashtags", jobs.start_hourly_hashtags, stream_stop_words(spark, data_dir))
@@ -178,6 +189,17 @@ STREAM_DEDUP_LINES_SQL = """
 SELECT DISTINCT line_id, received_at, event_at, source, file_name, value FROM stream_lines
 """
 
+STREAM_DEDUP_LINES_WITHIN_DELAY_SQL = """
+WITH RECURSIVE kept AS (
+  SELECT line_id, min({'t': delivered_at, 'id': delivery_id}) AS first FROM line_deliveries GROUP BY line_id
+  UNION ALL
+  SELECT d.line_id, min({'t': d.delivered_at, 'id': d.delivery_id})
+  FROM kept k JOIN line_deliveries d ON d.line_id = k.line_id AND d.delivered_at > k.first.t + INTERVAL 10 MINUTE
+  GROUP BY d.line_id)
+SELECT d.delivery_id, d.line_id, d.delivered_at, d.source, d.value
+FROM line_deliveries d JOIN kept k ON d.delivery_id = k.first.id
+"""
+
 STREAM_HOURLY_TOP_HASHTAGS_SQL = f"""
 SELECT hour_start, rank::INTEGER AS rank, hashtag, n FROM (
   SELECT *, row_number() OVER (PARTITION BY hour_start ORDER BY n DESC, hashtag) AS rank FROM (

@@ -44,6 +44,17 @@ STREAM_LINE_SCHEMA = T.StructType(
     ]
 )
 
+# Lines as relays deliver them, each delivery with its own number and time.
+LINE_DELIVERY_SCHEMA = T.StructType(
+    [
+        T.StructField("delivery_id", T.LongType()),
+        T.StructField("line_id", T.LongType()),
+        T.StructField("delivered_at", T.TimestampType()),
+        T.StructField("source", T.StringType()),
+        T.StructField("value", T.StringType()),
+    ]
+)
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of the Parquet table ``name`` under ``data_dir``."""

@@ -13,8 +13,9 @@ continuously running job.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,7 +24,7 @@ from pyspark.errors import AnalysisException
 from wordloom.operators.joins import bounded_broadcast, bounded_local
 from wordloom.operators.ranking import by_count, top_k_per_group
 from wordloom.session import local_frame
-from wordloom.sources.tables import STREAM_LINE_SCHEMA, spread
+from wordloom.sources.tables import LINE_DELIVERY_SCHEMA, STREAM_LINE_SCHEMA, spread
 from wordloom.streaming.lines import batch_start, flagged_tokens, kept_tokens
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -199,6 +200,62 @@ def start_dedup_lines(
     return _writer(firsts, checkpoint, trigger, name).format("parquet").outputMode("append").start(out)
 
 
+def start_dedup_within_delay(
+    deliveries: DataFrame, out: str, checkpoint: str, trigger=AVAILABLE_NOW, name=None, delay_seconds: int = 600
+) -> StreamingQuery:
+    """Append deliveries, without those that repeat a line soon after it was kept.
+
+    A delivery is dropped if it comes at most ``delay_seconds`` after the last
+    kept one of its ``line_id``; dropped ones do not extend the delay.  The log
+    is expected in order of ``delivered_at``; a delivery that arrives in a later
+    micro-batch than a newer kept one of its line is dropped.
+
+    Each micro-batch sorts its deliveries by line and time and passes over them
+    once, so a line delivered very many times needs no more memory than others.
+    What it must remember, the lines kept within the last ``delay_seconds``, is
+    written beside the output; the next micro-batch reads only that folder, and
+    one that runs again replaces its own rows.
+    """
+    spark = deliveries.sparkSession
+    recent = out.rstrip("/") + ".recent"
+    order = ["line_id", F.col("delivery_id").isNotNull(), "delivered_at", "delivery_id"]
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > 0:
+            known = spark.read.schema(_RECENT_LINES).parquet(os.path.join(recent, f"batch_id={batch_id - 1}"))
+            batch = batch.unionByName(known, allowMissingColumns=True)
+        ordered = batch.repartition("line_id").sortWithinPartitions(*order)
+        timed = ordered.withColumn("_micros", F.coalesce(F.unix_micros("delivered_at"), F.lit(0)))
+        schema = timed.schema
+        kept = timed.mapInArrow(lambda rows: _outside_delay(rows, delay_seconds * 1_000_000), schema).persist()
+        try:
+            write_batch(kept.where("delivery_id IS NOT NULL").drop("_micros"), out, batch_id)
+            newest = kept.agg(F.max("_micros")).first()[0] or 0
+            last = kept.groupBy("line_id").agg(F.max("delivered_at").alias("delivered_at"))
+            still_open = F.unix_micros("delivered_at") >= newest - delay_seconds * 1_000_000
+            write_batch(last.where(still_open), recent, batch_id)
+        finally:
+            kept.unpersist()
+
+    return _writer(deliveries, checkpoint, trigger, name).foreachBatch(publish).start()
+
+
+def _outside_delay(batches: Iterator[pa.RecordBatch], delay: int) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by line and time, without those within ``delay`` after the last kept one."""
+    line, last = object(), 0
+    for batch in batches:
+        keep = []
+        for current, time in zip(batch.column("line_id").to_pylist(), batch.column("_micros").to_pylist()):
+            keep.append(current != line or time > last + delay)
+            if keep[-1]:
+                line, last = current, time
+        yield batch.filter(pa.array(keep, pa.bool_()))
+
+
+def read_kept_deliveries(spark: SparkSession, out: str) -> DataFrame:
+    return read_parquet_or_empty(spark, out, LINE_DELIVERY_SCHEMA).select(*LINE_DELIVERY_SCHEMA.names)
+
+
 def _start_upserts(
     updates: DataFrame, out: str, checkpoint: str, trigger, name, keys: list[str], schema: str,
     compact_every: int | None = COMPACT_EVERY,
@@ -226,6 +283,7 @@ def read_latest(spark: SparkSession, out: str, keys: list[str], schema: str) ->
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
 
 
+_RECENT_LINES = "line_id BIGINT, delivered_at TIMESTAMP"
 _RUNNING = "word STRING, n BIGINT"
 _MINUTES = "window_start TIMESTAMP, word STRING, n BIGINT"
 

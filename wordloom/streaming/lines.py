@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wordloom.functions.text import hashtag_tokens
 from wordloom.sources.tables import STREAM_LINE_SCHEMA
@@ -26,11 +27,12 @@ def read_line_stream(
     path: str,
     max_files_per_trigger: int | None = None,
     file_format: str = "parquet",
+    schema: T.StructType = STREAM_LINE_SCHEMA,
 ) -> DataFrame:
     """Lines arriving as files under ``path``, with the line schema.
 
-    Parquet (or any typed format) files carry the line schema themselves and
-    are read with it explicitly.  Plain text files (``file_format="text"``)
+    Parquet (or any typed format) files carry the columns of ``schema``
+    themselves and are read with it explicitly.  Plain text files (``file_format="text"``)
     carry one line per text line: each is stamped with the time its
     micro-batch started and the file it came from, and the other columns are
     null.
@@ -48,7 +50,7 @@ def read_line_stream(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("value"),
         )
-    reader = spark.readStream.schema(STREAM_LINE_SCHEMA).format(file_format)
+    reader = spark.readStream.schema(schema).format(file_format)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path)
