@@ -92,6 +92,8 @@ def test_known_formats_match_plain_expressions(spark):
     draw = random.Random(7)
     parts = ["a@b.c", "_d@e-f.g.h", "1.2.3.4", ".5.6", "999.1.1.1", "+1 (523) 555-1055", "4111 1111 1111 1111", "4111111111111112", " ", "é", "+", "0", "-"]
     texts = ["".join(draw.choice(parts) for _ in range(draw.randrange(12))) for _ in range(500)] + [None, "", "7" * 50_000]
+    # A long text of made-up numbers, which has thousands of spans.
+    texts.append("x 12345678 y +1 (523) 555-1055 " * 6000)
     luhn = lambda d: sum(x if i % 2 == 0 else 2 * x - 9 * (x > 4) for i, x in enumerate(reversed(d))) % 10 == 0
     digits = lambda m: [int(c) for c in m if c in "0123456789"]
     formats = {

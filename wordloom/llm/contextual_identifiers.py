@@ -38,6 +38,8 @@ MENTION = r"\+[0-9][\x20().0-9-]+[0-9]|(?<!\S)[^\s0-9]*+[0-9]\S*+"
 LEADING, TRAILING = r"^[^\p{L}\p{N}+]+", r"[^\p{L}\p{N}]+$"
 # Characters before a mention that are searched for its last two words.
 CONTEXT_CHARS = 64
+# Matches of a text are handled in blocks of this many, so that time and memory stay linear in their number.
+BLOCK = 256
 
 MIN_CHARS = 6
 MIN_DIGITS = 3
@@ -67,16 +69,18 @@ def find_identifiers(
     known = F.concat(*[_format_spans(text, kind) for kind in FORMATS])
     scanned = docs.select(
         F.monotonically_increasing_id().alias("_id"),
-        "doc_id",
-        *([F.struct("*").alias("row")] if carry else []),
+        F.struct("doc_id", *([F.struct("*").alias("row")] if carry else [])).alias("doc"),
+        text.alias("text"),
         known.alias("known"),
-        F.when(text.rlike("[0-9]"), _mentions(text)).otherwise(F.expr(_NO_MENTIONS)).alias("mentions"),
+    ).select(
+        "_id",
+        "doc.*",
+        "known",
+        F.when(F.col("text").rlike("[0-9]"), _mentions(F.col("text"))).otherwise(F.expr(_NO_MENTIONS)).alias("mentions"),
     )
     # Written once: the ids below stay with their rows.
     scanned = materialize(scanned, "identifiers")
-    mentions = scanned.select("_id", "known", F.explode("mentions").alias("m")).select("_id", "known", "m.*")
-    touches = F.exists("known", lambda k: (k["start"] < F.col("end")) & (F.col("start") < k["end"]))
-    mentions = mentions.select("_id", "start", "end", "instance", "pattern", touches.alias("seed"))
+    mentions = scanned.select("_id", F.explode("mentions").alias("m")).select("_id", "m.*")
     patterns = _score_patterns(mentions, rounds, min_seeds).where(F.col("score") >= min_score)
     learned = (
         mentions.where(~F.col("seed"))
@@ -115,11 +119,16 @@ def mask_identifiers(docs: DataFrame) -> DataFrame:
     )
 
 
-_NO_MENTIONS = "cast(array() as array<struct<start:int,end:int,instance:bigint,pattern:string>>)"
+_NO_MENTIONS = "cast(array() as array<struct<start:int,end:int,instance:bigint,pattern:string,seed:boolean>>)"
+
+
+def _let(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _pieces(text: Column, expression: str) -> Column:
-    """Matches of an expression with the text before each and their positions.
+    """Blocks of matches of an expression with the text before each and their positions.
 
     Splitting at the matches gives the texts in between, one more than there
     are matches; adding up lengths then gives positions in code points.
@@ -134,13 +143,19 @@ def _pieces(text: Column, expression: str) -> Column:
         entry = F.struct(pair["match"].alias("match"), pair["before"].alias("before"), start.alias("start"))
         return F.struct((start + F.length(pair["match"])).alias("at"), F.concat(done["found"], F.array(entry)).alias("found"))
 
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("found")), add)["found"]
+    def add_block(done, block):
+        placed = F.aggregate(block, F.struct(done["at"].alias("at"), none.alias("found")), add)
+        return _let(placed, lambda p: F.struct(p["at"].alias("at"), F.concat(done["blocks"], F.array(p["found"])).alias("blocks")))
+
+    starts = lambda entries: F.sequence(F.lit(1), F.greatest(F.size(entries), F.lit(1)), F.lit(BLOCK))
+    blocks = _let(pairs, lambda entries: F.transform(starts(entries), lambda i: F.slice(entries, i, BLOCK)))
+    return F.aggregate(blocks, F.struct(F.lit(0).alias("at"), F.slice(F.array(none), 1, 0).alias("blocks")), add_block)["blocks"]
 
 
 def _format_spans(text: Column, kind: str) -> Column:
     expression, hint = FORMATS[kind]
     spans = F.transform(
-        F.filter(_pieces(text, expression), lambda p: _is_valid(kind, p["match"])),
+        F.filter(F.flatten(_pieces(text, expression)), lambda p: _is_valid(kind, p["match"])),
         lambda p: F.struct(
             F.lit(kind).alias("kind"), p["start"].alias("start"), (p["start"] + F.length(p["match"])).alias("end")
         ),
@@ -173,7 +188,7 @@ def _luhn_sum(digits: Column) -> Column:
 
 
 def _mentions(text: Column) -> Column:
-    """Identifier-like strings with their positions and the two words before them."""
+    """Identifier-like strings with their positions, the two words before them, and whether ``known`` has them."""
 
     def mention(p):
         lead = F.length(F.regexp_extract(p["match"], LEADING, 0))
@@ -187,12 +202,21 @@ def _mentions(text: Column) -> Column:
             F.regexp_extract(near, r"(?:(?<!\S)\S++\s++)?(?<!\S)\S++\s*+$", 0).alias("pattern"),
         )
 
-    found = F.filter(
-        _pieces(text, MENTION),
-        lambda p: (F.length(p["match"]) >= MIN_CHARS)
-        & (F.length(F.regexp_replace(p["match"], "[^0-9]", "")) >= MIN_DIGITS),
-    )
-    return F.filter(F.transform(found, mention), lambda m: m["pattern"] != "")
+    def overlapping(spans, start, end):
+        return F.filter(spans, lambda k: (k["start"] < end) & (start < k["end"]))
+
+    def mentions_of(block):
+        last = F.get(block, F.size(block) - 1)
+        near = overlapping(F.col("known"), F.get(block, F.lit(0))["start"], last["start"] + F.length(last["match"]))
+        long = F.filter(
+            block,
+            lambda p: (F.length(p["match"]) >= MIN_CHARS)
+            & (F.length(F.regexp_replace(p["match"], "[^0-9]", "")) >= MIN_DIGITS),
+        )
+        seeded = lambda m, spans: m.withField("seed", F.size(overlapping(spans, m["start"], m["end"])) > 0)
+        return _let(near, lambda spans: F.transform(long, lambda p: _let(mention(p), lambda m: seeded(m, spans))))
+
+    return F.filter(F.flatten(F.transform(_pieces(text, MENTION), mentions_of)), lambda m: m["pattern"] != "")
 
 
 def _score_patterns(mentions: DataFrame, rounds: int, min_seeds: int) -> DataFrame:
