@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from wordloom.llm import repeated_passages
 from wordloom.llm.components import connected_components
 from wordloom.llm.cross_polytope import similar_vectors
 from wordloom.llm.groups import block_pairs
@@ -92,15 +93,8 @@ def test_suffix_arrays_match_sorting():
         assert suffix_array(symbols) == sorted(range(len(symbols)), key=lambda i: symbols[i:])
 
 
-def test_repeated_strings_match_brute_force(spark):
-    draw, size = random.Random(3), 400
-    base = ["".join(draw.choice("abé \n") for _ in range(900)) for _ in range(4)]
-    # Invented texts: cut-outs of shared passages between noise, periodic texts, exact lengths.
-    rows = [
-        (i, draw.choice(base)[draw.randrange(300) :][: draw.randrange(350, 700)] + "xy" * draw.randrange(90) + draw.choice(base)[500:])
-        for i in range(80)
-    ]
-    rows += [(900, "a" * 3000), (901, "ab" * 900), (903, None), (904, ""), (905, "z" * 400), (906, "z" * 400), (907, "q" * 400), (906, "z" * 400)]
+def without_repeats(rows, size):
+    """What should remain of each text, by comparing all strings of ``size`` bytes."""
     texts = [(i, (t or "").encode()) for i, t in rows]
     seen = Counter(b[k : k + size] for _, b in texts for k in range(len(b) - size + 1))
     want = Counter()
@@ -111,12 +105,44 @@ def test_repeated_strings_match_brute_force(spark):
                 gone[k : k + size] = True
         runs = int((np.diff(np.concatenate([[0], gone.astype(int)])) == 1).sum())
         want[i, len(data), int(gone.sum()), runs, bytes(b for b, g in zip(data, gone) if not g)] += 1
+    return want
+
+
+@pytest.mark.parametrize("core_blocks", [repeated_passages.CORE_BLOCKS, 2])
+def test_repeated_strings_match_brute_force(spark, monkeypatch, core_blocks):
+    monkeypatch.setattr(repeated_passages, "CORE_BLOCKS", core_blocks)
+    draw, size = random.Random(3), 400
+    base = ["".join(draw.choice("abé \n") for _ in range(900)) for _ in range(4)]
+    # Invented texts: cut-outs of shared passages between noise, periodic texts, exact lengths.
+    rows = [
+        (i, draw.choice(base)[draw.randrange(300) :][: draw.randrange(350, 700)] + "xy" * draw.randrange(90) + draw.choice(base)[500:])
+        for i in range(80)
+    ]
+    rows += [(900, "a" * 3000), (901, "ab" * 900), (903, None), (904, ""), (905, "z" * 400), (906, "z" * 400), (907, "q" * 400), (906, "z" * 400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = Counter((r["doc_id"], r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in remove_repeats(docs).collect())
-    assert got == want
+    assert got == without_repeats(rows, size)
     assert remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_a_passage_of_very_many_texts_is_not_sorted_in_one_task(spark, monkeypatch):
+    draw = random.Random(8)
+    noise = lambda n: "".join(draw.choice("abcdefghij\0") for _ in range(n))
+    # Invented texts: one passage between different letters.
+    passage, sort = noise(430), repeated_passages._repeated_windows
+    rows = [(i, noise(draw.randrange(50)) + passage + noise(draw.randrange(50))) for i in range(1500)]
+
+    def bounded(group):
+        _, blocks = np.unique(group.column("core").to_numpy(), return_counts=True)
+        assert blocks.max() <= 1024
+        return sort(group)
+
+    monkeypatch.setattr(repeated_passages, "_repeated_windows", bounded)
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = Counter((r["doc_id"], r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in found)
+    assert got == without_repeats(rows, 400)
+
+
 def made_up_vectors():
     draw = np.random.default_rng(2)
     centres = draw.normal(size=(6, 24))

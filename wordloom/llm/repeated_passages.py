@@ -12,6 +12,8 @@ of ``min_bytes`` bytes has one, and equal windows have it at the same offset.
    Blocks with equal cores differ in the few bytes beside it at most, so the
    core becomes a single symbol, and a suffix array over the short strings that
    remain brings equal windows together.
+4. A core with very many blocks, such as that of a licence text, would outgrow a
+   task.  The windows of its blocks are counted one by one instead.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from wordloom.llm.arrays import ranges
 from wordloom.llm.arrow_text import text_slices
 from wordloom.llm.shingles import mix
 from wordloom.llm.suffix_groups import suffix_array
+from wordloom.operators.joins import bounded_broadcast
 from wordloom.session import materialize
 
 MIN_BYTES = 400
@@ -37,6 +40,8 @@ ANCHOR_BYTES = 128
 BLOCK = 32
 # Blocks that a task sorts at a time, on average.
 TASK_BLOCKS = 4096
+# Blocks of one core that are sorted together; the windows of larger cores are counted.
+CORE_BLOCKS = 1024
 SLICE_BYTES = 250_000
 
 _STRETCH = "anchor long, stretch long, first int, windows int, lead int"
@@ -76,12 +81,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
         lambda b: _blocks(b, min_bytes), "core long, anchor long, stretch long, first int, low int, high int, sides binary"
     )
     blocks = materialize(blocks, "blocks")
-    tasks = F.lit(blocks.count() // TASK_BLOCKS + 1)
-    shared = (
-        blocks.withColumn("task", F.pmod(F.xxhash64("core"), tasks))
-        .groupBy("task")
-        .applyInArrow(_repeated_windows, "anchor long, stretch long, low int, high int")
-    )
+    shared = _shared_windows(blocks)
     whole = distinct.where("n > 1").select("anchor", "stretch", F.lit(0).alias("low"), F.col("at.windows").alias("high"))
     spans = (
         found.join(shared.unionByName(whole), ["anchor", "stretch"])
@@ -93,6 +93,48 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     )
 
 
+def _shared_windows(blocks: DataFrame) -> DataFrame:
+    """Windows that occur in several blocks, as ranges within their stretches."""
+    tasks = F.lit(blocks.count() // TASK_BLOCKS + 1)
+    sizes = blocks.groupBy("core").agg(F.count("*").alias("n"))
+    large = materialize(sizes.where(F.col("n") > CORE_BLOCKS).select("core"), "large-cores")
+    any_large = not large.isEmpty()
+    large = bounded_broadcast(large)
+    small = blocks.join(large, "core", "left_anti") if any_large else blocks
+    shared = (
+        small.withColumn("task", F.pmod(F.xxhash64("core"), tasks))
+        .groupBy("task")
+        .applyInArrow(_repeated_windows, "anchor long, stretch long, low int, high int")
+    )
+    return shared.unionByName(_counted_windows(blocks.join(large, "core", "left_semi"))) if any_large else shared
+
+
+def _counted_windows(blocks: DataFrame) -> DataFrame:
+    """The same for cores of any size: no task needs all blocks of a core."""
+    key = ["core", "window"]
+    windows = blocks.mapInArrow(_windows, "core long, window long, anchor long, stretch long, first int, place long")
+    counts = materialize(windows.groupBy(key).agg(F.count("*").alias("n")).where("n > 1"), "repeated-windows")
+    # Windows that very many blocks share are few; they are found without a shuffle, which would bring them together.
+    common = bounded_broadcast(counts.where(F.col("n") > CORE_BLOCKS).select(key))
+    others = counts.where(F.col("n") <= CORE_BLOCKS).select(key).hint("merge")
+    found = windows.join(common, key, "left_semi").unionByName(
+        windows.join(common, key, "left_anti").join(others, key, "left_semi")
+    )
+    places = found.groupBy("anchor", "stretch", "first").agg(F.bit_or("place").alias("places"))
+    # Join neighbouring windows of a block to ranges.
+    begins = F.col("places").bitwiseAND(F.bitwise_not(F.shiftleft("places", 1)))
+    ends = F.col("places").bitwiseAND(F.bitwise_not(F.shiftright("places", 1)))
+    offsets = F.sequence(F.lit(0), F.lit(BLOCK - 1))
+    listed = lambda bits: F.filter(offsets, lambda k: F.getbit(bits, k) == 1)
+    runs = F.arrays_zip(listed(begins).alias("low"), listed(ends).alias("last"))
+    return places.select("anchor", "stretch", "first", F.explode(runs).alias("run")).select(
+        "anchor",
+        "stretch",
+        (F.col("first") + F.col("run.low")).alias("low"),
+        (F.col("first") + F.col("run.last") + 1).alias("high"),
+    )
+
+
 def _join_rows(texts: DataFrame, found: DataFrame, how: str) -> DataFrame:
     """Bring results back to their texts; a merge join at any size, as both sides grow with the corpus."""
     found = found.withColumnsRenamed({"doc_id": "_doc_id", "text_hash": "_text_hash"}).hint("merge")
@@ -179,6 +221,24 @@ def _blocks(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.Re
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
 
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each window of the blocks: the hash of what it has beside the core, and its place as a bit."""
+    side = BLOCK - 1
+    for batch in batches:
+        low, high = (batch.column(c).to_numpy().astype(np.int64) for c in ("low", "high"))
+        if not len(low):
+            continue
+        sides = np.frombuffer(b"".join(batch.column("sides").to_pylist()), np.uint8).reshape(len(low), 2 * side)
+        # One byte stands for the core, so that a window has BLOCK bytes.
+        strings = np.insert(sides, side, 0, axis=1)
+        row, offset = np.repeat(np.arange(len(low)), high - low), ranges(low, high - low)
+        beside = gram_hashes(strings.ravel(), BLOCK)[row * strings.shape[1] + offset]
+        window = mix(mix(beside) + offset.astype(np.uint64))
+        taken = batch.select(["core", "anchor", "stretch", "first"]).take(pa.array(row))
+        columns = [taken.column("core"), pa.array(window.view(np.int64)), *taken.columns[1:], pa.array(1 << offset)]
+        yield pa.RecordBatch.from_arrays(columns, names=["core", "window", "anchor", "stretch", "first", "place"])
+
+
 def _repeated_windows(group: pa.Table) -> pa.Table:
     """Windows that occur in several blocks with equal cores, as ranges within their stretches."""
     core, anchor, stretch, first, low, high = (
