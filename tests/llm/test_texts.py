@@ -123,6 +123,13 @@ def test_words_before_identifiers_reveal_unknown_formats(spark):
     assert mask_identifiers(docs.limit(0)).count() == 0
 
 
+def test_nothing_stays_of_overlapping_identifiers(spark):
+    # Invented identifiers: the digits before the name belong to both; the card number lies within an address.
+    rows = [(1, "call +1 555 010 9999 42jane@mail.example now"), (2, "to 4111111111111111@mail.example now")]
+    got = {r["doc_id"]: r["text"] for r in mask_identifiers(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: "call <PHONE><EMAIL> now", 2: "to <EMAIL> now"}
+
+
 def test_sources_reach_their_weights(spark):
     docs = spark.range(30_000).select(
         F.col("id").alias("doc_id"), F.when(F.col("id") % 10 < 6, "big").when(F.col("id") % 10 < 9, "small").alias("source"), F.lit(1).alias("copy")

@@ -96,8 +96,9 @@ def find_identifiers(
 def mask_identifiers(docs: DataFrame) -> DataFrame:
     """``docs`` with every identifier in ``text`` replaced by its kind, as in ``<EMAIL>``.
 
-    Columns stay as they are otherwise; a null text stays null.  Of overlapping
-    spans the first one counts, and the longest of those that start together.
+    Columns stay as they are otherwise; a null text stays null.  Of a
+    span within another only the outer one counts.  Spans that overlap otherwise
+    are both named, and nothing of either stays.
     """
     found = find_identifiers(docs, carry=True)
     text = F.col("row.text")
@@ -106,10 +107,11 @@ def mask_identifiers(docs: DataFrame) -> DataFrame:
     )
 
     def replace(done, span):
-        begin = F.substring(text, done["at"] + 1, span["start"] - done["at"])
+        end = -span["back"]
+        begin = F.substring(text, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
         label = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
         parts = F.concat(done["text"], begin, label)
-        return F.when(span["start"] < done["at"], done).otherwise(F.struct(parts.alias("text"), (-span["back"]).alias("at")))
+        return F.when(end <= done["at"], done).otherwise(F.struct(parts.alias("text"), end.alias("at")))
 
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
     masked = F.aggregate(ordered, start, replace, lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
