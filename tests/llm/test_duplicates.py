@@ -86,6 +86,15 @@ def test_one_document_of_a_group_stays_with_its_columns(spark):
     assert drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_are_judged_on_their_own(spark):
+    rows = [(5, "a b c d e f", "p"), (5, "g h i j k l", "q"), (5, "g h i j k l", "q"), (5, "m n o p q r", "r")]
+    rows += [(3, "A b c d e f", "s"), (9, "G h i j k l", "t"), (None, "a b c d e f", "u")]
+    docs = spark.createDataFrame(rows, DOCS)
+    kept = drop_near_duplicates(docs)
+    assert kept.schema == docs.schema
+    assert Counter(map(tuple, kept.collect())) == Counter([rows[1], rows[3], rows[4], rows[6]])
+
+
 def test_suffix_arrays_match_sorting():
     draw = random.Random(1)
     for _ in range(2000):

@@ -21,6 +21,7 @@ from wordloom.llm.arrow_text import text_slices
 from wordloom.llm.components import connected_components
 from wordloom.llm.groups import block_pairs, spanning_labels
 from wordloom.llm.shingles import distinct_sets, mix, shingle_hashes
+from wordloom.operators.ranking import global_rank
 from wordloom.session import materialize
 
 # With 28 bands of 6 values a pair of similarity 0.8 shares no band with a
@@ -86,13 +87,30 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, that of the smallest ``doc_id``.
 
-    Of rows that agree in ``doc_id`` one stays; rows without one all stay.
+    Of rows that agree in ``doc_id`` and ``text`` one stays; rows without an id
+    all stay.  Different texts under one id are judged each on its own.
     """
-    found = near_duplicates(docs, shingle_words, min_percent)
+    rows = _numbered(docs)
+    found = near_duplicates(rows.select(F.col("_number").alias("doc_id"), "text"), shingle_words, min_percent)
     dropped = found.where(~F.col("kept")).select(F.col("doc_id").alias("_dropped")).distinct()
-    rest = docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
-    alone = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return rest.withColumn("_alone", alone).dropDuplicates(["doc_id", "_alone"]).drop("_alone")
+    rest = rows.join(dropped, rows["_number"] == dropped["_dropped"], "left_anti")
+    alone = F.when(F.col("_number").isNull(), F.monotonically_increasing_id())
+    return rest.withColumn("_alone", alone).dropDuplicates(["_number", "_alone"]).select(docs.columns)
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``_number`` for each text of each ``doc_id``, in the order of the ids.
+
+    That is the id itself, unless some id stands for several texts.
+    """
+    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
+    texts = hashed.where(F.col("doc_id").isNotNull()).select("doc_id", "_text_hash")
+    several = texts.groupBy("doc_id").agg(F.min("_text_hash").alias("low"), F.max("_text_hash").alias("high"))
+    if several.where("low < high").isEmpty():
+        return docs.withColumn("_number", F.col("doc_id"))
+    numbers = global_rank(texts.distinct(), [F.col("doc_id"), F.col("_text_hash")], "_number")
+    # A merge join at any size: the numbers grow with the corpus.
+    return materialize(hashed.join(numbers.hint("merge"), ["doc_id", "_text_hash"], "left"), "numbered-texts")
 
 
 def _signatures(
