@@ -147,6 +147,14 @@ def test_sources_reach_their_weights(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_documents_without_an_id_are_drawn_one_by_one(spark):
+    docs = spark.range(4000).select(F.lit(None).cast("long").alias("doc_id"), F.lit("s").alias("source"), F.col("id").alias("n"))
+    mixed = mix_sources(docs)
+    # Poisson: for a mean of 1 a share of exp(-1) is left out.
+    assert mixed.count() == pytest.approx(4000, rel=0.08)
+    assert 1 - mixed.distinct().count() / 4000 == pytest.approx(2.718281828**-1, abs=0.04)
+
+
 def test_pages_come_back_from_their_packages(spark, scratch_dir):
     long = "<p>é</p>" * 300
     rows = [(1, "http://a/x y\n", long), (2, None, long), (3, "u", long + "!"), (4, "u", "short"), (5, "u", "short"), (6, "u", None), (7, "u", "\r\n\r\n"), (8, "u", "z" * 5_000_000)]

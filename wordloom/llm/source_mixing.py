@@ -3,7 +3,7 @@
 A source's mean repetition rate is its target share of the mixture over its
 share of the corpus.  Every document draws its number of copies from the
 Poisson distribution with that mean, by inverting the distribution at a uniform
-value hashed from its id.  Draws need no knowledge of other documents, and a
+value hashed from its id, or from the whole row where it has none.  Draws need no knowledge of other documents, and a
 recomputed task makes the same ones.
 """
 
@@ -39,8 +39,8 @@ def mix_sources(
     number of the copy, from 1.
 
     Documents with a null source form a source of their own.  Rows that agree
-    in ``key`` get the same number of copies, as do all with a null key.  The
-    order is that of a hash of key and copy number within and across the
+    in ``key`` get the same number of copies; a row with a null key has a draw
+    of its own, which only equal rows share.  The order is that of a hash of key and copy number within and across the
     partitions, so neighbouring rows come from all over the corpus.
     """
     sizes = docs.groupBy(F.col(source).alias("_source")).agg(F.count("*").alias("_n"))
@@ -59,10 +59,14 @@ def mix_sources(
         .withColumn("_cdf", _poisson_cdf(F.col("_mean") / F.col("_parts")))
         .select("_source", "_parts", "_cdf")
     )
-    rows = docs.select(F.struct("*").alias("_row"), F.col(key).alias("_key"), F.col(source).alias("_own"))
+    # Null where there is a key; a hash passes over nulls.
+    unkeyed = F.when(F.col(key).isNull(), F.xxhash64(F.struct("*")))
+    rows = docs.select(
+        F.struct("*").alias("_row"), F.col(key).alias("_key"), unkeyed.alias("_unkeyed"), F.col(source).alias("_own")
+    )
     drawn = rows.join(bounded_broadcast(rates), F.col("_own").eqNullSafe(F.col("_source")))
     # The upper 53 bits of a hash, as a value from 0 to below 1.
-    uniform = lambda part: F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_key", part), 11) / F.lit(2.0**53)
+    uniform = lambda part: F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_key", "_unkeyed", part), 11) / F.lit(2.0**53)
     copies = F.aggregate(
         F.sequence(F.lit(1), "_parts"),
         F.lit(0),
