@@ -157,7 +157,7 @@ def test_documents_without_an_id_are_drawn_one_by_one(spark):
 
 def test_pages_come_back_from_their_packages(spark, scratch_dir):
     long = "<p>é</p>" * 300
-    rows = [(1, "http://a/x y\n", long), (2, None, long), (3, "u", long + "!"), (4, "u", "short"), (5, "u", "short"), (6, "u", None), (7, "u", "\r\n\r\n"), (8, "u", "z" * 5_000_000)]
+    rows = [(1, "http://a/x y\n", long), (2, None, long), (3, "u", long + "!"), (4, "u", "short"), (5, "u", "short"), (6, "u", None), (7, "u", "\r\n\r\n"), (8, "u", "z" * 5_000_000), (None, "u", long)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").select("page_id", "url", F.col("html").cast("binary").alias("payload"))
     packages = zipped_warc.write_packages(zipped_warc.with_revisits(pages), scratch_dir)
     got = {r["page_id"]: r for r in zipped_warc.read_packages(packages).collect()}
@@ -167,7 +167,7 @@ def test_pages_come_back_from_their_packages(spark, scratch_dir):
         assert got[page]["payload_bytes"] == len(data) and got[page]["payload_digest"] == hashlib.sha1(data).hexdigest()
         assert got[page]["payload"] == (None if page == 1 else data)
     assert (got[1]["record_type"], got[1]["refers_to"], got[1]["url"]) == ("revisit", 2, "http://a/x%20y%0A")
-    assert Counter(r["record_type"] for r in got.values()) == {"response": 7, "revisit": 1}
+    assert Counter(r["record_type"] for r in got.values()) == {"response": 8, "revisit": 1}
     empty = zipped_warc.write_packages(zipped_warc.with_revisits(pages.limit(0)), scratch_dir)
     assert zipped_warc.read_packages(empty).count() == 0
 

@@ -43,7 +43,8 @@ def write_packages(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     with the payload; otherwise a ``revisit`` that names the record with the
     same payload and keeps only its length and digest.  Each task writes one
     package under a name of its own, so a task that runs again leaves an
-    unlisted file and no damage.  ``date`` is the time of the capture.
+    unlisted file and no damage.  ``date`` is the time of the capture.  A page
+    without ``page_id`` gets a random record id, and reads back without one.
     """
 
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,9 +96,10 @@ def _stored(name: str) -> zipfile.ZipInfo:
 def _record(page: dict, date: str) -> bytes:
     payload = page["payload"] or b""
     revisit = page["refers_to"] is not None
+    name = uuid.uuid4().urn if page["page_id"] is None else f"urn:page:{page['page_id']}"
     fields = {
         "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": f"<urn:page:{page['page_id']}>",
+        "WARC-Record-ID": f"<{name}>",
         "WARC-Date": date,
         "WARC-Payload-Digest": f"sha1:{hashlib.sha1(payload).hexdigest()}",
         "Content-Type": "application/http; msgtype=response",
@@ -204,7 +206,8 @@ def _parsed(record: bytes) -> tuple:
     head, _, rest = record.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode("utf-8").split("\r\n")[1:])
     http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    page = lambda field: int(fields[field].removeprefix("<urn:page:").rstrip(">")) if field in fields else None
+    numbered = lambda name: name.startswith("<urn:page:")
+    page = lambda field: int(fields[field][len("<urn:page:") : -1]) if numbered(fields.get(field, "")) else None
     common = page("WARC-Record-ID"), fields.get("WARC-Target-URI"), fields["WARC-Type"], page("WARC-Refers-To")
     if fields["WARC-Type"] == "revisit":
         length = int(http.rpartition(b"Content-Length: ")[2])
