@@ -67,11 +67,24 @@ def test_document_tokens_words_laws(spark):
 
 def test_every_file_with_known_words_has_a_main_topic(spark):
     data_dir = sf_dir("sf0.01")
-    rows = corpus.corpus_topics(spark, data_dir, topics=4).collect()
+    found = corpus.corpus_topics(spark, data_dir, topics=4).collect()
+    rows = [r for r in found if r["topic"] is not None]
     files = corpus.document_token_counts(spark, data_dir).where("n_words > 500").collect()
     assert {r["file_id"] for r in files} <= {r["file_id"] for r in rows}
     assert len({r["file_id"] for r in rows}) == len(rows)
     assert all(0 <= r["topic"] < 4 and 0.25 <= r["share"] <= 1 and len(r["topic_words"]) == 10 for r in rows)
+    every = corpus.document_token_counts(spark, data_dir).select("file_id").collect()
+    assert sorted(r["file_id"] for r in found) == sorted(r["file_id"] for r in every)
+    assert all(r["share"] == 0 and r["topic_words"] is None for r in found if r["topic"] is None)
+
+
+def test_files_without_shared_words_have_a_row_without_a_topic(spark):
+    # The smallest corpus folders have files with no word that ten files share.
+    for folder in ("sf0.001", "odd"):
+        files = corpus.document_token_counts(spark, sf_dir(folder)).select("file_id").collect()
+        rows = corpus.corpus_topics(spark, sf_dir(folder), topics=2).collect()
+        assert sorted(str(r["file_id"]) for r in rows) == sorted(str(r["file_id"]) for r in files)
+        assert all((r["topic"] is None) == (r["share"] == 0) for r in rows)
 
 
 def test_stop_stats_add_up(spark):

@@ -115,14 +115,16 @@ def corpus_topics(spark: SparkSession, data_dir: str, topics: int = 10, seed: in
     (the 20,000 most frequent found in at least ten files).  Returns
     ``(file_id, topic, share, topic_words)``: the topic with the largest share
     of the file, and the ten words that weigh most in that topic.  Files
-    without such words have no row.
+    without such words have a null topic and a share of 0.
     """
     files = distinct_files(text_files(spark, data_dir, spread_out=False), "body")
     docs = materialize(files.select("file_id", word_tokens(F.col("body")).alias("tokens")), "file-tokens")
     stop = {r["word"] for r in spanish_stop_words(spark, data_dir).collect()}
     terms = [t for t in vocabulary_terms(fit_vocabulary(docs, "tokens")) if t not in stop]
     if not terms:
-        return local_frame(spark, [], "file_id BIGINT, topic INT, share DOUBLE, topic_words ARRAY<STRING>")
+        return docs.selectExpr(
+            "file_id", "cast(null AS int) AS topic", "cast(0 AS double) AS share", "cast(null AS array<string>) AS topic_words"
+        )
     with_words = docs.withColumn("tokens", F.coalesce("tokens", F.array().cast("array<string>")))
     known = materialize(count_vectorizer(terms, "tokens").transform(with_words).select("file_id", "features"), "file-vectors")
     model = LDA(k=topics, seed=seed, maxIter=20, subsamplingRate=0.2).fit(known)
@@ -132,9 +134,10 @@ def corpus_topics(spark: SparkSession, data_dir: str, topics: int = 10, seed: in
         "topic INT, topic_words ARRAY<STRING>",
     )
     shares = model.transform(known).select("file_id", vector_to_array("topicDistribution").alias("shares"))
-    main = shares.withColumn("share", F.array_max("shares")).where("share > 0")
-    main = main.withColumn("topic", (F.array_position("shares", F.col("share")) - 1).cast("int"))
-    return main.join(F.broadcast(words), "topic").select("file_id", "topic", "share", "topic_words")
+    main = shares.withColumn("share", F.array_max("shares"))
+    place = F.when(F.col("share") > 0, F.array_position("shares", F.col("share")) - 1)
+    main = main.withColumn("topic", place.cast("int"))
+    return main.join(F.broadcast(words), "topic", "left").select("file_id", "topic", "share", "topic_words")
 
 
 def word_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
