@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,11 +13,15 @@ from wordloom.llm.compression_quality import fit_quality, score_quality
 from wordloom.llm.contextual_identifiers import FORMATS, LEARNED, find_identifiers
 from wordloom.llm.counterfactual_toxicity import fit_toxicity, score_toxicity
 from wordloom.llm.cross_polytope import similar_vectors
+from wordloom.llm.digest_merge import exact_duplicates
 from wordloom.llm.hamming_index import nearest_vectors
+from wordloom.llm.middle_filling import fill_in_middle, restore_text
 from wordloom.llm.minmax_duplicates import near_duplicates
 from wordloom.llm.repeated_passages import remove_repeats
 from wordloom.llm.source_mixing import mix_sources
+from wordloom.llm.vector_codes import compress_vectors
 from wordloom.llm.zipped_warc import read_packages, with_revisits, write_packages
+from wordloom.operators.joins import bounded_broadcast
 from wordloom.session import work_dir
 
 # Score from which a text counts as good, or as toxic.
@@ -114,3 +119,37 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the 400-byte strings that occur more than once, as counts and a digest of the rest."""
     rest = remove_repeats(_table(spark, data_dir, "documents"), min_bytes=400)
     return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents grouped by equal texts; the largest id of each group stays."""
+    found = exact_duplicates(_table(spark, data_dir, "documents"), keep="largest")
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def document_middle_filling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents arranged for fill-in-the-middle training: their form, lengths, and digests of both directions."""
+    formed = restore_text(fill_in_middle(_table(spark, data_dir, "documents")))
+    return formed.select(
+        "doc_id",
+        F.col("n_tokens").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2("restored", 256).alias("restored_sha256"),
+    )
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings as 16-byte codes, with their errors, those of their label, and a digest of the codebooks."""
+    codes, codebooks = compress_vectors(_table(spark, data_dir, "embeddings"), carry=["label"])
+    components = ",".join(str(int(x)) for book in codebooks for x in book.ravel())
+    totals = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return codes.join(bounded_broadcast(totals), F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id",
+        F.lower(F.hex("entry_numbers")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
