@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from wordloom.llm import repeated_passages
+from wordloom.llm import repeated_passages, shingles
 from wordloom.llm.components import connected_components
 from wordloom.llm.cross_polytope import similar_vectors
 from wordloom.llm.groups import block_pairs
@@ -191,3 +191,18 @@ def test_nearest_vectors_reach_the_recall_and_rank_exactly(spark):
     few = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [1.0, 0.0])], "vec_id long, embedding array<double>")
     assert [tuple(r) for r in nearest_vectors(few, few.where("vec_id = 2")).orderBy("rank").collect()] == [(2, 1, 1, 1.0), (2, 2, 3, 1.0)]
     assert nearest_vectors(few.limit(0), few).count() == 0
+
+
+def test_shingles_do_not_depend_on_how_texts_are_read(monkeypatch):
+    draw = random.Random(9)
+    texts = ["".join(draw.choice("aB \té") for _ in range(draw.randrange(120))).encode() for _ in range(60)] + [b"x" * 500, b""]
+    raw = np.frombuffer(b"".join(texts), np.uint8)
+    offsets = np.cumsum([0, *map(len, texts)])
+    want = shingles.shingle_hashes(raw, offsets, 3)
+    for block in (1, 7, 64):
+        monkeypatch.setattr(shingles, "_BLOCK", block)
+        shingles._power_table.cache_clear()
+        got = shingles.shingle_hashes(raw, offsets, 3)
+        assert np.array_equal(got[0], want[0]) and np.array_equal(got[1], want[1])
+    monkeypatch.undo()
+    shingles._power_table.cache_clear()

@@ -10,12 +10,13 @@ import re
 import zipfile
 from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from wordloom.llm import zipped_warc
-from wordloom.llm.byte_bpe import decode, encode, read_ranks
+from wordloom.llm import byte_bpe, zipped_warc
+from wordloom.llm.byte_bpe import LETTER, NUMBER, SPACE, _tables, decode, encode, read_ranks
 from wordloom.llm.compression_quality import fit_quality, score_quality
 from wordloom.llm.contextual_identifiers import find_identifiers, mask_identifiers
 from wordloom.llm.counterfactual_toxicity import drop_toxic, fit_toxicity, score_toxicity
@@ -41,6 +42,29 @@ def test_encoding_equals_the_tokenizer_and_decodes_to_the_text(spark):
     assert encode(docs.limit(0), path).count() == 0
 
 
+def test_every_code_point_has_the_tokenizers_class():
+    text = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
+    single = {bytes([b]): b for b in range(256)}
+    classes = _tables()[0]
+    for kind, expression in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\s+")):
+        matched = bytes(tiktoken.Encoding("test", pat_str=expression, mergeable_ranks=single, special_tokens={}).encode_ordinary(text))
+        assert [c for c in map(chr, np.flatnonzero(classes == kind)) if not "\ud800" <= c < "\ue000"] == sorted(matched.decode())
+
+
+def test_long_texts_are_encoded_in_parts(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "SLICE_BYTES", 50)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    known = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=read_ranks(path), special_tokens={})
+    draw = random.Random(8)
+    pieces = byte_bpe._Pieces(read_ranks(path))
+    for _ in range(200):
+        text = "".join(draw.choice("'stmd  \n a1é!-\u00a0\u3000漢😀") for _ in range(400))
+        raw = np.frombuffer(text.encode(), np.uint8)
+        ids, ends, cuts, last = byte_bpe._encode_parts(raw, np.array([0, len(raw)]), pieces)
+        assert ids.tolist() == known.encode_ordinary(text)
+        assert (ends.tolist(), last.tolist(), cuts[-1]) == ([0, len(ids)], [0, len(cuts)], len(raw))
+
+
 def made_up_reviews():
     """Invented sentences: insults are toxic; one group is named in toxic ones more often than others."""
     draw = random.Random(5)
@@ -123,6 +147,22 @@ def test_words_before_identifiers_reveal_unknown_formats(spark):
     assert mask_identifiers(docs.limit(0)).count() == 0
 
 
+def invented_cards(n):
+    """Numbers of sixteen digits that pass the Luhn check."""
+    valid = lambda d: sum(x if i % 2 == 0 else 2 * x - 9 * (x > 4) for i, x in enumerate(reversed(d))) % 10 == 0
+    ends = (f"{i:04d}" for i in range(10_000) if valid([int(c) for c in f"411111111111{i:04d}"]))
+    return [f"4111 1111 1111 {next(ends)}" for _ in range(n)]
+
+
+@pytest.mark.parametrize("seeds", [[f"{a}{b}@mail.example" for a in "abcdefgh" for b in "klmno"], invented_cards(40)])
+def test_every_known_format_reveals_others(spark, seeds):
+    rows = [(i, f"some text then member reference:\t {seed} and more") for i, seed in enumerate(seeds)]
+    rows.append((100, f"{'long' * 30} please note member reference: QX-77-4821, thanks"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in mask_identifiers(docs).collect()}
+    assert got[100].endswith("note member reference: <CONTEXT>, thanks")
+
+
 def test_nothing_stays_of_overlapping_identifiers(spark):
     # Invented identifiers: the digits before the name belong to both; the card number lies within an address.
     rows = [(1, "call +1 555 010 9999 42jane@mail.example now"), (2, "to 4111111111111111@mail.example now")]
@@ -172,6 +212,22 @@ def test_pages_come_back_from_their_packages(spark, scratch_dir):
     assert zipped_warc.read_packages(empty).count() == 0
 
 
+def test_one_page_id_with_several_payloads(spark, scratch_dir):
+    a, b = b"a" * 2000, b"b" * 2000
+    pages = spark.createDataFrame([(1, "u", a), (1, "u", b), (2, "u", b), (2, "u", b)], "page_id long, url string, payload binary")
+    got = zipped_warc.read_packages(zipped_warc.write_packages(zipped_warc.with_revisits(pages), scratch_dir)).collect()
+    digest = {name: hashlib.sha1(data).hexdigest() for name, data in (("a", a), ("b", b))}
+    assert Counter((r["page_id"], r["payload_digest"], r["refers_to"]) for r in got) == {
+        (1, digest["a"], None): 1, (1, digest["b"], 2): 1, (2, digest["b"], None): 2
+    }
+
+
+def test_ranges_are_read_by_several_tasks(spark, scratch_dir):
+    pages = spark.range(64).selectExpr("id AS page_id", "'u' AS url", "cast(repeat('x', 50) AS binary) AS payload", "cast(null AS long) AS refers_to")
+    records = zipped_warc.read_packages(zipped_warc.write_packages(pages.coalesce(1), scratch_dir), range_bytes=1)
+    assert records.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_directories_with_zip64_parts(monkeypatch):
     # Small limits make the writer use the 64-bit fields that large archives need.
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 10)

@@ -26,7 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wordloom.llm.arrays import ranges
-from wordloom.llm.arrow_text import text_slices
+from wordloom.llm.arrow_text import SLICE_BYTES, text_slices
+from wordloom.llm.shingles import SPACES as _ASCII_SPACE
 
 # Distinct pieces that a task remembers before it starts afresh.
 CACHED_PIECES = 500_000
@@ -41,6 +42,17 @@ CLOSED, LETTERS, NUMBERS, OTHERS, PREFIX, SUFFIX_1, SUFFIX_2, SPACES = range(8)
 # Code points with the Unicode property White_Space.
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
+# First and last code points of the letters and numbers that came with Unicode 16, which Python may not know yet.
+NEWER_LETTERS = [
+    (0x1C89, 0x1C8A), (0xA7CB, 0xA7CD), (0xA7DA, 0xA7DC), (0x105C0, 0x105F3), (0x10D4A, 0x10D65), (0x10D6F, 0x10D85),
+    (0x10EC2, 0x10EC4), (0x11380, 0x11389), (0x1138B, 0x1138B), (0x1138E, 0x1138E), (0x11390, 0x113B5), (0x113B7, 0x113B7),
+    (0x113D1, 0x113D1), (0x113D3, 0x113D3), (0x11BC0, 0x11BE0), (0x13460, 0x143FA), (0x16100, 0x1611D), (0x16D40, 0x16D6C),
+    (0x18CFF, 0x18CFF), (0x1E5D0, 0x1E5ED), (0x1E5F0, 0x1E5F0),
+]
+NEWER_NUMBERS = [
+    (0x10D40, 0x10D49), (0x116D0, 0x116E3), (0x11BF0, 0x11BF9), (0x16130, 0x16139), (0x16D70, 0x16D79), (0x1CCF0, 0x1CCF9),
+    (0x1E5F1, 0x1E5FA),
+]
 
 def _step(state: int, symbol: int) -> tuple[int, bool]:
     """The next state, and whether a piece begins at this code point."""
@@ -73,6 +85,9 @@ def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     kinds = {"L": LETTER, "N": NUMBER}
     classes = np.array([kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(0x110000)], np.uint8)
     classes[WHITE_SPACE] = SPACE
+    for newer, kind in ((NEWER_LETTERS, LETTER), (NEWER_NUMBERS, NUMBER)):
+        for low, high in newer:
+            classes[low : high + 1] = kind
     functions = [tuple(_step(state, symbol)[0] for state in range(8)) for symbol in range(8)]
     functions += [(f[CLOSED],) * 8 for f in functions]
     generators, number = list(functions), {}
@@ -206,7 +221,7 @@ def encode(docs: DataFrame, rank_file: str, key: str = "doc_id", text: str = "te
             for rows, raw, offsets in text_slices(batch, text):
                 if len(pieces) > CACHED_PIECES:
                     pieces = _Pieces(ranks.value)
-                ids, ends, piece_ends, last = _encode_slice(raw, offsets, pieces)
+                ids, ends, piece_ends, last = _encode_parts(raw, offsets, pieces)
                 tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
                 cuts = pa.ListArray.from_arrays(pa.array(last, pa.int32()), pa.array(piece_ends))
                 yield pa.RecordBatch.from_arrays([rows.column(key), tokens, cuts], names=[key, "token_ids", "piece_ends"])
@@ -215,6 +230,27 @@ def encode(docs: DataFrame, rank_file: str, key: str = "doc_id", text: str = "te
     return docs.select(key, text).mapInArrow(tasks, schema)
 
 
+def _encode_parts(
+    raw: np.ndarray, offsets: np.ndarray, pieces: _Pieces
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """As :func:`_encode_slice`, with a very long text encoded in parts.
+
+    White space after another character always begins a piece, whatever comes
+    before it, so a text can be cut there.
+    """
+    if len(offsets) > 2 or len(raw) <= SLICE_BYTES:
+        return _encode_slice(raw, offsets, pieces)
+    blank = _ASCII_SPACE[raw]
+    cuts = np.flatnonzero(blank[1:] & ~blank[:-1]) + 1
+    # A byte that only ends a wider space would look like a character.
+    cuts = cuts[raw[cuts - 1] < 0x80]
+    cuts = np.unique(cuts[np.searchsorted(cuts, np.arange(SLICE_BYTES, cuts[-1], SLICE_BYTES))]) if len(cuts) else cuts
+    edges = [0, *cuts.tolist(), len(raw)]
+    parts = [_encode_slice(raw[a:b], np.array([0, b - a]), pieces) for a, b in zip(edges, edges[1:])]
+    ids, piece_ends = np.concatenate([p[0] for p in parts]), np.concatenate([p[2] + a for p, a in zip(parts, edges)])
+    return ids, np.array([0, len(ids)], np.int32), piece_ends.astype(np.int32), np.array([0, len(piece_ends)], np.int32)
+
+
 def _encode_slice(
     raw: np.ndarray, offsets: np.ndarray, pieces: _Pieces
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -36,8 +36,6 @@ LEARNED = "context"
 MENTION = r"\+[0-9][\x20().0-9-]+[0-9]|(?<!\S)[^\s0-9]*+[0-9]\S*+"
 # Marks around a mention that do not belong to it.
 LEADING, TRAILING = r"^[^\p{L}\p{N}+]+", r"[^\p{L}\p{N}]+$"
-# Characters before a mention that are searched for its last two words.
-CONTEXT_CHARS = 64
 # Matches of a text are handled in blocks of this many, so that time and memory stay linear in their number.
 BLOCK = 256
 
@@ -67,6 +65,8 @@ def find_identifiers(
     """
     text = F.coalesce("text", F.lit(""))
     known = F.concat(*[_format_spans(text, kind) for kind in FORMATS])
+    unknown = F.when(F.col("text").rlike("[0-9]"), _mentions(F.col("text"))).otherwise(F.expr(_NO_MENTIONS))
+    seeds = F.transform(F.filter("known", lambda k: k["pattern"] != ""), lambda k: _mention(k, F.lit(True)))
     scanned = docs.select(
         F.monotonically_increasing_id().alias("_id"),
         F.struct("doc_id", *([F.struct("*").alias("row")] if carry else [])).alias("doc"),
@@ -75,8 +75,8 @@ def find_identifiers(
     ).select(
         "_id",
         "doc.*",
-        "known",
-        F.when(F.col("text").rlike("[0-9]"), _mentions(F.col("text"))).otherwise(F.expr(_NO_MENTIONS)).alias("mentions"),
+        F.transform("known", lambda k: F.struct(*[k[c].alias(c) for c in ("kind", "start", "end")])).alias("known"),
+        F.concat(seeds, unknown).alias("mentions"),
     )
     # Written once: the ids below stay with their rows.
     scanned = materialize(scanned, "identifiers")
@@ -159,10 +159,14 @@ def _format_spans(text: Column, kind: str) -> Column:
     spans = F.transform(
         F.filter(F.flatten(_pieces(text, expression)), lambda p: _is_valid(kind, p["match"])),
         lambda p: F.struct(
-            F.lit(kind).alias("kind"), p["start"].alias("start"), (p["start"] + F.length(p["match"])).alias("end")
+            F.lit(kind).alias("kind"),
+            p["start"].alias("start"),
+            (p["start"] + F.length(p["match"])).alias("end"),
+            F.xxhash64(p["match"]).alias("instance"),
+            _last_words(p["before"]).alias("pattern"),
         ),
     )
-    none = F.expr("cast(array() as array<struct<kind:string,start:int,end:int>>)")
+    none = F.expr("cast(array() as array<struct<kind:string,start:int,end:int,instance:bigint,pattern:string>>)")
     return F.when(text.rlike(hint), spans).otherwise(none)
 
 
@@ -189,19 +193,27 @@ def _luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.least(F.length(digits), F.lit(19)) - 1), F.lit(0), add)
 
 
+def _last_words(text: Column) -> Column:
+    """The last two words before an identifier, in lower case and with single spaces."""
+    return F.lower(F.substring_index(F.trim(F.regexp_replace(text, r"\s+", " ")), " ", -2))
+
+
+def _mention(m: Column, seed: Column) -> Column:
+    return F.struct(*[m[c].alias(c) for c in ("start", "end", "instance", "pattern")], seed.alias("seed"))
+
+
 def _mentions(text: Column) -> Column:
-    """Identifier-like strings with their positions, the two words before them, and whether ``known`` has them."""
+    """Identifier-like strings outside the ``known`` ones, with their positions and the two words before them."""
 
     def mention(p):
         lead = F.length(F.regexp_extract(p["match"], LEADING, 0))
         core = F.regexp_replace(F.regexp_replace(p["match"], LEADING, ""), TRAILING, "")
-        near = F.lower(F.substring(p["before"], -CONTEXT_CHARS, CONTEXT_CHARS))
         start = p["start"] + lead
         return F.struct(
             start.alias("start"),
             (start + F.length(core)).alias("end"),
             F.xxhash64(core).alias("instance"),
-            F.regexp_extract(near, r"(?:(?<!\S)\S++\s++)?(?<!\S)\S++\s*+$", 0).alias("pattern"),
+            _last_words(p["before"]).alias("pattern"),
         )
 
     def overlapping(spans, start, end):
@@ -215,8 +227,8 @@ def _mentions(text: Column) -> Column:
             lambda p: (F.length(p["match"]) >= MIN_CHARS)
             & (F.length(F.regexp_replace(p["match"], "[^0-9]", "")) >= MIN_DIGITS),
         )
-        seeded = lambda m, spans: m.withField("seed", F.size(overlapping(spans, m["start"], m["end"])) > 0)
-        return _let(near, lambda spans: F.transform(long, lambda p: _let(mention(p), lambda m: seeded(m, spans))))
+        placed = F.transform(long, lambda p: _let(mention(p), lambda m: _mention(m, F.lit(False))))
+        return _let(near, lambda spans: F.filter(placed, lambda m: F.size(overlapping(spans, m["start"], m["end"])) == 0))
 
     return F.filter(F.flatten(F.transform(_pieces(text, MENTION), mentions_of)), lambda m: m["pattern"] != "")
 

@@ -24,7 +24,6 @@ _MARKS = (PREFIX, SUFFIX, MIDDLE)
 PLAIN, PREFIX_FIRST, SUFFIX_FIRST = "plain", "psm", "spm"
 
 _DRAWS = ["first_cut", "second_cut", "moved", "order"]
-_SLICE_BYTES = 250_000
 _FORMED = "doc_id long, output string, form string, n_tokens long, prefix_chars long, middle_chars long"
 
 
@@ -46,7 +45,7 @@ def fill_in_middle(docs: DataFrame, seed: int = 42, moved_percent: int = 50, suf
 
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, raw, offsets in text_slices(batch, limit=_SLICE_BYTES):
+            for rows, raw, offsets in text_slices(batch):
                 drawn = [rows.column(c).to_pylist() for c in _DRAWS]
                 cuts = _token_ends(raw, offsets)
                 formed = []
@@ -72,7 +71,7 @@ def restore_text(formed: DataFrame, output: str = "output") -> DataFrame:
 
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, raw, offsets in text_slices(batch, output, _SLICE_BYTES):
+            for rows, raw, offsets in text_slices(batch, output):
                 forms = rows.column("form").to_pylist()
                 texts = [restore(t, f) for t, f in zip(_texts(raw, offsets), forms)]
                 restored = pa.array(texts, pa.binary()).cast(pa.string())

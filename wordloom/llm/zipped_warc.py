@@ -29,6 +29,8 @@ RECORDS = "archive/data.warc.gz"
 INDEX = "indexes/index.tsv"
 # Bytes of records that one range read fetches, unless a single record is longer.
 RANGE_BYTES = 4_000_000
+# Ranges that a task reads one after another, when there are many.
+TASK_RANGES = 16
 
 READ_SCHEMA = (
     "page_id long, url string, record_type string, refers_to long, payload binary, payload_bytes long, payload_digest string"
@@ -71,16 +73,24 @@ def write_packages(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     return materialize(columns.mapInArrow(tasks, "path string"), "packages")
 
 
-def read_packages(packages: DataFrame) -> DataFrame:
-    """All records of the packages in ``path``.
+def read_packages(packages: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """All records of the packages in ``path``, read in ranges of up to ``range_bytes``.
 
     Returns ``page_id``, ``url``, ``record_type``, ``refers_to``, ``payload``
     (null for a revisit), ``payload_bytes`` and ``payload_digest``, the SHA-1 in
     hexadecimal.  Both are those of the full payload: taken from the payload
     itself, or from what a revisit notes.
     """
-    parts = packages.select("path").mapInArrow(_record_ranges, "path string, start long, lengths array<int>")
-    return parts.repartition("path", "start").mapInArrow(_read_records, READ_SCHEMA)
+    parts = materialize(
+        packages.select("path").mapInArrow(
+            lambda batches: _record_ranges(batches, range_bytes), "path string, start long, lengths array<int>"
+        ),
+        "record-ranges",
+    )
+    # The ranges themselves are small rows: without a number of its own, Spark would give them all to one task.
+    ranges, cores = parts.count(), packages.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(ranges, cores), ranges // TASK_RANGES)
+    return parts.repartition(tasks, "path", "start").mapInArrow(_read_records, READ_SCHEMA)
 
 
 def _file_system(path: str) -> tuple[fs.FileSystem, str]:
@@ -163,7 +173,7 @@ def _wide_numbers(extra: bytes) -> list[int]:
     return []
 
 
-def _record_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _record_ranges(batches: Iterator[pa.RecordBatch], range_bytes: int) -> Iterator[pa.RecordBatch]:
     """Runs of neighbouring records that are read together, from each package's index."""
     for batch in batches:
         for path in batch.column("path").to_pylist():
@@ -175,7 +185,7 @@ def _record_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 entries = [tuple(map(int, line.split(b"\t"))) for line in file.read(length).splitlines()]
             runs: list[tuple[int, list[int]]] = []
             for offset, size in entries:
-                if not runs or offset + size - runs[-1][0] > RANGE_BYTES:
+                if not runs or offset + size - runs[-1][0] > range_bytes:
                     runs.append((offset, []))
                 runs[-1][1].append(size)
             base = members[RECORDS][0]
@@ -218,9 +228,12 @@ def _parsed(record: bytes) -> tuple:
 def with_revisits(pages: DataFrame, min_bytes: int = 1000) -> DataFrame:
     """Add ``refers_to``: of pages with equal payloads, the largest ``page_id``, null for that page itself.
 
-    Payloads under ``min_bytes`` always stay on their own.
+    Payloads under ``min_bytes`` always stay on their own.  Where one ``page_id``
+    has several payloads, each is judged by itself.
     """
-    digests = pages.where(F.octet_length("payload") >= min_bytes).select("page_id", F.sha2("payload", 256).alias("digest"))
-    last = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("first"))
-    repeated = digests.join(last.where("first < refers_to"), "digest").where("page_id < refers_to")
-    return pages.join(repeated.select("page_id", "refers_to").distinct(), "page_id", "left")
+    long = F.octet_length("payload") >= min_bytes
+    digested = pages.drop("refers_to").withColumn("_digest", F.when(long, F.sha2("payload", 256)))
+    digests = digested.where(long).select("page_id", "_digest")
+    last = digests.groupBy("_digest").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("first"))
+    repeated = digests.distinct().join(last.where("first < refers_to"), "_digest").where("page_id < refers_to")
+    return digested.join(repeated.drop("first"), ["page_id", "_digest"], "left").select(*pages.drop("refers_to").columns, "refers_to")
