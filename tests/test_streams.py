@@ -16,7 +16,7 @@ import pytest
 
 from oracle import assert_same_rows, duck, sf_dir
 from wordloom.plans import stream
-from wordloom.sources.tables import LINE_DELIVERY_SCHEMA
+from wordloom.sources.tables import LINE_DELIVERY_SCHEMA, STREAM_LINE_SCHEMA
 from wordloom.streaming import jobs
 from wordloom.streaming.lines import read_line_stream
 
@@ -119,8 +119,55 @@ def test_delay_counts_from_the_last_kept_delivery(spark, scratch_dir):
         jobs.start_dedup_within_delay(lines, os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")).awaitTermination()
     got = jobs.read_kept_deliveries(spark, os.path.join(scratch_dir, "out")).collect()
     assert sorted(r["delivery_id"] for r in got) == [1, 3, 5, 8, 9]
-    remembered = spark.read.parquet(os.path.join(scratch_dir, "out.recent", "batch_id=2")).collect()
-    assert [r["line_id"] for r in remembered] == [8]
+    # Half an hour after its last delivery, line 7 is remembered for late ones only; the older folders are gone.
+    remembered = spark.read.parquet(os.path.join(scratch_dir, "out.waiting", "batch_id=2")).collect()
+    assert sorted((r["line_id"], r["kept"]) for r in remembered) == [(7, True), (8, False)]
+    assert sorted(os.listdir(os.path.join(scratch_dir, "out.waiting"))) == ["batch_id=1", "batch_id=2"]
+
+
+def test_order_of_arrival_does_not_change_what_is_kept(spark, scratch_dir):
+    # Made-up deliveries of five lines within an hour, in seconds, dealt over three micro-batches at random.
+    import datetime
+    import random
+
+    draw = random.Random(4)
+    start = datetime.datetime(2024, 3, 4, tzinfo=datetime.timezone.utc)
+    rows = [(i, draw.choice([7, 7, 7, 8, 9, 10, None]), draw.randrange(0, 3600, 30)) for i in range(300)]
+    kept, last = set(), {}
+    for delivery, line, second in sorted(rows, key=lambda r: (r[2], r[0])):
+        if line not in last or second > last[line] + 600:
+            kept.add(delivery)
+            last[line] = second
+    folder, out = os.path.join(scratch_dir, "incoming"), os.path.join(scratch_dir, "out")
+    draw.shuffle(rows)
+    for part in range(3):
+        timed = [(d, line, start + datetime.timedelta(seconds=s), None, "") for d, line, s in rows[part::3]]
+        spark.createDataFrame(timed, LINE_DELIVERY_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        lines = read_line_stream(spark, folder, schema=LINE_DELIVERY_SCHEMA)
+        jobs.start_dedup_within_delay(lines, out, os.path.join(scratch_dir, "ck")).awaitTermination()
+    assert {r["delivery_id"] for r in jobs.read_kept_deliveries(spark, out).collect()} == kept
+
+
+@pytest.mark.parametrize("rows_at_once", [1, 3, 1000])
+def test_a_pass_over_sorted_deliveries_equals_a_plain_loop(rows_at_once):
+    import random
+
+    import pyarrow as pa
+
+    draw = random.Random(rows_at_once)
+    rows, want = [], []
+    for line in [None, *range(40)]:
+        known = draw.choice([None, draw.randrange(100)])
+        times = sorted(draw.randrange(100) for _ in range(draw.randrange(12)))
+        rows += ([(line, known, True)] if known is not None else []) + [(line, t, False) for t in times]
+        last = None
+        for row in (r for r in rows if r[0] == line):
+            if last is None or row[1] > last + 10:
+                want.append(row)
+                last = row[1]
+    table = pa.table({"line_id": pa.array([r[0] for r in rows], pa.int64()), "_micros": [r[1] for r in rows], "kept": [r[2] for r in rows]})
+    got = [tuple(r.values()) for b in jobs._pass_over(iter(table.to_batches(rows_at_once)), 10) for r in b.to_pylist()]
+    assert got == want
 
 
 def test_ingest_keeps_every_delivery_once(spark, scratch_dir, odd_duck):
@@ -168,6 +215,31 @@ def test_window_top_words_ranks_closed_windows(spark, scratch_dir, stop):
         assert [(-r["n"], r["word"]) for r in ordered] == sorted((-r["n"], r["word"]) for r in group)
 
 
+def test_late_lines_count_until_their_window_closes(spark, scratch_dir, stop):
+    # Made-up lines of one word each: seconds of event time, and the micro-batch they arrive in.
+    import datetime
+    from collections import Counter
+
+    start = datetime.datetime(2024, 3, 4, tzinfo=datetime.timezone.utc)
+    files = [[(0, "aa"), (1, "aa"), (6, "bb"), (700, "cc")], [(4, "aa"), (109, "dd"), (101, "dd"), (1500, "ee")], [(3, "aa"), (650, "ff"), (2200, "gg")]]
+    folder, out = os.path.join(scratch_dir, "incoming"), os.path.join(scratch_dir, "out")
+    newest, want = 0, Counter()
+    for number, rows in enumerate(files):
+        at = lambda second: start + datetime.timedelta(seconds=second)
+        lines = [(100 * number + i, at(s), at(s), "h", "f", word) for i, (s, word) in enumerate(rows)]
+        spark.createDataFrame(lines, STREAM_LINE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        # A line counts if its window had not closed before this micro-batch.
+        want.update((s // 5 * 5, word) for s, word in rows if s // 5 * 5 + 5 > newest - 600)
+        newest = max(newest, *(s for s, _ in rows))
+        query = jobs.start_window_top_words(read_line_stream(spark, folder), stop, out, os.path.join(scratch_dir, "ck"))
+        query.awaitTermination()
+    closed = {(at(s), word): n for (s, word), n in want.items() if s + 5 <= newest - 600}
+    got = {(r["window_start"].replace(tzinfo=datetime.timezone.utc), r["word"]): r["n"] for r in jobs.read_window_top_words(spark, out).collect()}
+    assert got == closed and len(closed) >= 4
+    # Only the windows that are still open have state.
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == len(want) - len(closed)
+
+
 def test_hourly_flush_then_resume_stays_exact(spark, scratch_dir, odd_duck, stop):
     out, checkpoint = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "checkpoint")
     for upto in (N_FILES // 2, N_FILES):

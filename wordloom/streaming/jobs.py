@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,6 +30,12 @@ from wordloom.streaming.lines import batch_start, flagged_tokens, kept_tokens
 
 AVAILABLE_NOW = {"availableNow": True}
 BATCH_SECONDS = 5
+# How long a delivered line counts as a repeat, and how long a delivery may be overtaken by others.
+DELAY_SECONDS = 600
+ALLOWANCE_SECONDS = 3600
+
+_MICROS = 1_000_000
+_HOUR = 3600 * _MICROS
 
 
 def _writer(df: DataFrame, checkpoint: str, trigger: dict, name: str | None):
@@ -40,6 +47,24 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Write one micro-batch's rows to ``root/batch_id=N``, replacing a previous
     attempt of the same micro-batch."""
     df.write.mode("overwrite").parquet(os.path.join(root, f"batch_id={batch_id}"))
+    _own_folders.setdefault(root, set()).add(f"batch_id={batch_id}")
+
+
+# Folders of micro-batches and compactions that this process wrote, by table.  No others are ever removed.
+_own_folders: dict[str, set[str]] = {}
+
+
+def remove_folded(spark: SparkSession, root: str, upto: int) -> None:
+    """Delete the folders under ``root`` that hold micro-batches up to ``upto``, if this process wrote them.
+
+    To be called once no reader needs them: what they held is part of a newer folder.
+    """
+    jvm = spark.sparkContext._jvm
+    own = _own_folders.get(root, set())
+    for name in [n for n in own if int(n.partition("=")[2]) <= upto]:
+        path = jvm.org.apache.hadoop.fs.Path(os.path.join(root, name))
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        own.discard(name)
 
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -113,12 +138,17 @@ def compact_batches(
     marks) or ``latest_group`` (emissions: every row of the newest batch per
     key).  Readers of the output give the same result before and after.  A
     re-run of the same micro-batch rewrites the same compaction.
+
+    Folders that the previous compaction had folded already are deleted: a reader
+    that is still at work may need that compaction and what came later, but
+    nothing older.  So a table's folders stay few however long its job runs.
     """
+    previous = latest_compaction(spark, root)
     rows = read_batches(spark, root, schema)
     if before is not None:
         rows = rows.where(F.col("batch_id") < F.lit(before))
     upto = rows.agg(F.max("batch_id")).first()[0]
-    if upto is None or upto == latest_compaction(spark, root):
+    if upto is None or upto == previous:
         return
     values = [c.split()[0] for c in schema.split(",") if c.split()[0] not in keys]
     if how == "sum":
@@ -135,6 +165,10 @@ def compact_batches(
         raise ValueError(f"unknown compaction {how!r}")
     cols = [c.split()[0] for c in schema.split(",")]
     out.select(*cols).write.mode("overwrite").parquet(f"{compacted_root(root)}/upto={upto}")
+    _own_folders.setdefault(compacted_root(root), set()).add(f"upto={upto}")
+    if previous is not None:
+        remove_folded(spark, root, previous)
+        remove_folded(spark, compacted_root(root), previous - 1)
 
 
 def _due(batch_id: int, every: int | None) -> bool:
@@ -201,59 +235,113 @@ def start_dedup_lines(
 
 
 def start_dedup_within_delay(
-    deliveries: DataFrame, out: str, checkpoint: str, trigger=AVAILABLE_NOW, name=None, delay_seconds: int = 600
+    deliveries: DataFrame, out: str, checkpoint: str, trigger=AVAILABLE_NOW, name=None,
+    delay_seconds: int = DELAY_SECONDS, allowance_seconds: int = ALLOWANCE_SECONDS,
 ) -> StreamingQuery:
     """Append deliveries, without those that repeat a line soon after it was kept.
 
     A delivery is dropped if it comes at most ``delay_seconds`` after the last
-    kept one of its ``line_id``; dropped ones do not extend the delay.  The log
-    is expected in order of ``delivered_at``; a delivery that arrives in a later
-    micro-batch than a newer kept one of its line is dropped.
-
-    Each micro-batch sorts its deliveries by line and time and passes over them
-    once, so a line delivered very many times needs no more memory than others.
-    What it must remember, the lines kept within the last ``delay_seconds``, is
-    written beside the output; the next micro-batch reads only that folder, and
-    one that runs again replaces its own rows.
+    kept one of its ``line_id``; dropped ones do not extend the delay.
+
+    Deliveries may arrive out of order.  Each waits until one has arrived that
+    is ``allowance_seconds`` younger, and is then decided in order of
+    ``delivered_at``, so micro-batches and the order of arrival do not change
+    the result.  One that arrives even later is dropped if a newer delivery of
+    its line was kept within the last delay, and decided at once otherwise.
+
+    Each micro-batch sorts its ripe deliveries by line and time and passes over
+    them once, so a line delivered very many times needs no more memory than
+    others.  What the next one must know is written beside the output, and only
+    the newest two such folders stay: the deliveries that wait, and the lines
+    kept so recently that a repeat may still come.  :func:`read_kept_deliveries`
+    decides the waiting ones as if the input had ended.
     """
     spark = deliveries.sparkSession
-    recent = out.rstrip("/") + ".recent"
-    order = ["line_id", F.col("delivery_id").isNotNull(), "delivered_at", "delivery_id"]
+    waiting_root = _waiting_root(out)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("kept", F.lit(False))
         if batch_id > 0:
-            known = spark.read.schema(_RECENT_LINES).parquet(os.path.join(recent, f"batch_id={batch_id - 1}"))
-            batch = batch.unionByName(known, allowMissingColumns=True)
-        ordered = batch.repartition("line_id").sortWithinPartitions(*order)
-        timed = ordered.withColumn("_micros", F.coalesce(F.unix_micros("delivered_at"), F.lit(0)))
-        schema = timed.schema
-        kept = timed.mapInArrow(lambda rows: _outside_delay(rows, delay_seconds * 1_000_000), schema).persist()
+            before = os.path.join(waiting_root, f"batch_id={batch_id - 1}")
+            rows = rows.unionByName(spark.read.schema(_WAITING).parquet(before))
+        rows = rows.persist()
+        decided = None
         try:
-            write_batch(kept.where("delivery_id IS NOT NULL").drop("_micros"), out, batch_id)
-            newest = kept.agg(F.max("_micros")).first()[0] or 0
-            last = kept.groupBy("line_id").agg(F.max("delivered_at").alias("delivered_at"))
-            still_open = F.unix_micros("delivered_at") >= newest - delay_seconds * 1_000_000
-            write_batch(last.where(still_open), recent, batch_id)
+            time = F.unix_micros("delivered_at")
+            horizon = (rows.agg(F.max(time)).first()[0] or 0) - allowance_seconds * _MICROS
+            ripe = F.col("kept") | F.coalesce(time <= horizon, F.lit(True))
+            decided = _outside_delay(rows.where(ripe), delay_seconds).persist()
+            write_batch(decided.where(~F.col("kept")).drop("kept"), out, batch_id)
+            last = decided.groupBy("line_id").agg(F.max("delivered_at").alias("delivered_at"), F.lit(True).alias("kept"))
+            open_lines = last.where(time >= horizon - delay_seconds * _MICROS)
+            waiting = rows.where(~ripe).unionByName(open_lines, allowMissingColumns=True)
+            write_batch(waiting, waiting_root, batch_id)
         finally:
-            kept.unpersist()
+            rows.unpersist()
+            if decided is not None:
+                decided.unpersist()
+        remove_folded(spark, waiting_root, batch_id - 2)
 
     return _writer(deliveries, checkpoint, trigger, name).foreachBatch(publish).start()
 
 
-def _outside_delay(batches: Iterator[pa.RecordBatch], delay: int) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by line and time, without those within ``delay`` after the last kept one."""
-    line, last = object(), 0
-    for batch in batches:
-        keep = []
-        for current, time in zip(batch.column("line_id").to_pylist(), batch.column("_micros").to_pylist()):
-            keep.append(current != line or time > last + delay)
-            if keep[-1]:
-                line, last = current, time
-        yield batch.filter(pa.array(keep, pa.bool_()))
+def _waiting_root(out: str) -> str:
+    return out.rstrip("/") + ".waiting"
+
+
+def _outside_delay(rows: DataFrame, delay_seconds: int) -> DataFrame:
+    """``rows`` without those within the delay after the last kept one of their line.
 
+    Rows marked ``kept`` were kept before: at most one of each line, which comes
+    first.
+    """
+    timed = rows.withColumn("_micros", F.coalesce(F.unix_micros("delivered_at"), F.lit(0)))
+    ordered = timed.repartition("line_id").sortWithinPartitions("line_id", F.desc("kept"), "_micros", "delivery_id")
+    delay = delay_seconds * _MICROS
+    return ordered.mapInArrow(lambda batches: _pass_over(batches, delay), ordered.schema).drop("_micros")
 
-def read_kept_deliveries(spark: SparkSession, out: str) -> DataFrame:
-    return read_parquet_or_empty(spark, out, LINE_DELIVERY_SCHEMA).select(*LINE_DELIVERY_SCHEMA.names)
+
+def _pass_over(batches: Iterator[pa.RecordBatch], delay: int) -> Iterator[pa.RecordBatch]:
+    line, last = object(), 0
+    for batch in batches:
+        n, lines = batch.num_rows, batch.column("line_id")
+        if not n:
+            continue
+        times = batch.column("_micros").to_numpy()
+        numbers = lines.dictionary_encode(null_encoding="encode").indices.to_numpy()
+        starts = np.flatnonzero(np.append(True, np.diff(numbers) != 0))
+        # What came before a line's last known kept delivery counts as if it came with it.
+        known = batch.column("kept").to_numpy(zero_copy_only=False)[starts]
+        floor = np.where(known, times[starts], np.iinfo(np.int64).min)
+        goes_on = lines[0].as_py() == line
+        if goes_on:
+            floor[0] = last
+        times = np.maximum(times, np.repeat(floor, np.diff(np.append(starts, n))))
+        # Longer gaps, and those between lines, all mean the same: the next row is kept.
+        gaps = np.minimum(np.diff(times), delay + 1)
+        gaps[starts[1:] - 1] = delay + 1
+        place = np.append(0, np.cumsum(gaps))
+        following = np.searchsorted(place, place + delay, side="right").tolist()
+        at = int(np.searchsorted(place, delay - min(int(times[0]) - last, delay + 1), side="right")) if goes_on else 0
+        keep = np.zeros(n, bool)
+        while at < n:
+            keep[at] = True
+            at = following[at]
+        newest = np.flatnonzero(keep[starts[-1] :])
+        if len(newest):
+            last = int(times[starts[-1] + newest[-1]])
+        line = lines[n - 1].as_py()
+        yield batch.filter(pa.array(keep))
+
+
+def read_kept_deliveries(spark: SparkSession, out: str, delay_seconds: int = DELAY_SECONDS) -> DataFrame:
+    """All deliveries kept so far, those included that still wait for late ones."""
+    columns = LINE_DELIVERY_SCHEMA.names
+    published = read_parquet_or_empty(spark, out, LINE_DELIVERY_SCHEMA).select(*columns)
+    waiting = read_parquet_or_empty(spark, _waiting_root(out), _WAITING + ", batch_id BIGINT")
+    newest = waiting.agg(F.max("batch_id")).first()[0]
+    rest = _outside_delay(waiting.where(F.col("batch_id") == F.lit(newest)).drop("batch_id"), delay_seconds)
+    return published.unionByName(rest.where(~F.col("kept")).select(*columns))
 
 
 def _start_upserts(
@@ -283,7 +371,7 @@ def read_latest(spark: SparkSession, out: str, keys: list[str], schema: str) ->
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
 
 
-_RECENT_LINES = "line_id BIGINT, delivered_at TIMESTAMP"
+_WAITING = "delivery_id BIGINT, line_id BIGINT, delivered_at TIMESTAMP, source STRING, value STRING, kept BOOLEAN"
 _RUNNING = "word STRING, n BIGINT"
 _MINUTES = "window_start TIMESTAMP, word STRING, n BIGINT"
 
@@ -525,10 +613,6 @@ def start_hourly_hashtags(
     return _writer(hourly, checkpoint, trigger, name).foreachBatch(process).start()
 
 
-_MICROS = 1_000_000
-_HOUR = 3600 * _MICROS
-
-
 def _hours_closing_between(prior: int | None, horizon: int) -> set[int]:
     """Starts (epoch microseconds) of the hours whose end passed the horizon in
     this micro-batch; they may have received all their lines earlier."""
