@@ -85,7 +85,7 @@ def test_query_job_and_registry(spark, scratch_dir):
     out = os.path.join(scratch_dir, "q")
     jobs.main(["query", "top_10_categories", "--input", data_dir, "--output", out])
     assert_same_rows(spark.read.parquet(out).collect(), QUERIES["top_10_categories"](spark, data_dir).collect())
-    assert len(QUERIES) == 71
+    assert all(query.__name__ == name for name, query in QUERIES.items())
 
 
 def test_profile_reports_job_reads_csv(spark, scratch_dir):

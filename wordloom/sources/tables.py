@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wordloom.session import local_frame
+from wordloom.sources.csv_records import csv_records
 
 # Typed layout of the labelled incident reports (CSV export and table).
 CRIME_REPORT_SCHEMA = T.StructType(
@@ -202,6 +203,31 @@ def read_csv(
     )
 
 
+def read_csv_in_parts(
+    spark: SparkSession, path: str, schema: T.StructType, corrupt_column: str = "_corrupt_record", **options: str
+) -> DataFrame:
+    """As :func:`read_csv` with a schema, but several tasks share a large file.
+
+    Fields may still span lines: :func:`~wordloom.sources.csv_records.csv_records`
+    finds where records start, and Spark parses them.  The result has the column
+    ``source_file`` too.  The records are written once to the shared folder.
+    """
+    given = {
+        "escape": '"',
+        "multiLine": "true",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        "nullValue": CSV_NULL,
+        "timestampFormat": CSV_TIMESTAMP_FORMAT,
+        "mode": "PERMISSIVE",
+        "columnNameOfCorruptRecord": corrupt_column,
+    } | options
+    with_corrupt = T.StructType([*schema.fields, T.StructField(corrupt_column, T.StringType())])
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in with_corrupt)
+    records = csv_records(spark, path, given.get("quote", '"'))
+    return records.select(F.from_csv("record", fields, given).alias("fields"), "source_file").select("fields.*", "source_file")
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a CSV export that :func:`read_csv` reads back unchanged."""
     (
@@ -236,14 +262,9 @@ def load_csv_table(
     """Parse a CSV export with ``schema``, write the typed rows to ``out_path``
     and the rows that failed to parse to ``quarantine_path`` (both Parquet).
 
-    The parse is cached once so the two writes do not read the export twice.
-    Returns the typed table as written.
+    Several tasks share a large file.  Returns the typed table as written.
     """
-    parsed = read_csv(spark, csv_path, schema).withColumn("source_file", F.col("_metadata.file_path")).persist()
-    try:
-        good, bad = split_quarantine(parsed)
-        good.write.mode("overwrite").parquet(out_path)
-        bad.write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        parsed.unpersist()
+    good, bad = split_quarantine(read_csv_in_parts(spark, csv_path, schema))
+    good.write.mode("overwrite").parquet(out_path)
+    bad.write.mode("overwrite").parquet(quarantine_path)
     return spark.read.parquet(out_path)
