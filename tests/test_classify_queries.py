@@ -3,6 +3,8 @@ the Spark ML models, and the laws every classifier must keep."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,3 +90,41 @@ def test_unseen_category_is_never_predicted(spark):
     rows = classify.crime_naive_bayes(spark, sf_dir("odd")).collect()
     training = {r["category"] for r in classify.crime_features(spark, sf_dir("odd")).labels.collect()}
     assert all(r["predicted_category"] in training for r in rows)
+
+
+def test_smoothing_is_tuned_on_training_reports_alone(spark, tmp_path):
+    # Plain naive Bayes over the same folds; draws come from the md5 of the key.
+    import hashlib
+    import math
+    import re
+    from collections import Counter
+
+    source = spark.read.parquet(os.path.join(sf_dir("odd"), "crime_reports.parquet"))
+    draw = lambda name, key: int(hashlib.md5(f"654:{name}:{key}".encode()).hexdigest()[:8], 16) / 2**32
+    rows = [
+        (r["category"], [t for t in re.split("[^a-z0-9_]+", (r["descript"] or "").lower()) if t and t != "from"], int(5 * draw("fold", r["incident_id"])))
+        for r in source.collect() if draw("split", r["incident_id"]) < 0.75
+    ]
+
+    def f1(rest, held, s):
+        totals, files = Counter(t for _, ts, _ in rest for t in ts), Counter(t for _, ts, _ in rest for t in set(ts))
+        vocab = {t for t in totals if files[t] >= 10}
+        classes = Counter(c for c, _, _ in rest)
+        terms = {c: Counter(t for k, ts, _ in rest if k == c for t in ts if t in vocab) for c in classes}
+        order = sorted(classes, key=lambda c: (-classes[c], c))
+        score = lambda c, ts: math.log(classes[c] + s) + sum(
+            math.log((terms[c][t] + s) / (terms[c].total() + s * len(vocab))) for t in ts if t in vocab
+        )
+        pairs = Counter((c, max(order, key=lambda k: round(score(k, ts), 9))) for c, ts, _ in held)
+        support, found = Counter(c for c, _, _ in held), Counter()
+        for (_, p), n in pairs.items():
+            found[p] += n
+        return sum(k / len(held) * 2 * pairs[c, c] / (k + found[c]) for c, k in support.items())
+
+    want = {
+        s: sum(f1([r for r in rows if r[2] != i], [r for r in rows if r[2] == i], s) for i in range(5)) / 5
+        for s in classify.SMOOTHINGS
+    }
+    got = classify.category_classifier_tuning(spark, sf_dir("odd")).collect()
+    assert {r["smoothing"]: r["mean_f1"] for r in got} == pytest.approx(want, abs=1e-6)
+    assert [r["smoothing"] for r in got if r["selected"]] == [max(want, key=lambda s: (round(want[s], 4), s))]

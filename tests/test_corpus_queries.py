@@ -36,6 +36,14 @@ def test_matches_expected_sql(spark, name, folder):
     assert_same_rows(got, expected)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_collocations_match_expected_sql(spark, folder):
+    got = corpus.corpus_collocations(spark, sf_dir(folder)).collect()
+    # Large terms of opposite sign leave an error of some 1e-9.
+    assert_same_rows(got, duck(sf_dir(folder)).execute(corpus.CORPUS_COLLOCATIONS_SQL).fetchall(), digits=6)
+    assert folder == "odd" or len(got) > 20
+
+
 def test_ranks_are_dense_and_ordered(spark):
     rows = corpus.corpus_word_frequency(spark, sf_dir("sf0.01")).orderBy("rank").collect()
     assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))

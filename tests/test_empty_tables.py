@@ -41,6 +41,10 @@ def test_query_on_empty_tables(spark, empty_dir, name):
     elif name == "classifier_selection":
         names = ["logistic_regression", "naive_bayes", "random_forest"]
         assert sorted(map(tuple, rows)) == [(n, 0, None, None, False) for n in names]
+    elif name == "category_classifier_tuning":
+        assert sorted(map(tuple, rows)) == [(s, None, False) for s in (0.1, 0.5, 1.0, 5.0, 20.0)]
+    elif name == "coordinate_quantiles_by_category":
+        assert sorted(tuple(r) for r in rows) == [(None, c, 0, None, None, None, None, None) for c in "xy"]
     elif name in ("crime_null_counts", "crime_distinct_counts", "crime_column_profile", "approx_distinct_counts"):
         assert len(rows) == REPORT_COLUMNS
         assert all(v == 0 for r in rows for k, v in r.asDict().items() if k not in ("column_name", "position", "data_type"))

@@ -22,6 +22,7 @@ QUERIES = [
     "stream_dedup_lines_within_delay",
     "stream_hourly_top_hashtags",
     "stream_source_top_words",
+    "stream_trending_hashtags",
 ]
 
 

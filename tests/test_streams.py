@@ -17,7 +17,7 @@ import pytest
 from oracle import assert_same_rows, duck, sf_dir
 from wordloom.plans import stream
 from wordloom.sources.tables import LINE_DELIVERY_SCHEMA, STREAM_LINE_SCHEMA
-from wordloom.streaming import jobs
+from wordloom.streaming import hourly, jobs
 from wordloom.streaming.lines import read_line_stream
 
 N_FILES = 4
@@ -344,3 +344,35 @@ def test_hourly_flush_just_after_a_compaction_keeps_the_open_hour(spark, scratch
     jobs.start_hourly_hashtags(lines, stop, out, checkpoint, compact_every=2).awaitTermination()
     jobs.emit_hours(spark, out)
     assert [(r["rank"], r["hashtag"], r["n"]) for r in jobs.read_hourly_hashtags(spark, out).collect()] == [(1, "#only", 1)]
+
+
+def test_trending_hashtags_survive_restart(spark, scratch_dir, odd_duck, stop):
+    out = _run_twice(spark, scratch_dir, lambda *a: hourly.start_trending_hashtags(*a, compact_every=1), stop)
+    got = hourly.read_trending_hashtags(spark, out).collect()
+    assert_same_rows(got, odd_duck.execute(stream.STREAM_TRENDING_HASHTAGS_SQL).fetchall())
+
+
+@pytest.mark.parametrize("summary_words", [40, 2000])
+def test_day_top_words_stay_within_the_error(spark, scratch_dir, odd_duck, stop, summary_words):
+    start = lambda *a: hourly.start_day_top_words(*a, summary_words=summary_words, compact_every=1)
+    out = _run_twice(spark, scratch_dir, start, stop)
+    exact = odd_duck.execute(f"""
+        WITH c AS (SELECT epoch_us(batch_start) // 3600000000 AS hour, word, sum(n) AS n FROM ({stream.STREAM_WORD_COUNTS_PER_BATCH_SQL}) GROUP BY 1, 2),
+             h AS (SELECT unnest(range((SELECT min(epoch_us(received_at) // 3600000000) FROM stream_lines),
+                                       (SELECT max(epoch_us(received_at) // 3600000000) + 1 FROM stream_lines))) AS hour)
+        SELECT h.hour, word, sum(n) FROM h JOIN c ON c.hour BETWEEN h.hour - 23 AND h.hour GROUP BY 1, 2""").fetchall()
+    windows: dict[int, dict[str, int]] = {}
+    for hour, word, n in exact:
+        windows.setdefault(int(hour), {})[word] = int(n)
+    got: dict[int, dict[str, int]] = {}
+    for row in hourly.read_day_top_words(spark, out).selectExpr("unix_seconds(window_end) div 3600 - 1 AS hour", "word", "n_estimate").collect():
+        got.setdefault(row["hour"], {})[row["word"]] = row["n_estimate"]
+    assert set(got) == set(windows)
+    for hour, words in windows.items():
+        lost = sum(words.values()) / (summary_words + 1)
+        assert len(got[hour]) == min(10, len(words)) or summary_words < 2000
+        assert all(words[w] - lost <= n <= words[w] for w, n in got[hour].items())
+        assert max((n for w, n in words.items() if w not in got[hour]), default=0) <= min(got[hour].values()) + lost
+    # No hour keeps more words than it may.
+    summaries = jobs.read_batches(spark, os.path.join(out, "summaries"), "hour BIGINT, word STRING, n BIGINT")
+    assert summaries.groupBy("hour", "batch_id").count().agg({"count": "max"}).first()[0] <= summary_words

@@ -13,6 +13,9 @@ from __future__ import annotations
 
 import json
 import os
+from collections import Counter
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (
@@ -187,10 +190,10 @@ def _fit(estimator, train: DataFrame, vocab: DataFrame, labels: DataFrame, token
 
 
 def fit_naive_bayes(
-    train: DataFrame, vocab: DataFrame, labels: DataFrame, tokens_col: str = "tokens_kept"
+    train: DataFrame, vocab: DataFrame, labels: DataFrame, tokens_col: str = "tokens_kept", smoothing: float = 1.0
 ) -> FittedClassifier:
-    """Multinomial naive Bayes with add-one smoothing of terms and classes."""
-    return _fit(NaiveBayes(smoothing=1.0, modelType="multinomial"), train, vocab, labels, tokens_col)
+    """Multinomial naive Bayes; ``smoothing`` is added to the counts of terms and classes."""
+    return _fit(NaiveBayes(smoothing=smoothing, modelType="multinomial"), train, vocab, labels, tokens_col)
 
 
 def fit_random_forest(
@@ -222,6 +225,47 @@ def fit_logistic_regression(
     return _fit(lr, train, vocab, labels, tokens_col)
 
 
+def cross_validate_smoothing(
+    train: DataFrame, fold: Column, folds: int, smoothings: Sequence[float], min_df: int = 10, size: int = 20_000
+) -> dict[float, float | None]:
+    """Mean weighted F1 of naive Bayes for each smoothing, over the folds of ``train``.
+
+    ``fold`` numbers the rows' folds from 0.  Vocabulary, labels and model are
+    fitted on the other folds each time.  A fold without rows, or without rows
+    outside it, does not count; with none left, the means are None.  All models
+    of a fold predict its rows in one pass, and only their confusion tables,
+    at most the square of the number of classes, reach the driver.
+    """
+    rows = train.withColumn("_fold", fold)
+
+    def measure(number: int) -> list[float] | None:
+        rest, held = rows.where(F.col("_fold") != number), rows.where(F.col("_fold") == number)
+        labels = label_frame(train.sparkSession, label_index(rest))
+        vocab = vocabulary_frame(train.sparkSession, vocabulary_terms(fit_vocabulary(rest, min_df=min_df, size=size)))
+        predicted = held.select("category", "tokens_kept")
+        for i, smoothing in enumerate(smoothings):
+            model = fit_naive_bayes(rest, vocab, labels, smoothing=smoothing)
+            predicted = model.predict(predicted, predicted.columns, prediction_col=f"_{i}").drop("probability")
+        outcomes = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.col(f"_{i}").alias("p")) for i in range(len(smoothings))]))
+        counts = predicted.select("category", outcomes.alias("o")).groupBy("o.i", "category", "o.p").count().collect()
+        return [_weighted_f1([(c, p, n) for k, c, p, n in counts if k == i]) for i in range(len(smoothings))] if counts else None
+
+    # The jobs of a fold are short; those of different folds run side by side.
+    with ThreadPoolExecutor(folds) as pool:
+        measured = [f1 for f1 in pool.map(measure, range(folds)) if f1]
+    return {s: sum(f1[i] for f1 in measured) / len(measured) if measured else None for i, s in enumerate(smoothings)}
+
+
+def _weighted_f1(counts: list[tuple[str, str, int]]) -> float:
+    """:func:`weighted_f1` of a confusion table that is at hand."""
+    support, predicted = Counter(), Counter()
+    for actual, found, n in counts:
+        support[actual] += n
+        predicted[found] += n
+    right = {actual: n for actual, found, n in counts if actual == found}
+    return sum(k * 2 * right.get(c, 0) / (k + predicted[c]) for c, k in support.items()) / support.total()
+
+
 # ---------------------------------------------------------------- evaluation
 
 

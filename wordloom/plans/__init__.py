@@ -13,6 +13,7 @@ _MODULES = {
         "document_word_positions", "corpus_stop_word_stats", "document_stop_word_stats",
         "normalized_stop_lists", "sampled_top_words", "approx_distinct_words",
         "approx_document_length_quantiles", "approx_word_counts", "document_keywords", "corpus_topics",
+        "weighted_file_sample", "corpus_collocations",
     ],
     crime: [
         "crime_reports_profile", "reports_by_weekday", "weekday_category_counts", "top_10_categories",
@@ -20,20 +21,22 @@ _MODULES = {
         "describe_coordinates", "wednesday_reports", "wednesday_means_by_category",
         "reports_missing_descript", "category_description_pairs", "report_uniforms",
         "crime_train_test_split", "sampled_category_share", "sampled_share_by_block", "crime_reports_clean",
+        "category_share_intervals", "distinct_addresses_by_month", "coordinate_quantiles_by_category",
+        "incident_hotspots",
     ],
     classify: [
         "descript_tokens", "crime_vocabulary", "descript_term_counts", "category_label_index",
         "crime_naive_bayes", "crime_logistic_regression", "crime_category_classifier",
         "score_unscored_reports", "score_unscored_naive_bayes", "misclassified_reports",
         "confusion_counts", "per_category_f1", "classifier_weighted_f1", "text_file_language_classifier",
-        "category_top_terms", "classifier_selection",
+        "category_top_terms", "classifier_selection", "category_classifier_tuning",
     ],
     stream: [
         "top_hashtags", "accent_stripped_text", "stream_top_words", "stream_last_words",
         "stream_word_counts_per_batch", "stream_removed_counts", "stream_running_word_totals",
         "stream_event_minute_word_counts", "stream_clean_tokens", "stream_lines_ingest",
         "stream_dedup_lines", "stream_dedup_lines_within_delay", "stream_hourly_top_hashtags", "stream_window_top_words",
-        "stream_source_top_words",
+        "stream_source_top_words", "stream_day_top_words", "stream_trending_hashtags",
     ],
 }
 

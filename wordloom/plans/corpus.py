@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.operators.classify import count_vectorizer, fit_vocabulary, vocabulary_terms
+from wordloom.operators.collocations import collocations
 from wordloom.operators.joins import bounded_broadcast
 from wordloom.operators.frequency import count_words, explode_tokens, kept_words, stop_word_stats
 from wordloom.operators.ranking import by_count, global_rank, top_k, top_k_per_group
@@ -23,7 +24,7 @@ from wordloom.operators.stopwords import (
     normalize_stop_lists,
     remove_stop_words_by_list,
 )
-from wordloom.operators.sampling import hash_sample
+from wordloom.operators.sampling import hash_sample, weighted_sample
 from wordloom.operators.sketches import approx_distinct, approx_quantiles, count_min_estimates
 from wordloom.operators.snapshot import latest_per_key
 from wordloom.functions.text import hashtag_tokens, transliterate, word_tokens
@@ -189,6 +190,12 @@ def snapshot_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return global_rank(counts, by_count()).select("word", "n", "rank")
 
 
+def corpus_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fixed expressions of each language in the current version of the corpus."""
+    files = corpus_snapshot(spark, data_dir).select("lang", word_tokens(F.col("body")).alias("tokens"))
+    return collocations(files, lang_stop_lists(spark, data_dir))
+
+
 # ---------------------------------------------------------------- per file
 
 
@@ -408,6 +415,14 @@ def sampled_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weighted_file_sample(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """``k`` current corpus files, drawn in proportion to their number of words."""
+    counted = text_files(spark, data_dir).select("path", "file_id", "modified_at", F.size(word_tokens(F.col("body"))).alias("n_words"))
+    current = latest_per_key(counted, ["path"], [F.col("modified_at").desc(), F.col("file_id").desc()])
+    drawn = weighted_sample(current, "file_id", "n_words", k)
+    return drawn.select(F.col("rank").cast("int"), "file_id", "path", "n_words")
+
+
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct kept words (HyperLogLog++, 1% standard error)."""
     files = text_files(spark, data_dir).select("body")
@@ -436,3 +451,25 @@ WITH w AS (SELECT unnest({word_tokens_sql('body')}) AS word FROM text_files
 SELECT rank::INTEGER AS rank, word, n, n::DOUBLE / (SELECT sum(n) FROM c) AS share FROM (
   SELECT word, n, row_number() OVER (ORDER BY n DESC, word) AS rank FROM c) WHERE rank <= 10
 """
+
+WEIGHTED_FILE_SAMPLE_SQL = f"""
+WITH w AS (SELECT path, file_id, len({word_tokens_sql('body')})::INTEGER AS n_words,
+                  {uniform_sql('file_id', 654, 'weighted')} AS u FROM ({CORPUS_SNAPSHOT_SQL}))
+SELECT rank::INTEGER AS rank, file_id, path, n_words FROM (
+  SELECT *, row_number() OVER (ORDER BY CASE WHEN u > 0 THEN -ln(u) / n_words END NULLS LAST, file_id) AS rank
+  FROM w WHERE n_words > 0) WHERE rank <= 100
+"""
+
+CORPUS_COLLOCATIONS_SQL = f"""
+WITH t AS (SELECT lang, {word_tokens_sql('body')} AS toks FROM ({CORPUS_SNAPSHOT_SQL})),
+     p AS (SELECT lang, toks[i] AS a, toks[i + 1] AS b FROM (SELECT lang, toks, unnest(range(1, len(toks))) AS i FROM t)),
+     c AS (SELECT lang, a, b, count(*)::DOUBLE AS n FROM p GROUP BY ALL),
+     m AS (SELECT *, sum(n) OVER (PARTITION BY lang, a) AS r, sum(n) OVER (PARTITION BY lang, b) AS s,
+                  sum(n) OVER (PARTITION BY lang) AS total FROM c),
+     o AS (SELECT *, [{{'o': n, 'e': r * s / total}}, {{'o': r - n, 'e': r * (total - s) / total}}, {{'o': s - n, 'e': (total - r) * s / total}},
+                      {{'o': total - r - s + n, 'e': (total - r) * (total - s) / total}}] AS cells FROM m),
+     g AS (SELECT *, 2 * list_sum([CASE WHEN x.o = 0 THEN 0 ELSE x.o * ln(x.o / x.e) END FOR x IN cells]) AS score FROM o)
+SELECT lang, a AS first_word, b AS second_word, n::BIGINT AS n, score FROM g
+WHERE n >= 2 AND n > r * s / total AND score >= 10.83
+  AND NOT EXISTS (SELECT 1 FROM {_LANG_LISTS} l WHERE l.list_name = g.lang AND l.word IN (g.a, g.b))
+"""

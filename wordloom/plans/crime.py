@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.hashing import uniform
 from wordloom.operators import profiling
-from wordloom.operators.sampling import estimate_share, estimate_share_by_block, hash_sample, split_label
+from wordloom.operators.places import hotspots
+from wordloom.operators.sampling import estimate_share, estimate_share_by_block, hash_sample, share_intervals, split_label
+from wordloom.operators.sketches import daily_value_sketches, monthly_distinct, quantiles_by_group
 from wordloom.plans.duckdb_text import uniform_sql
 from wordloom.session import materialize
 from wordloom.sources.tables import read_table
@@ -118,6 +120,11 @@ def crime_reports_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(clean_reports(crime_reports(spark, data_dir)), "clean-reports")
 
 
+def incident_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places where cleaned reports pile up, with the category that leads in each."""
+    return hotspots(clean_reports(crime_reports(spark, data_dir)), "category")
+
+
 def category_description_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return crime_reports(spark, data_dir).select("category", "descript").distinct()
 
@@ -141,6 +148,26 @@ def sampled_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_share(sample, F.col("category") == F.lit("THEFT"))
 
 
+def category_share_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's share of all reports, estimated from the 10% sample, with a 95% interval."""
+    sample = hash_sample(crime_reports(spark, data_dir), "incident_id", 0.1, 654, "sample")
+    return share_intervals(sample, "category", "incident_id")
+
+
+def distinct_addresses_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses with reports in each month, in the year up to it, and again after the month before.
+
+    A table of daily summaries is written first; the months come from it alone.
+    """
+    daily = daily_value_sketches(crime_reports(spark, data_dir), "dates", "address")
+    return monthly_distinct(materialize(daily, "address-sketches"))
+
+
+def coordinate_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantiles of the coordinates of each category's reports, and of all."""
+    return quantiles_by_group(crime_reports(spark, data_dir), "category", ["x", "y"], [0.05, 0.25, 0.5, 0.75, 0.95])
+
+
 def sampled_share_by_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of arrests per block ``incident_id mod 3`` and pooled."""
     arrested = F.col("resolution").startswith("ARREST")

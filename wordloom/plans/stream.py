@@ -21,7 +21,7 @@ from wordloom.plans.duckdb_text import hashtag_tokens_sql, stop_list_sql, strip_
 from wordloom.functions.text import strip_accents
 from wordloom.session import work_dir
 from wordloom.sources.tables import LINE_DELIVERY_SCHEMA, STREAM_LINE_SCHEMA, read_table
-from wordloom.streaming import jobs
+from wordloom.streaming import hourly, jobs
 from wordloom.streaming.lines import read_line_stream, stream_source_path
 
 
@@ -109,6 +109,18 @@ def stream_hourly_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_hourly_hashtags(spark, out)
 
 
+def stream_day_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 words of the 24 hours up to the end of each hour, from bounded summaries."""
+    out = _run(spark, data_dir, "day-top-words", hourly.start_day_top_words, stream_stop_words(spark, data_dir))
+    return hourly.read_day_top_words(spark, out)
+
+
+def stream_trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashtags used far more in an hour than in an average hour of the day before."""
+    out = _run(spark, data_dir, "trending-hashtags", hourly.start_trending_hashtags, stream_stop_words(spark, data_dir))
+    return hourly.read_trending_hashtags(spark, out)
+
+
 def stream_window_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 10 words per closed 5-second event-time window (10 minutes lateness)."""
     out = _run(spark, data_dir, "window-top-words", jobs.start_window_top_words, stream_stop_words(spark, data_dir))
@@ -207,6 +219,18 @@ SELECT hour_start, rank::INTEGER AS rank, hashtag, n FROM (
     FROM {_KEPT} WHERE starts_with(word, '#') GROUP BY 1, 2)) WHERE rank <= 10
 """
 
+STREAM_TRENDING_HASHTAGS_SQL = f"""
+WITH u AS (SELECT date_trunc('hour', received_at) AS hour_start, word AS hashtag, count(*)::BIGINT AS n
+           FROM {_KEPT} WHERE starts_with(word, '#') GROUP BY 1, 2),
+     s AS (SELECT *, coalesce((SELECT sum(p.n) FROM u p WHERE p.hashtag = u.hashtag AND p.hour_start < u.hour_start
+                               AND p.hour_start >= u.hour_start - INTERVAL 24 HOUR), 0) / 24.0::DOUBLE AS usual FROM u),
+     r AS (SELECT *, round((n - usual) / sqrt(usual + 1), 9) AS score FROM s
+           WHERE hour_start >= (SELECT date_trunc('hour', min(received_at)) FROM stream_lines) + INTERVAL 24 HOUR)
+SELECT hour_start, rank::INTEGER AS rank, hashtag, n, usual, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY hour_start ORDER BY score DESC, hashtag) AS rank FROM r WHERE score > 0)
+WHERE rank <= 10
+"""
+
 TOP_HASHTAGS_SQL = f"""
 SELECT rank::INTEGER AS rank, hashtag, n FROM (
   SELECT word AS hashtag, count(*)::BIGINT AS n, row_number() OVER (ORDER BY count(*) DESC, word) AS rank

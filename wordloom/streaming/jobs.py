@@ -38,7 +38,7 @@ _MICROS = 1_000_000
 _HOUR = 3600 * _MICROS
 
 
-def _writer(df: DataFrame, checkpoint: str, trigger: dict, name: str | None):
+def stream_writer(df: DataFrame, checkpoint: str, trigger: dict, name: str | None):
     w = df.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
     return w.queryName(name) if name else w
 
@@ -171,7 +171,7 @@ def compact_batches(
         remove_folded(spark, compacted_root(root), previous - 1)
 
 
-def _due(batch_id: int, every: int | None) -> bool:
+def compaction_due(batch_id: int, every: int | None) -> bool:
     return bool(every) and batch_id > 0 and batch_id % every == 0
 
 
@@ -181,7 +181,7 @@ def _due(batch_id: int, every: int | None) -> bool:
 def start_line_ingest(lines: DataFrame, out: str, checkpoint: str, trigger=AVAILABLE_NOW, name=None) -> StreamingQuery:
     """Land every line unchanged in a Parquet table partitioned by received day."""
     dated = lines.withColumn("received_day", F.to_date("received_at"))
-    w = _writer(dated, checkpoint, trigger, name).format("parquet").partitionBy("received_day")
+    w = stream_writer(dated, checkpoint, trigger, name).format("parquet").partitionBy("received_day")
     return w.outputMode("append").start(out)
 
 
@@ -196,7 +196,7 @@ def start_clean_tokens(
     """Append ``(line_id, pos, word)`` for every kept token as lines arrive."""
     stop = bounded_local(stop)
     toks = kept_tokens(lines, stop, ["line_id"])
-    return _writer(toks, checkpoint, trigger, name).format("parquet").outputMode("append").start(out)
+    return stream_writer(toks, checkpoint, trigger, name).format("parquet").outputMode("append").start(out)
 
 
 # ---------------------------------------------------------------- stateful
@@ -231,7 +231,7 @@ def start_dedup_lines(
         firsts = salted.dropDuplicates(["line_id", "_salt"]).dropDuplicates(["line_id"]).drop("_salt")
     else:
         firsts = lines.dropDuplicates(["line_id"])
-    return _writer(firsts, checkpoint, trigger, name).format("parquet").outputMode("append").start(out)
+    return stream_writer(firsts, checkpoint, trigger, name).format("parquet").outputMode("append").start(out)
 
 
 def start_dedup_within_delay(
@@ -282,7 +282,7 @@ def start_dedup_within_delay(
                 decided.unpersist()
         remove_folded(spark, waiting_root, batch_id - 2)
 
-    return _writer(deliveries, checkpoint, trigger, name).foreachBatch(publish).start()
+    return stream_writer(deliveries, checkpoint, trigger, name).foreachBatch(publish).start()
 
 
 def _waiting_root(out: str) -> str:
@@ -357,10 +357,10 @@ def _start_upserts(
 
     def publish(df: DataFrame, batch_id: int) -> None:
         write_batch(df, out, batch_id)
-        if _due(batch_id, compact_every):
+        if compaction_due(batch_id, compact_every):
             compact_batches(spark, out, schema, keys, "latest", before=batch_id)
 
-    return _writer(updates, checkpoint, trigger, name).outputMode("update").foreachBatch(publish).start()
+    return stream_writer(updates, checkpoint, trigger, name).outputMode("update").foreachBatch(publish).start()
 
 
 def read_latest(spark: SparkSession, out: str, keys: list[str], schema: str) -> DataFrame:
@@ -457,11 +457,11 @@ def start_batch_word_stats(
         finally:
             counts.unpersist()
         _update_reports(spark, out, reports, batch_id)
-        if _due(batch_id, compact_every):
+        if compaction_due(batch_id, compact_every):
             compact_batches(spark, os.path.join(out, "words"), _WORDS, ["batch_start", "word"], "sum", batch_id)
             compact_batches(spark, os.path.join(out, "removed"), _REMOVED, ["batch_start"], "sum", batch_id)
 
-    return _writer(stamped, checkpoint, trigger, name).foreachBatch(process).start()
+    return stream_writer(stamped, checkpoint, trigger, name).foreachBatch(process).start()
 
 
 _REPORT_SCHEMAS = {
@@ -604,13 +604,13 @@ def start_hourly_hashtags(
         due = {h for h in touched_hours if h + _HOUR <= horizon} | _hours_closing_between(prior, horizon)
         if due:
             emit_hours(spark, out, sorted(due), k, batch_id)
-        if _due(batch_id, compact_every):
+        if compaction_due(batch_id, compact_every):
             parts_root, progress_root = os.path.join(out, "partials"), os.path.join(out, "progress")
             compact_batches(spark, parts_root, _HOUR_PARTIALS, ["hour_start", "hashtag"], "sum", batch_id)
             compact_batches(spark, progress_root, "latest TIMESTAMP", [], "max", batch_id)
             compact_batches(spark, os.path.join(out, "hours"), _HOUR_ROWS, ["hour_start"], "latest_group", batch_id)
 
-    return _writer(hourly, checkpoint, trigger, name).foreachBatch(process).start()
+    return stream_writer(hourly, checkpoint, trigger, name).foreachBatch(process).start()
 
 
 def _hours_closing_between(prior: int | None, horizon: int) -> set[int]:
@@ -693,7 +693,7 @@ def start_window_top_words(
         best = top_k_per_group(mb, k, ["window_start"], by_count())
         write_batch(best.select("window_start", F.col("rank").cast("int"), "word", "n"), out, batch_id)
 
-    return _writer(counts, checkpoint, trigger, name).outputMode("append").foreachBatch(process).start()
+    return stream_writer(counts, checkpoint, trigger, name).outputMode("append").foreachBatch(process).start()
 
 
 def read_window_top_words(spark: SparkSession, out: str) -> DataFrame:
