@@ -17,6 +17,7 @@ from wordloom.operators import profiling
 from wordloom.operators.frequency import stop_word_stats, word_count
 from wordloom.operators.sampling import estimate_share, estimate_share_by_block, with_uniform
 from wordloom.operators.stopwords import default_stop_words, normalize_stop_list
+from wordloom.sources.tables import from_texts, read_text_folder
 from wordloom.streaming import jobs
 from wordloom.streaming.lines import read_line_stream
 
@@ -174,3 +175,27 @@ def test_stop_list_with_repeated_entries_flags_each_token_once(spark):
     stop = spark.createDataFrame([("A",), ("A",)], "word STRING")
     (s,) = stop_word_stats(texts, "text", "words", stop).collect()
     assert (s["n_tokens"], s["n_removed"], s["n_kept"]) == (3, 2, 1)
+
+
+def test_folders_are_read_with_their_empty_files(spark, scratch_dir):
+    files = {"a.txt": "x", "empty.txt": "", "one/two/b.TXT": "y", "one/two/none.txt": "", "one/_temporary/c": "", "other/.d": ""}
+    for name, body in files.items():
+        path = os.path.join(scratch_dir, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as file:
+            file.write(body)
+        os.utime(path, (1_700_000_000, 1_700_000_000))
+    found = lambda *args: {
+        r["path"].rpartition(os.path.basename(scratch_dir) + "/")[2]: r["body"]
+        for r in read_text_folder(spark, *args).where("modified_at = timestamp_seconds(1700000000)").collect()
+    }
+    assert found(scratch_dir) == {"a.txt": "x", "empty.txt": "", "one/two/b.TXT": "y", "one/two/none.txt": ""}
+    assert found(scratch_dir, False) == {"a.txt": "x", "empty.txt": ""}
+    assert found(os.path.join(scratch_dir, "*", "two")) == {"one/two/b.TXT": "y", "one/two/none.txt": ""}
+
+
+def test_texts_at_hand_become_numbered_documents(spark):
+    docs = from_texts(spark, ["El café", None, ""], start_id=5)
+    assert [tuple(r) for r in docs.orderBy("doc_id").collect()] == [(5, "El café"), (6, None), (7, "")]
+    assert {r["word"]: r["n"] for r in word_count(docs, "text", "words", None).collect()} == {"EL": 1, "CAFE": 1}
+    assert from_texts(spark, []).count() == 0

@@ -47,14 +47,14 @@ def cms_shape(eps: float, confidence: float) -> tuple[int, int]:
 
 
 def _cells(df: DataFrame, key: str, width: int, depth: int) -> DataFrame:
-    """``(key..., row, col)``: the ``depth`` cells a key hashes to."""
+    """``(columns..., row, col)``: the ``depth`` cells a key hashes to."""
     rows = df.select("*", F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row"))
     return rows.withColumn("col", F.pmod(F.xxhash64(F.col(key), F.col("row")), F.lit(width)).cast("int"))
 
 
-def count_min_sketch(keys: DataFrame, key: str, width: int, depth: int) -> DataFrame:
-    """The sketch grid ``(row, col, count)`` of the keys' occurrences."""
-    return _cells(keys.select(key), key, width, depth).groupBy("row", "col").agg(F.count(F.lit(1)).alias("count"))
+def count_min_sketch(counts: DataFrame, key: str, width: int, depth: int) -> DataFrame:
+    """The sketch grid ``(row, col, count)`` of keys that occur ``n`` times each."""
+    return _cells(counts, key, width, depth).groupBy("row", "col").agg(F.sum("n").alias("count"))
 
 
 def count_min_estimates(
@@ -65,12 +65,13 @@ def count_min_estimates(
     An estimate never falls below the true count, and exceeds it by more than
     ``eps`` times the total count with probability at most ``1 - confidence``.
     The grid is broadcast after a size check; each distinct key probes its
-    ``depth`` cells and keeps the smallest.
+    ``depth`` cells and keeps the smallest.  The keys are counted once: the grid
+    adds up their counts, and the same aggregation gives the distinct keys.
     """
     width, depth = cms_shape(eps, confidence)
-    grid = count_min_sketch(keys, key, width, depth)
-    distinct = keys.select(key).distinct()
-    probes = _cells(distinct, key, width, depth).join(broadcast_if_within(grid, width * depth), ["row", "col"])
+    counts = keys.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    grid = count_min_sketch(counts, key, width, depth)
+    probes = _cells(counts, key, width, depth).join(broadcast_if_within(grid, width * depth), ["row", "col"])
     return probes.groupBy(key).agg(F.min("count").cast("bigint").alias("n_estimate"))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from wordloom.session import local_frame
 from wordloom.sources.csv_records import csv_records
+from wordloom.sources.listing import empty_files
 
 # Typed layout of the labelled incident reports (CSV export and table).
 CRIME_REPORT_SCHEMA = T.StructType(
@@ -106,9 +107,7 @@ def read_text_folder(
     Returns ``(path, modified_at, body)``: the file's full URI, its modification
     time and its content decoded as UTF-8.  ``path`` may be a folder or a glob.
     Spark's file sources skip zero-length files, so with ``include_empty`` those
-    are added from a driver-side listing as rows with an empty body.  The
-    listing walks file metadata one entry at a time; for folders of millions
-    of files, turn it off.
+    are added as rows with an empty body, from a listing made by the tasks.
     """
     reader = spark.read.format("text").option("wholetext", "true")
     if recursive:
@@ -118,38 +117,9 @@ def read_text_folder(
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("value").alias("body"),
     )
-    empty = _empty_files(spark, path, recursive) if include_empty else []
-    if not empty:
+    if not include_empty:
         return df
-    extra = local_frame(spark, empty, "path STRING, millis BIGINT").select(
-        "path", F.timestamp_millis("millis").alias("modified_at"), F.lit("").alias("body")
-    )
-    return df.unionByName(extra)
-
-
-def _empty_files(spark: SparkSession, path: str, recursive: bool) -> list[tuple[str, int]]:
-    """``(uri, modification millis)`` of the zero-length files under ``path``.
-
-    Only file metadata is listed, on the driver, as Spark does when it plans a
-    file scan; the result holds just the empty files.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(conf)
-    out: list[tuple[str, int]] = []
-    for status in fs.globStatus(root) or []:
-        if status.isFile():
-            if status.getLen() == 0:
-                out.append((status.getPath().toString(), status.getModificationTime()))
-            continue
-        it = fs.listFiles(status.getPath(), recursive)
-        while it.hasNext():
-            f = it.next()
-            name = f.getPath().getName()
-            if f.getLen() == 0 and not name.startswith((".", "_")):
-                out.append((f.getPath().toString(), f.getModificationTime()))
-    return out
+    return df.unionByName(empty_files(spark, path, recursive).withColumn("body", F.lit("")))
 
 
 def from_texts(spark: SparkSession, texts: Iterable[str | None], start_id: int = 0) -> DataFrame:
