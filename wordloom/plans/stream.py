@@ -63,7 +63,7 @@ def stream_word_counts_per_batch(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_removed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop words removed per 5-second batch, with the running total."""
-    return jobs.read_report(spark, _batch_stats(spark, data_dir, "removed_counts"), "removed_counts")
+    return jobs.read_removed_hours(spark, _batch_stats(spark, data_dir, "removed_hours"))
 
 
 def stream_running_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,10 +14,11 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator, Sequence
+from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import AnalysisException
@@ -27,6 +28,7 @@ from wordloom.operators.ranking import by_count, top_k_per_group
 from wordloom.session import local_frame
 from wordloom.sources.tables import LINE_DELIVERY_SCHEMA, STREAM_LINE_SCHEMA, spread
 from wordloom.streaming.lines import batch_start, flagged_tokens, kept_tokens
+from wordloom.streaming.range_sums import RANGE_SCHEMA, hour_of, range_sums, totals_before
 
 AVAILABLE_NOW = {"availableNow": True}
 BATCH_SECONDS = 5
@@ -441,6 +443,11 @@ def start_batch_word_stats(
     After each micro-batch the ``reports`` hold the finished rows of every
     5-second batch seen so far: ``out/top_words``, ``out/last_words`` and
     ``out/removed_counts`` are plain Parquet tables for any reader.
+
+    A late line changes the running total of every later batch, so it makes
+    ``removed_counts`` write all later hours again.  For a stream that runs for
+    long, choose ``removed_hours`` instead, from the first start on: it writes
+    the changed hours only, and :func:`read_removed_hours` adds the totals.
     """
     stop = bounded_local(stop)
     spark = lines.sparkSession
@@ -460,6 +467,7 @@ def start_batch_word_stats(
         if compaction_due(batch_id, compact_every):
             compact_batches(spark, os.path.join(out, "words"), _WORDS, ["batch_start", "word"], "sum", batch_id)
             compact_batches(spark, os.path.join(out, "removed"), _REMOVED, ["batch_start"], "sum", batch_id)
+            compact_batches(spark, os.path.join(out, "removed_ranges"), RANGE_SCHEMA, ["level", "node"], "sum", batch_id)
 
     return stream_writer(stamped, checkpoint, trigger, name).foreachBatch(process).start()
 
@@ -468,6 +476,7 @@ _REPORT_SCHEMAS = {
     "top_words": "batch_start TIMESTAMP, rank INT, word STRING, n BIGINT",
     "last_words": _WORDS,
     "removed_counts": _REMOVED + ", n_removed_total BIGINT",
+    "removed_hours": _REMOVED + ", n_in_hour BIGINT",
 }
 
 
@@ -480,16 +489,20 @@ def _update_reports(spark: SparkSession, out: str, reports: Sequence[str], batch
     same hours with the same rows.
     """
     seen = spark.read.schema(_REMOVED).parquet(os.path.join(out, "removed", f"batch_id={batch_id}"))
-    hour = F.floor(F.unix_seconds("batch_start") / 3600)
+    hour = hour_of("batch_start")
     hours = sorted(r[0] for r in seen.select(hour).distinct().collect() if r[0] is not None)
     if not hours:
         return
     since = F.col("batch_start") >= F.timestamp_seconds(F.lit(hours[0] * 3600))
     changed = since & (F.col("batch_start") < F.timestamp_seconds(F.lit((hours[-1] + 1) * 3600))) & hour.isin(hours)
+    if "removed_hours" in reports:
+        removed = seen.where(hour.isNotNull()).select(hour.alias("hour"), F.col("n_removed").alias("n"))
+        write_batch(range_sums(removed), os.path.join(out, "removed_ranges"), batch_id)
     rows = {
         "top_words": lambda: read_batch_top_words(spark, out).where(changed),
         "last_words": lambda: read_batch_last_words(spark, out).where(changed),
         "removed_counts": lambda: read_removed_counts(spark, out).where(since),
+        "removed_hours": lambda: _removed_within_hours(spark, out, changed),
     }
     for name in reports:
         dated = rows[name]().withColumn("hour", hour).repartition("hour")
@@ -518,11 +531,40 @@ def read_batch_last_words(spark: SparkSession, out: str, k: int = 10) -> DataFra
     return last.select("batch_start", "word", "n")
 
 
+def _removed_per_batch(spark: SparkSession, out: str) -> DataFrame:
+    parts = read_batches(spark, os.path.join(out, "removed"), _REMOVED)
+    return parts.groupBy("batch_start").agg(F.sum("n_removed").cast("bigint").alias("n_removed"))
+
+
 def read_removed_counts(spark: SparkSession, out: str) -> DataFrame:
     """``(batch_start, n_removed, n_removed_total)`` with the running total."""
-    parts = read_batches(spark, os.path.join(out, "removed"), _REMOVED)
-    per_batch = parts.groupBy("batch_start").agg(F.sum("n_removed").cast("bigint").alias("n_removed"))
-    return running_total(per_batch, "batch_start", "n_removed", "n_removed_total")
+    return running_total(_removed_per_batch(spark, out), "batch_start", "n_removed", "n_removed_total")
+
+
+def _removed_within_hours(spark: SparkSession, out: str, changed: Column) -> DataFrame:
+    """The changed batches, with a running total that starts anew every hour."""
+    so_far = Window.partitionBy(hour_of("batch_start")).orderBy("batch_start").rowsBetween(Window.unboundedPreceding, 0)
+    return _removed_per_batch(spark, out).where(changed).withColumn("n_in_hour", F.sum("n_removed").over(so_far))
+
+
+def read_removed_hours(
+    spark: SparkSession, out: str, since: datetime | None = None, before: datetime | None = None
+) -> DataFrame:
+    """``(batch_start, n_removed, n_removed_total)`` from the ``removed_hours`` report of a job.
+
+    ``since`` and ``before`` choose a stretch of time.  Only its hours are read,
+    and a few sums of longer ranges that stand for all that came earlier.
+    """
+    schema = _REPORT_SCHEMAS["removed_hours"] + ", hour BIGINT"
+    rows = read_parquet_or_empty(spark, os.path.join(out, "removed_hours"), schema)
+    for bound, start in ((since, True), (before, False)):
+        if bound is not None:
+            limit = F.lit(bound).cast("timestamp")
+            time, hour = F.col("batch_start"), F.lit(int(bound.timestamp() // 3600))
+            rows = rows.where((time >= limit) & (F.col("hour") >= hour) if start else (time < limit) & (F.col("hour") <= hour))
+    sums = read_batches(spark, os.path.join(out, "removed_ranges"), RANGE_SCHEMA)
+    total = (F.col("n_in_hour") + F.col("before")).alias("n_removed_total")
+    return rows.join(totals_before(rows, sums), "hour").select("batch_start", "n_removed", total)
 
 
 def running_total(df: DataFrame, time_col: str, value_col: str, out_col: str) -> DataFrame:
