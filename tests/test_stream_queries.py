@@ -23,6 +23,7 @@ QUERIES = [
     "stream_hourly_top_hashtags",
     "stream_source_top_words",
     "stream_trending_hashtags",
+    "stream_host_sessions",
 ]
 
 

@@ -36,7 +36,7 @@ _MODULES = {
         "stream_word_counts_per_batch", "stream_removed_counts", "stream_running_word_totals",
         "stream_event_minute_word_counts", "stream_clean_tokens", "stream_lines_ingest",
         "stream_dedup_lines", "stream_dedup_lines_within_delay", "stream_hourly_top_hashtags", "stream_window_top_words",
-        "stream_source_top_words", "stream_day_top_words", "stream_trending_hashtags",
+        "stream_source_top_words", "stream_day_top_words", "stream_trending_hashtags", "stream_host_sessions",
     ],
 }
 

@@ -21,7 +21,7 @@ from wordloom.plans.duckdb_text import hashtag_tokens_sql, stop_list_sql, strip_
 from wordloom.functions.text import strip_accents
 from wordloom.session import work_dir
 from wordloom.sources.tables import LINE_DELIVERY_SCHEMA, STREAM_LINE_SCHEMA, read_table
-from wordloom.streaming import hourly, jobs
+from wordloom.streaming import hourly, jobs, sessions
 from wordloom.streaming.lines import read_line_stream, stream_source_path
 
 
@@ -127,6 +127,12 @@ def stream_window_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_window_top_words(spark, out)
 
 
+def stream_host_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of lines of each collector host, ended by a pause of more than five minutes."""
+    out = _run(spark, data_dir, "host-sessions", sessions.start_host_sessions)
+    return sessions.read_host_sessions(spark, out)
+
+
 # ---------------------------------------------------------------- batch queries over the stream table
 
 
@@ -231,6 +237,16 @@ SELECT hour_start, rank::INTEGER AS rank, hashtag, n, usual, score FROM (
 WHERE rank <= 10
 """
 
+STREAM_HOST_SESSIONS_SQL = """
+WITH l AS (SELECT DISTINCT line_id, source, received_at FROM stream_lines WHERE received_at IS NOT NULL),
+     g AS (SELECT *, coalesce(received_at > lag(received_at) OVER w + INTERVAL 5 MINUTE, true)::INTEGER AS fresh
+           FROM l WINDOW w AS (PARTITION BY source ORDER BY received_at, line_id)),
+     s AS (SELECT *, sum(fresh) OVER (PARTITION BY source ORDER BY received_at, line_id ROWS UNBOUNDED PRECEDING) AS k FROM g)
+SELECT source, min(received_at) AS session_start, max(received_at) AS last_line_at, count(*)::BIGINT AS n_lines
+FROM s GROUP BY source, k
+HAVING max(received_at) + INTERVAL 15 MINUTE <= (SELECT max(received_at) FROM stream_lines)
+"""
+
 TOP_HASHTAGS_SQL = f"""
 SELECT rank::INTEGER AS rank, hashtag, n FROM (
   SELECT word AS hashtag, count(*)::BIGINT AS n, row_number() OVER (ORDER BY count(*) DESC, word) AS rank

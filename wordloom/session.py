@@ -21,7 +21,8 @@ from pyspark.sql import SparkSession
 
 # Settings for a session that runs these jobs: adaptive execution with skew
 # handling and partition coalescing, UTC calendar days, Arrow for pandas
-# exchange, and RocksDB for the state of long-running streams.
+# exchange, RocksDB for the state of long-running streams, and sessions that
+# are merged before their shuffle.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -31,6 +32,7 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
