@@ -467,7 +467,9 @@ def start_batch_word_stats(
         if compaction_due(batch_id, compact_every):
             compact_batches(spark, os.path.join(out, "words"), _WORDS, ["batch_start", "word"], "sum", batch_id)
             compact_batches(spark, os.path.join(out, "removed"), _REMOVED, ["batch_start"], "sum", batch_id)
-            compact_batches(spark, os.path.join(out, "removed_ranges"), RANGE_SCHEMA, ["level", "node"], "sum", batch_id)
+            if "removed_hours" in reports:
+                ranges = os.path.join(out, "removed_ranges")
+                compact_batches(spark, ranges, RANGE_SCHEMA, ["level", "node"], "sum", batch_id)
 
     return stream_writer(stamped, checkpoint, trigger, name).foreachBatch(process).start()
 
