@@ -128,3 +128,18 @@ def test_smoothing_is_tuned_on_training_reports_alone(spark, tmp_path):
     got = classify.category_classifier_tuning(spark, sf_dir("odd")).collect()
     assert {r["smoothing"]: r["mean_f1"] for r in got} == pytest.approx(want, abs=1e-6)
     assert [r["smoothing"] for r in got if r["selected"]] == [max(want, key=lambda s: (round(want[s], 4), s))]
+
+
+def test_forest_tasks_stay_small_however_many_rows_there_are(spark, monkeypatch):
+    rows = [(i, "ABC"[i % 3], f"{'xyz'[i % 3]} common word{i % 7}") for i in range(4000)]
+    reports = C.with_tokens(spark.createDataFrame(rows, "id INT, category STRING, descript STRING").coalesce(1), "descript")
+    vocab, labels = C.fit_vocabulary(reports), C.label_index(reports)
+    fitted = []
+    fit = C.RandomForestClassifier.fit
+    monkeypatch.setattr(C.RandomForestClassifier, "fit", lambda self, data: fitted.append(data) or fit(self, data))
+    monkeypatch.setattr(C, "FOREST_TASK_BYTES", 4 * 11 * 100)  # a hundred rows of eleven terms
+    model = C.fit_random_forest(reports, vocab, labels)
+    sizes = fitted[0].groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 4000
+    assert max(r["count"] for r in sizes) <= 110
+    assert model.predict(reports, ["category"]).where("category = predicted_category").count() == 4000
