@@ -143,3 +143,32 @@ def test_forest_tasks_stay_small_however_many_rows_there_are(spark, monkeypatch)
     assert sum(r["count"] for r in sizes) == 4000
     assert max(r["count"] for r in sizes) <= 110
     assert model.predict(reports, ["category"]).where("category = predicted_category").count() == 4000
+
+
+def test_cross_validation_reads_the_reports_as_often_for_many_smoothings_as_for_one(spark):
+    rows = [(i, "AAB"[i % 3], f"{'xxy'[i % 3]} word{i % 7}", i % 2) for i in range(600)]
+    reports = C.with_tokens(spark.createDataFrame(rows, "id INT, category STRING, descript STRING, fold INT"), "descript")
+
+    def rows_read(smoothings):
+        seen = spark.sparkContext.accumulator(0)
+
+        @F.udf("int")
+        def counted(fold):
+            seen.add(1)
+            return fold
+
+        means = C.cross_validate_smoothing(reports.withColumn("fold", counted.asNondeterministic()("fold")), F.col("fold"), 2, smoothings)
+        assert set(means.values()) == {1.0}
+        return seen.value
+
+    assert rows_read([0.1, 0.5, 1.0, 5.0]) == rows_read([1.0])
+
+
+def test_naive_bayes_from_totals_equals_the_one_from_rows(spark):
+    rows = [(c, f"{'xyz'[i % 3]} common common word{i % 7}") for i, c in enumerate("AABACABBAC" * 20)] + [("rare", ""), ("D", "x")]
+    reports = C.with_tokens(spark.createDataFrame(rows, "category STRING, descript STRING"), "descript")
+    vocab, labels = C.fit_vocabulary(reports), C.label_index(reports)
+    for smoothing, model in zip((0.1, 5.0), C.fit_naive_bayes_from_totals(C.term_totals(reports, by=["category"]), vocab, labels, (0.1, 5.0))):
+        want = C.fit_naive_bayes(reports, vocab, labels, smoothing=smoothing).model
+        assert model.model.pi.toArray() == pytest.approx(want.pi.toArray(), abs=1e-12)
+        assert model.model.theta.toArray() == pytest.approx(want.theta.toArray(), abs=1e-12)
