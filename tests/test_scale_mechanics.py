@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wordloom.operators.joins import bounded_broadcast
 from wordloom.operators.ranking import by_count, global_rank, top_k_per_group
+from wordloom.sources import tables
 from wordloom.streaming.jobs import _HOUR, _hours_closing_between
 
 
@@ -57,3 +58,22 @@ def test_hours_close_once_their_end_passes_the_horizon():
     assert _hours_closing_between(h + 10, h + _HOUR + 10) == {h}
     assert _hours_closing_between(h + 10, h + 3 * _HOUR) == {h, h + _HOUR, h + 2 * _HOUR}
     assert _hours_closing_between(h + _HOUR, h + _HOUR + 5) == set()
+
+
+def test_a_table_in_one_row_group_is_dealt_over_tasks_by_its_rows(spark, scratch_dir, monkeypatch):
+    spark.range(40_000).coalesce(1).write.parquet(f"{scratch_dir}/numbers.parquet")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        # The file has many splits, but its one row group falls to a single task.
+        sizes = lambda df: [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+        assert sizes(tables.read_table(spark, scratch_dir, "numbers")) == [40_000]
+        cores = spark.sparkContext.defaultParallelism
+        spread_out = sizes(tables.read_table(spark, scratch_dir, "numbers", spread_out=True))
+        assert sum(spread_out) == 40_000 and max(spread_out) <= 40_000 / cores * 1.1
+        monkeypatch.setattr(tables, "TASK_ROWS", 1000)
+        by_rows = sizes(tables.read_table(spark, scratch_dir, "numbers", spread_out=True))
+        assert sum(by_rows) == 40_000 and max(by_rows) <= 1100
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")

@@ -32,7 +32,7 @@ from wordloom.operators.ranking import by_count, global_rank
 from wordloom.operators.snapshot import latest_per_key, upsert_latest
 from wordloom.operators.stopwords import normalize_stop_list, read_stop_words_file
 from wordloom.sources.tables import (
-    CRIME_REPORT_SCHEMA, LINE_DELIVERY_SCHEMA, STREAM_LINE_SCHEMA, load_csv_table, read_text_folder, spread,
+    CRIME_REPORT_SCHEMA, LINE_DELIVERY_SCHEMA, STREAM_LINE_SCHEMA, load_csv_table, read_text_folder, spread, spread_table,
 )
 from wordloom.streaming import jobs as stream_jobs
 from wordloom.streaming.lines import read_line_stream, read_socket_stream
@@ -64,7 +64,7 @@ def word_frequency(
     if text_folder:
         files = spread(read_text_folder(spark, text_folder, include_empty=False).select("body"))
     else:
-        files = spread(spark.read.parquet(text_files).select("body"))
+        files = spread_table(spark.read.parquet(text_files).select("body"))
     if stop_words_file:
         stop = read_stop_words_file(spark, stop_words_file, "words")
     else:
@@ -156,7 +156,7 @@ def train_category(
     ``output/metrics``; saves the fitted vocabulary, labels and model to
     ``model_path`` for :func:`score_category`.
     """
-    rows = C.with_tokens(spread(spark.read.parquet(reports)).select("incident_id", "category", "descript"), "descript")
+    rows = C.with_tokens(spread_table(spark.read.parquet(reports)).select("incident_id", "category", "descript"), "descript")
     cached = rows.persist()
     u = uniform(F.col("incident_id"), seed, "split")
     train, test = cached.where(u < train_fraction), cached.where(u >= train_fraction)
@@ -180,7 +180,7 @@ def train_category(
 
 def score_category(spark: SparkSession, reports: str, model_path: str, output: str) -> DataFrame:
     """Score new reports with a model saved by :func:`train_category`."""
-    new = C.with_tokens(spread(spark.read.parquet(reports)).select("report_id", "descript"), "descript")
+    new = C.with_tokens(spread_table(spark.read.parquet(reports)).select("report_id", "descript"), "descript")
     preds = C.FittedClassifier.load(spark, model_path).predict(new, ["report_id"])
     preds.write.mode("overwrite").parquet(output)
     return spark.read.parquet(output)

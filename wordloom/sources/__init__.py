@@ -8,6 +8,7 @@ from wordloom.sources.tables import (
     read_table,
     read_text_folder,
     spread,
+    spread_table,
 )
 
 __all__ = [
@@ -18,4 +19,5 @@ __all__ = [
     "read_table",
     "read_text_folder",
     "spread",
+    "spread_table",
 ]
