@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from wordloom.llm import repeated_passages, shingles
 from wordloom.operators.components import connected_components
@@ -120,6 +121,7 @@ def without_repeats(rows, size):
 @pytest.mark.parametrize("core_blocks", [repeated_passages.CORE_BLOCKS, 2])
 def test_repeated_strings_match_brute_force(spark, monkeypatch, core_blocks):
     monkeypatch.setattr(repeated_passages, "CORE_BLOCKS", core_blocks)
+    monkeypatch.setattr(repeated_passages, "KEY_ROWS", core_blocks)
     draw, size = random.Random(3), 400
     base = ["".join(draw.choice("abé \n") for _ in range(900)) for _ in range(4)]
     # Invented texts: cut-outs of shared passages between noise, periodic texts, exact lengths.
@@ -152,6 +154,35 @@ def test_a_passage_of_very_many_texts_is_not_sorted_in_one_task(spark, monkeypat
     assert got == without_repeats(rows, 400)
 
 
+def test_a_passage_of_very_many_texts_is_not_joined_in_one_task(spark, monkeypatch):
+    draw = random.Random(9)
+    noise = lambda n: "".join(draw.choice("abcdefghij") for _ in range(n))
+    # Invented texts: one passage before different letters.
+    passage, store = noise(600), repeated_passages.materialize
+    rows = [(i, passage + noise(40)) for i in range(1500)]
+    together = []
+
+    def watched(df, purpose):
+        if purpose == "repeated-anchors":
+            tasks = df.groupBy("anchor", F.spark_partition_id().alias("task")).agg(F.count("*").alias("n"))
+            together.extend(r["n"] for r in tasks.collect())
+        return store(df, purpose)
+
+    monkeypatch.setattr(repeated_passages, "materialize", watched)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    # Small tables would be broadcast anyway; large ones are not.
+    spark.conf.set(threshold, "-1")
+    try:
+        docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+        found = remove_repeats(docs).collect()
+    finally:
+        spark.conf.set(threshold, before)
+    assert together and max(together) <= 1024
+    got = Counter((r["doc_id"], r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in found)
+    assert got == without_repeats(rows, 400)
+
+
 def made_up_vectors():
     draw = np.random.default_rng(2)
     centres = draw.normal(size=(6, 24))
