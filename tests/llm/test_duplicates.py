@@ -14,7 +14,7 @@ from wordloom.llm import repeated_passages, shingles
 from wordloom.operators.components import connected_components
 from wordloom.llm.cross_polytope import similar_vectors
 from wordloom.llm.groups import block_pairs
-from wordloom.llm.hamming_index import nearest_vectors
+from wordloom.llm.hamming_index import _SubstringIndex, nearest_vectors
 from wordloom.llm.minmax_duplicates import drop_near_duplicates, near_duplicates
 from wordloom.llm.repeated_passages import remove_repeats
 from wordloom.llm.suffix_groups import suffix_array
@@ -224,6 +224,23 @@ def test_nearest_vectors_reach_the_recall_and_rank_exactly(spark):
     assert nearest_vectors(few.limit(0), few).count() == 0
 
 
+def test_codes_within_a_radius_are_found_for_many_queries_at_once():
+    draws = np.random.default_rng(3)
+    centres = draws.integers(0, 1 << 16, (8, 16), dtype=np.uint16)
+    flips = np.packbits(draws.random((600, 256)) < 0.1, axis=1).view(np.uint16)
+    codes = np.concatenate([centres[draws.integers(0, 8, 600)] ^ flips, centres, centres])
+    index, queries = _SubstringIndex(codes), codes[::9]
+    # Repeated codes share their values, and each value is kept once.
+    assert all(len(values) == len(np.unique(column)) for (values, _), column in zip(index.tables, codes.T))
+    differing = np.bitwise_count(queries[:, None, :] ^ codes).sum(axis=2, dtype=int)
+    for radius in (0, 7, 15, 16, 40, 61, 108, 130, 255, 256):
+        found = list(index.within(queries, radius))
+        assert len(found) == len(queries)
+        assert all(np.array_equal(rows, np.flatnonzero(near <= radius)) for rows, near in zip(found, differing))
+    opposite = _SubstringIndex(np.array([[0] * 16, [65535] * 16], np.uint16))
+    assert [rows.tolist() for rows in opposite.within(np.zeros((1, 16), np.uint16), 255)] == [[0]]
+
+
 def test_shingles_do_not_depend_on_how_texts_are_read(monkeypatch):
     draw = random.Random(9)
     texts = ["".join(draw.choice("aB \té") for _ in range(draw.randrange(120))).encode() for _ in range(60)] + [b"x" * 500, b""]

Compare each substring value of the code index once for many queries

Symptom: embedding_neighbours spends most of its CPU in the Python tasks that search the index.
Evidence: over 51,282 vectors of 64 numbers the search radius is 108 of 256 bits, so every query listed about 15,000 close values for most of the 16 substrings and gathered the rows of each; that took 9.2 of 10.3 s in a profile of 500 queries. The search stage took 23 task seconds.
Fix: the index keeps the values that occur and compares them with 32 queries at a time; up to 2 differing bits the few close values are still looked up one by one. Codes are then compared in 64-bit words. The rows found are the same for every radius.
Effect: at 0.6 GB of input CPU 229 -> 209 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 6972 -> 2973 s, shuffle 10.80 -> 10.80 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 107 -> 50 s, peak JVM execution memory of a task 357 -> 357 MB; with hot keys, at 0.6 GB of input CPU 214 -> 273 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 137 -> 137 MB.

@@ -10,6 +10,7 @@ original numbers.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +18,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.llm.arrays import ranges
 from wordloom.llm.vectors import packed_vectors, unpacked
 from wordloom.operators.ranking import top_k_per_group
 from wordloom.session import materialize
@@ -29,6 +29,10 @@ COVERED = 0.98
 # Rows of the index, and queries, that meet in one task on average.
 BLOCK_ROWS = 65_536
 BLOCK_QUERIES = 1_024
+# Queries that probe a block's index at a time.
+PROBED_TOGETHER = 32
+# Up to this many differing bits, the close values of a substring are looked up one by one.
+FEW_BITS = 2
 
 # All values of a 16-bit substring, those with few bits first, and how many have at most 0, 1, ... bits.
 _FLIPS = np.argsort(np.bitwise_count(np.arange(1 << 16)), kind="stable").astype(np.uint16)
@@ -134,8 +138,8 @@ def _search(rows: pa.Table, wanted: pa.Table, model: CodeModel | None, k: int) -
     if width in vectors and width in queries:
         (vec_ids, matrix), (asked, points) = vectors[width], queries[width]
         index = _SubstringIndex(model.codes(matrix, query=False))
-        for query_id, point, code in zip(asked.tolist(), points, model.codes(points, query=True)):
-            near = index.within(code, model.radius)
+        found = index.within(model.codes(points, query=True), model.radius)
+        for query_id, point, near in zip(asked.tolist(), points, found):
             near = near[vec_ids[near] != query_id]
             if len(near) < k:
                 # Too few codes inside the radius: this block is ranked whole.
@@ -162,23 +166,40 @@ class _SubstringIndex:
     """Codes listed by the value of each of their substrings."""
 
     def __init__(self, codes: np.ndarray):
-        self.codes = codes
-        self.rows = [np.argsort(column, kind="stable") for column in codes.T]
-        self.sizes = [np.bincount(column, minlength=1 << 16) for column in codes.T]
-        self.starts = [np.cumsum(sizes) - sizes for sizes in self.sizes]
+        self.words = np.ascontiguousarray(codes.view(np.uint64).T)
+        # For each substring the values that occur, in order, and which of them each code has.
+        self.tables = [np.unique(column, return_inverse=True) for column in codes.T]
 
-    def within(self, code: np.ndarray, radius: int) -> np.ndarray:
-        """Rows whose code differs from ``code`` in at most ``radius`` bits.
+    def within(self, codes: np.ndarray, radius: int) -> Iterator[np.ndarray]:
+        """For each of ``codes``, the rows whose code differs from it in at most ``radius`` bits.
 
         If ``radius = q * substrings + r``, one of the first ``r + 1`` substrings
         differs in at most ``q`` bits or one of the others in at most ``q - 1``.
+        A value of a substring is compared once, however many rows have it.
         """
-        share, more = divmod(radius, len(code))
-        met = np.zeros(len(self.codes), bool)
-        for k, value in enumerate(code):
-            bits = min(share - (k > more), 16)
-            if bits >= 0:
-                values = _FLIPS[: _WITHIN[bits]] ^ value
-                met[self.rows[k][ranges(self.starts[k][values], self.sizes[k][values])]] = True
-        near = np.flatnonzero(met)
-        return near[_distances(self.codes[near], code) <= radius]
+        share, more = divmod(radius, codes.shape[1])
+        for start in range(0, len(codes), PROBED_TOGETHER):
+            batch = codes[start : start + PROBED_TOGETHER]
+            met = np.zeros((self.words.shape[1], len(batch)), bool)
+            for k, (values, numbers) in enumerate(self.tables):
+                met |= np.take(_close(values, batch[:, k], share - (k > more)), numbers, axis=0)
+            for words, own in zip(batch.view(np.uint64), np.ascontiguousarray(met.T)):
+                near = np.flatnonzero(own)
+                differing = np.zeros(len(near), np.uint16)
+                for column, word in zip(self.words, words):
+                    differing += np.bitwise_count(column[near] ^ word)
+                yield near[differing <= radius]
+
+
+def _close(values: np.ndarray, wanted: np.ndarray, bits: int) -> np.ndarray:
+    """Whether each of the sorted ``values`` (rows) differs from each wanted one (columns) in at most ``bits`` bits."""
+    if bits > FEW_BITS:
+        return np.bitwise_count(values[:, None] ^ wanted) <= bits
+    # So few values are close that looking them up takes less than comparing all.
+    close = np.zeros((len(values), len(wanted)), bool)
+    flips = _FLIPS[: _WITHIN[bits] if bits >= 0 else 0]
+    probes = wanted[:, None] ^ flips
+    places = np.minimum(np.searchsorted(values, probes), len(values) - 1)
+    columns, hits = np.nonzero(values[places] == probes)
+    close[places[columns, hits], columns] = True
+    return close
