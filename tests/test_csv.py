@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wordloom.sources.csv_records import csv_records
-from wordloom.sources.tables import read_csv, read_csv_in_parts
+from wordloom.sources.tables import read_csv, read_csv_in_parts, split_quarantine
 
 SCHEMA = T.StructType([T.StructField("n", T.LongType()), T.StructField("text", T.StringType()), T.StructField("more", T.StringType())])
 
@@ -59,6 +59,16 @@ def test_parts_equal_the_whole_file_reader(spark, scratch_dir, small_blocks):
     assert {r[0][:4] for r in parts.where("_corrupt_record IS NOT NULL").select("_corrupt_record").collect()} == {"zwei", "3,\"e"}
 
 
+def test_records_are_parsed_before_they_are_written(spark, scratch_dir):
+    # Made-up rows, one of which does not fit the schema.
+    _write(os.path.join(scratch_dir, "rows.csv"), [(1, "a", ""), ("two", "b", None), (3, "c\nd", "e")])
+    good, bad = split_quarantine(read_csv_in_parts(spark, scratch_dir, SCHEMA))
+    assert sorted(r["n"] for r in good.collect()) == [1, 3]
+    assert [r["raw_record"] for r in bad.collect()] == ["two,b,"]
+    # The scan of stored records skips those that were parsed well, instead of parsing all again.
+    assert "IsNotNull(found.record._corrupt_record)" in bad._jdf.queryExecution().executedPlan().toString()
+
+
 def test_files_without_rows(spark, scratch_dir):
     _write(os.path.join(scratch_dir, "head.csv"), [])
     open(os.path.join(scratch_dir, "nothing.csv"), "w").close()

@@ -7,12 +7,12 @@ record starts at a line with an even number of them before it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordloom.session import materialize
@@ -23,17 +23,21 @@ WHOLE, OPENING, LATER = range(3)
 _PARTS = "source_file string, block long, kind int, first boolean, record string"
 
 
-def csv_records(spark: SparkSession, path: str, quote: str = '"') -> DataFrame:
+def csv_records(
+    spark: SparkSession, path: str, quote: str = '"', parse: Callable[[Column], Column] = lambda record: record
+) -> DataFrame:
     """``(record, source_file)`` of every record under ``path``, header rows left out.
 
     Each file starts with a header.  Fields that hold a quotation mark must be
     quoted and the mark in them doubled, as CSV writers do.  Records keep their
-    line breaks; empty lines between them are skipped.
+    line breaks; empty lines between them are skipped.  ``parse`` makes ``record``
+    from the text of a record.
 
     A first scan adds up the marks of every block of a file, without Python; the
     driver then holds one entry for each block that starts inside a field.  The
-    second scan cuts the blocks into records side by side.  The few records that
-    run over the end of a block are put together afterwards.
+    second scan cuts the blocks into records side by side and writes them parsed,
+    so that readers of the result never parse them again.  The few records that run
+    over the end of a block are put together afterwards.
     """
     lines = spark.read.option("lineSep", "\n").text(path).select(
         "value", F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_block_start").alias("block")
@@ -44,17 +48,23 @@ def csv_records(spark: SparkSession, path: str, quote: str = '"') -> DataFrame:
     blocks = lines.groupBy("source_file", "block").agg(marks.alias("marks")).withColumn("before", before)
     inside = {(r["source_file"], r["block"]) for r in blocks.where("before % 2 = 1").collect()}
 
-    parts = materialize(lines.mapInArrow(lambda batches: _cut_blocks(batches, inside, quote), _PARTS), "csv-records")
+    def found(whole: Column) -> Column:
+        """A record's ``parse``, null for headers, empty lines and parts of records."""
+        return F.when(whole & ~F.col("first") & (F.col("text") != ""), F.struct(parse(F.col("text")).alias("record"))).alias("found")
+
+    text, whole = F.regexp_replace("record", "\r$", ""), F.col("kind") == WHOLE
+    parts = lines.mapInArrow(lambda batches: _cut_blocks(batches, inside, quote), _PARTS).withColumn("text", text)
+    piece = F.when(~whole, F.col("record")).alias("record")
+    parts = materialize(parts.select("source_file", "block", "kind", "first", piece, found(whole)), "csv-records")
     in_order = in_file.orderBy("block", F.desc("kind"))
-    cut = parts.where(F.col("kind") != WHOLE).withColumn("number", F.count_if(F.col("kind") == OPENING).over(in_order))
+    cut = parts.where(~whole).withColumn("number", F.count_if(F.col("kind") == OPENING).over(in_order))
     pieces = F.array_sort(F.collect_list(F.struct("block", (-F.col("kind")).alias("place"), "record")))
     joined = cut.groupBy("source_file", "number").agg(
         F.bool_or("first").alias("first"), F.array_join(F.transform(pieces, lambda p: p["record"]), "\n").alias("record")
     )
-    columns = ["source_file", "first", "record"]
-    records = parts.where(F.col("kind") == WHOLE).select(*columns).unionByName(joined.select(*columns))
-    record = F.regexp_replace("record", "\r$", "")
-    return records.where(~F.col("first")).select(record.alias("record"), "source_file").where("record <> ''")
+    joined = joined.withColumn("text", text).select("source_file", found(F.lit(True)))
+    records = parts.where(whole).select("source_file", "found").unionByName(joined)
+    return records.where("found IS NOT NULL").select("found.record", "source_file")
 
 
 def _cut_blocks(batches: Iterator[pa.RecordBatch], inside: set[tuple[str, int]], quote: str) -> Iterator[pa.RecordBatch]:
