@@ -145,6 +145,30 @@ def test_forest_tasks_stay_small_however_many_rows_there_are(spark, monkeypatch)
     assert model.predict(reports, ["category"]).where("category = predicted_category").count() == 4000
 
 
+def test_tuning_counts_the_terms_of_the_reports_once(spark, monkeypatch):
+    counted, vectorized = [], []
+    totals, vectorizer = C.term_totals, C.count_vectorizer
+    monkeypatch.setattr(C, "term_totals", lambda *args, **named: counted.append(1) or totals(*args, **named))
+
+    def count_vectorizer(terms, tokens_col="tokens_kept", out_col="features"):
+        vectorized.append(tokens_col)
+        return vectorizer(terms, tokens_col, out_col)
+
+    monkeypatch.setattr(C, "count_vectorizer", count_vectorizer)
+    assert classify.category_classifier_tuning(spark, sf_dir("sf0.001")).where("selected").count() == 1
+    # For the refitted vocabulary too; each report's vector is made once for its fold and once for the refitted model.
+    assert len(counted) == 1
+    assert vectorized.count("tokens_kept") == classify.FOLDS + 1
+
+
+def test_vocabulary_is_the_same_from_totals_at_hand(spark):
+    rows = [(i % 3, ["b", "a", "b"][: i % 4] + [None, "c"][i % 2 :]) for i in range(40)] + [(None, None), (1, [])]
+    docs = spark.createDataFrame(rows, "part INT, tokens_kept ARRAY<STRING>")
+    want = C.fit_vocabulary(docs, min_df=5).orderBy("idx").collect()
+    assert C.fit_vocabulary(docs, min_df=5, totals=C.term_totals(docs, by=["part"])).orderBy("idx").collect() == want
+    assert [r["term"] for r in want] == ["b", "c", "a"]
+
+
 def test_cross_validation_reads_the_reports_as_often_for_many_smoothings_as_for_one(spark):
     rows = [(i, "AAB"[i % 3], f"{'xxy'[i % 3]} word{i % 7}", i % 2) for i in range(600)]
     reports = C.with_tokens(spark.createDataFrame(rows, "id INT, category STRING, descript STRING, fold INT"), "descript")

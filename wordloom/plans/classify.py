Make a report's term counts once for all smoothings, and reuse the totals for the refit

Symptom: category_classifier_tuning repeats work on its cached reports: each report became a term vector once for every smoothing, and the refit sorted, exploded and counted all tokens again.
Evidence: over 1,010,000 reports, predicting the five folds took about 8 to 11 task seconds each of 104 in Spark's event log. Counting the terms again for the refitted vocabulary took 5.4, and the second count of the classes 1.6.
Fix: the models of a fold share their vocabulary, so its reports are turned into vectors once and all models predict from these. The refitted vocabulary and labels come from the stored totals of the folds. The refit itself still reads all training reports.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 854 -> 567 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 5.95 -> 4.95 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 2279 -> 1757 s, shuffle 1.21 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 37.00 -> 29.69 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 202 -> 202 MB; with hot keys, at 1 GB of input CPU 684 -> 605 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 5.84 -> 4.69 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -226,11 +226,14 @@ def category_classifier_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     train, _ = _split(_reports(spark, data_dir), "incident_id")
     fold = F.floor(FOLDS * uniform(F.col("incident_id"), SEED, "fold"))
     train = train.select("category", "tokens_kept", fold.alias("fold")).persist()
-    means = C.cross_validate_smoothing(train, F.col("fold"), FOLDS, SMOOTHINGS, MIN_DF, VOCAB_SIZE)
+    terms, classes = C.fold_counts(train, F.col("fold"))
+    means = C.cross_validate_smoothing(train, F.col("fold"), FOLDS, SMOOTHINGS, MIN_DF, VOCAB_SIZE, (terms, classes))
     best = max((s for s in SMOOTHINGS if means[s] is not None), key=lambda s: (round(means[s], 4), s), default=None)
     if best is not None:
-        vocab = C.vocabulary_frame(spark, C.vocabulary_terms(C.fit_vocabulary(train, min_df=MIN_DF, size=VOCAB_SIZE)))
-        model = C.fit_naive_bayes(train, vocab, C.label_frame(spark, C.label_index(train)), smoothing=best)
+        vocabulary = C.fit_vocabulary(train, min_df=MIN_DF, size=VOCAB_SIZE, totals=terms)
+        vocab = C.vocabulary_frame(spark, C.vocabulary_terms(vocabulary))
+        labels = C.label_frame(spark, C.label_index(classes, rows=F.col("n")))
+        model = C.fit_naive_bayes(train, vocab, labels, smoothing=best)
         model.save(work_dir(spark, "tuned-classifier"), spark)
     train.unpersist()
     rows = [(s, means[s], s == best) for s in SMOOTHINGS]
